@@ -100,15 +100,10 @@ def emoji_replacer(emoji_names: DataFrame, max_rows: int = MAX_EMOJI_ROWS):
 
 def vocabulary(lists: WordLists) -> DataFrame:
     """Lower-cased vocabulary: (w, valence, role, weight), one row per word."""
-    lex = (lists.lexicon
-           .select(F.lower("token").alias("w"), F.col("valence"), F.col("token"))
-           .where(F.col("w").isNotNull())
-           .groupBy("w").agg(F.max_by("valence", "token").alias("valence")))
-    roles = (lists.word_roles
-             .select(F.lower("token").alias("w"), "role", "weight", "token")
-             .where(F.col("w").isNotNull())
-             .groupBy("w").agg(F.max_by("role", "token").alias("role"),
-                               F.max_by("weight", "token").alias("weight")))
+    lex = (lists.lexicon.select(F.lower("token").alias("w"), "valence")
+           .where(F.col("w").isNotNull()).dropDuplicates(["w"]))
+    roles = (lists.word_roles.select(F.lower("token").alias("w"), "role", "weight")
+             .where(F.col("w").isNotNull()).dropDuplicates(["w"]))
     return lex.join(roles, "w", "full")
 
 
@@ -141,15 +136,21 @@ def token_contributions(df: DataFrame, lists: WordLists, text_col: str = "text")
                             F.explode_outer(windows).alias("_w"))
                 .select(t, "_cap_diff", "_but", "_w.*"))
 
-    hits = exploded.join(
-        vocab.where(F.col("valence").isNotNull())
-        .select(F.col("w").alias("w0"), F.col("valence").alias("v0")), "w0", "left")
+    # The same broadcast vocabulary serves all four lookups, so Spark builds
+    # and ships it once (the four broadcast exchanges are reused).
+    cols = [c for c in exploded.columns]
+    v0 = vocab.alias("v0")
+    hits = (exploded.join(v0, F.col("w0") == F.col("v0.w"), "left")
+            .select(*cols, F.col("v0.valence").alias("v0")))
     # Keep hits and one placeholder row per text, so texts without hits survive.
     hits = hits.where(F.col("v0").isNotNull() | F.col("pos").isNull() | (F.col("pos") == 0))
     for k in (1, 2, 3):
-        hits = hits.join(vocab.select(F.col("w").alias(f"w{k}"), F.col("valence").alias(f"lex{k}"),
-                                      F.col("role").alias(f"role{k}"),
-                                      F.col("weight").alias(f"weight{k}")), f"w{k}", "left")
+        cols = hits.columns
+        vk = vocab.alias(f"vk{k}")
+        hits = (hits.join(vk, F.col(f"w{k}") == F.col(f"vk{k}.w"), "left")
+                .select(*cols, F.col(f"vk{k}.valence").alias(f"lex{k}"),
+                        F.col(f"vk{k}.role").alias(f"role{k}"),
+                        F.col(f"vk{k}.weight").alias(f"weight{k}")))
 
     v = F.col("v0")
     hits = hits.withColumn("_v", F.when(
