@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmood.operators.lookup import bounded_broadcast
+from postmood.operators.materialize import checkpointed
 from postmood.operators.topk import top_k_per_group
 
 WORD = r"[\p{L}\p{N}_][\p{L}\p{N}_']*"
@@ -48,14 +49,26 @@ def _stop_set(stopwords: DataFrame) -> DataFrame:
     return bounded_broadcast(stopwords.select(F.lower("token").alias("_stop")).distinct())
 
 
-def spelling_counts(texts: DataFrame, stopwords: DataFrame, text_col: str = "processed_text",
+def text_counts(texts: DataFrame, text_col: str = "processed_text",
+                by: Sequence[str] = ()) -> DataFrame:
+    """Rows per distinct (by..., text), materialised: every statistic below reads it.
+
+    Repeated texts are counted once with a weight, and the checkpoint cuts
+    the (long) lineage of the enriched rows before it is reused.
+    """
+    counted = texts.groupBy(*by, F.col(text_col).alias("_text")).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    return checkpointed(counted)
+
+
+def spelling_counts(counts: DataFrame, stopwords: DataFrame,
                     by: Sequence[str] = ()) -> DataFrame:
     """Counts per (by..., lower-case word, spelling), stop words and digits removed."""
-    occurrences = texts.select(*by, F.explode(words(F.col(text_col))).alias("spelling"))
+    occurrences = counts.select(*by, "_rows", F.explode(words(F.col("_text"))).alias("spelling"))
     occurrences = (occurrences.withColumn("word", F.lower("spelling"))
                    .where(~F.col("word").rlike(ALL_DIGITS)))
     kept = occurrences.join(_stop_set(stopwords), F.col("word") == F.col("_stop"), "left_anti")
-    return kept.groupBy(*by, "word", "spelling").agg(F.count(F.lit(1)).alias("n"))
+    return kept.groupBy(*by, "word", "spelling").agg(F.sum("_rows").alias("n"))
 
 
 def plural_targets(spellings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -71,10 +84,13 @@ def plural_targets(spellings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             .select(*by, "word", F.coalesce("group", "word").alias("group")))
 
 
-def word_groups(texts: DataFrame, stopwords: DataFrame, text_col: str = "processed_text",
+def word_groups(counts: DataFrame, stopwords: DataFrame,
                 by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """Word counts per group with the reported spelling, and the word->group map."""
-    spellings = spelling_counts(texts, stopwords, text_col, by)
+    """Word counts per group with the reported spelling, and the word->group map.
+
+    ``counts`` is the output of ``text_counts``.
+    """
+    spellings = spelling_counts(counts, stopwords, by)
     targets = plural_targets(spellings, by)
     per_spelling = (spellings.join(targets, list(by) + ["word"])
                     .groupBy(*by, "group", "spelling").agg(F.sum("n").alias("n")))
@@ -85,14 +101,14 @@ def word_groups(texts: DataFrame, stopwords: DataFrame, text_col: str = "process
 
 
 def word_counts(texts: DataFrame, stopwords: DataFrame, text_col: str = "processed_text") -> DataFrame:
-    grouped, _ = word_groups(texts, stopwords, text_col)
+    grouped, _ = word_groups(text_counts(texts, text_col), stopwords)
     return grouped.select("term", F.col("n").cast("long").alias("n"))
 
 
 def term_counts_by_label(texts: DataFrame, stopwords: DataFrame, k: int = TOP_TERMS_PER_LABEL,
                          text_col: str = "processed_text") -> DataFrame:
     """Word counts within each label; the k most frequent terms per label."""
-    grouped, _ = word_groups(texts, stopwords, text_col, by=["sentiment"])
+    grouped, _ = word_groups(text_counts(texts, text_col, ["sentiment"]), stopwords, ["sentiment"])
     counts = grouped.select("sentiment", "term", F.col("n").cast("long").alias("n"))
     top = top_k_per_group(counts, ["sentiment"], [F.desc("n"), F.asc("term")], k)
     return top.select("sentiment", "term", "n")
@@ -114,17 +130,18 @@ def pair_score(c12: Column, c1: Column, c2: Column, total: Column) -> Column:
 
 
 def collocations(texts: DataFrame, stopwords: DataFrame, threshold: float = COLLOCATION_THRESHOLD,
-                 text_col: str = "processed_text") -> DataFrame:
-    """Adjacent word pairs scoring above the threshold: (term, n, score)."""
-    grouped, targets = word_groups(texts, stopwords, text_col)
-    ws = F.transform(words(F.col(text_col)), F.lower)
+                 text_col: str = "processed_text", counts: DataFrame | None = None) -> DataFrame:
+    """Adjacent word pairs scoring above the threshold: (term, n, score, ga, gb)."""
+    counts = text_counts(texts, text_col) if counts is None else counts
+    grouped, targets = word_groups(counts, stopwords)
+    ws = F.transform(words(F.col("_text")), F.lower)
     nxt = F.slice(F.col("_w"), 2, F.size("_w"))
-    pairs = (texts.select(ws.alias("_w"))
-             .select(F.explode(F.zip_with(F.col("_w"), nxt, lambda a, b: F.struct(
+    pairs = (counts.select("_rows", ws.alias("_w"))
+             .select("_rows", F.explode(F.zip_with(F.col("_w"), nxt, lambda a, b: F.struct(
                  a.alias("a"), b.alias("b")))).alias("_p"))
-             .select("_p.a", "_p.b")
+             .select("_rows", "_p.a", "_p.b")
              .where(F.col("b").isNotNull()))
-    pair_counts = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("c"))
+    pair_counts = pairs.groupBy("a", "b").agg(F.sum("_rows").alias("c"))
     # Pairs with a stop word or an all-digit word have no group and drop out here.
     mapped = (pair_counts
               .join(targets.select(F.col("word").alias("a"), F.col("group").alias("ga")), "a")
@@ -145,8 +162,9 @@ def collocations(texts: DataFrame, stopwords: DataFrame, threshold: float = COLL
 def top_terms(texts: DataFrame, stopwords: DataFrame, k: int = TOP_TERMS,
               threshold: float = COLLOCATION_THRESHOLD, text_col: str = "processed_text") -> DataFrame:
     """The k most frequent words and phrases, weighted by the top count."""
-    grouped, _ = word_groups(texts, stopwords, text_col)
-    phrases = collocations(texts, stopwords, threshold, text_col)
+    counts = text_counts(texts, text_col)
+    grouped, _ = word_groups(counts, stopwords)
+    phrases = collocations(texts, stopwords, threshold, text_col, counts=counts)
     used = phrases.select(F.explode(F.array("ga", "gb")).alias("group"), "n").groupBy("group").agg(
         F.sum("n").alias("_used"))
     singles = (grouped.join(used, "group", "left")
@@ -166,6 +184,6 @@ def approx_top_terms(texts: DataFrame, stopwords: DataFrame, k: int = TOP_TERMS,
     each task's state to its distinct words), so they are exact, which is
     within any error bound the approximate report allows.
     """
-    grouped, _ = word_groups(texts, stopwords, text_col)
+    grouped, _ = word_groups(text_counts(texts, text_col), stopwords)
     return (grouped.orderBy(F.desc("n"), F.asc("term")).limit(k)
             .select("term", F.col("n").cast("long").alias("n")))
