@@ -1,65 +1,69 @@
-"""A text classifier learned from human majority labels (Spark ML).
-
-Features come from the text alone: hashed word and word-pair frequencies
-weighted by inverse document frequency, plus the lexicon scores of the raw
-and the cleaned text (the raw score still sees negations and '!' that the
-cleaner removes).  A multinomial logistic regression predicts the label.
-Training, saving, loading and prediction are all Spark ML stages, so the
-same model scores any number of feed posts in parallel.
+"""A sentiment classifier learned from human majority labels (Spark ML).
+
+Features come from the text alone, through the lexicon scorer: the compound
+scores of the raw and of the cleaned text (the raw text still carries the
+negations and '!' that cleaning removes), the positive and negative valence
+sums, the number of lexicon hits and indicators of the lexicon labels.  A
+multinomial logistic regression learns how these map to what people say,
+in effect re-learning the thresholds and weighting that the fixed rules
+get wrong.  (Hashed word counts were tried as extra features; with a few
+thousand rated posts they overfit and lowered held-out accuracy.)
+Training, saving, loading and
+prediction are Spark ML stages, so the model scores any number of posts in
+parallel.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (IDF, HashingTF, IndexToString, NGram, RegexTokenizer,
-                                StringIndexer, VectorAssembler)
+from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postmood.functions.labels import DEFAULT_THRESHOLD
 from postmood.functions.text import clean_text
-from postmood.operators.scoring import score_texts
+from postmood.operators.materialize import checkpointed
+from postmood.operators.scoring import score_components
 from postmood.sources.tables import WordLists
 
-HASH_FEATURES = 1 << 16
-TOKEN_PATTERN = r"[^\p{L}\p{N}_']+"
-REGULARISATION = 0.02
+REGULARISATION = 0.01
+DENSE = ["raw_score", "raw_positive", "raw_negative", "raw_hits",
+         "clean_score", "clean_positive", "clean_negative", "clean_hits",
+         "raw_pos", "raw_neg", "clean_pos", "clean_neg"]
 
 
 def text_features(df: DataFrame, lists: WordLists) -> DataFrame:
-    """Add the model's input columns: lower-cased text and two lexicon scores."""
-    prepared = (df.withColumn("_text", F.lower(F.coalesce(F.col("text"), F.lit(""))))
-                .withColumn("_clean", clean_text(F.col("text"))))
-    raw = score_texts(prepared, lists, "text", "raw_score")
-    clean = score_texts(prepared, lists, "_clean", "clean_score")
-    raw = raw.withColumnRenamed("text", "_raw_text")
-    out = prepared.join(raw, F.col("text").eqNullSafe(F.col("_raw_text")), "left").drop("_raw_text")
-    out = out.join(clean, "_clean", "left")
-    return (out.withColumn("raw_score", F.coalesce("raw_score", F.lit(0.0)))
-            .withColumn("clean_score", F.coalesce("clean_score", F.lit(0.0))))
+    """Add the model's input columns, all derived from ``text``."""
+    prepared = df.withColumn("_clean", clean_text(F.col("text")))
+    raw = score_components(prepared, lists, "text", "raw_").withColumnRenamed("text", "_raw_text")
+    clean = score_components(prepared, lists, "_clean", "clean_")
+    out = (prepared.join(raw, F.col("text").eqNullSafe(F.col("_raw_text")), "left")
+           .drop("_raw_text").join(clean, "_clean", "left"))
+    for name in ("raw", "clean"):
+        for part in ("score", "positive", "negative", "hits"):
+            col = f"{name}_{part}"
+            out = out.withColumn(col, F.coalesce(F.col(col).cast("double"), F.lit(0.0)))
+        score = F.col(f"{name}_score").cast("float")
+        out = (out.withColumn(f"{name}_pos", (score >= DEFAULT_THRESHOLD).cast("double"))
+               .withColumn(f"{name}_neg", (score <= -DEFAULT_THRESHOLD).cast("double")))
+    return out
 
 
 def build_pipeline() -> Pipeline:
     indexer = StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="keep")
-    tokenizer = RegexTokenizer(inputCol="_text", outputCol="_words", pattern=TOKEN_PATTERN,
-                               minTokenLength=1, toLowercase=False)
-    pairs = NGram(n=2, inputCol="_words", outputCol="_pairs")
-    tf_words = HashingTF(inputCol="_words", outputCol="_tf_words", numFeatures=HASH_FEATURES)
-    tf_pairs = HashingTF(inputCol="_pairs", outputCol="_tf_pairs", numFeatures=HASH_FEATURES)
-    idf_words = IDF(inputCol="_tf_words", outputCol="_idf_words", minDocFreq=2)
-    idf_pairs = IDF(inputCol="_tf_pairs", outputCol="_idf_pairs", minDocFreq=2)
-    assembler = VectorAssembler(inputCols=["_idf_words", "_idf_pairs", "raw_score", "clean_score"],
-                                outputCol="features")
+    dense = VectorAssembler(inputCols=DENSE, outputCol="_dense")
+    scaled = StandardScaler(inputCol="_dense", outputCol="features", withMean=True, withStd=True)
     model = LogisticRegression(featuresCol="features", labelCol="label_index",
                                predictionCol="_prediction", family="multinomial",
-                               regParam=REGULARISATION, elasticNetParam=0.0, maxIter=100)
-    return Pipeline(stages=[indexer, tokenizer, pairs, tf_words, tf_pairs, idf_words, idf_pairs,
-                            assembler, model])
+                               regParam=REGULARISATION, elasticNetParam=0.0, maxIter=200)
+    return Pipeline(stages=[indexer, dense, scaled, model])
 
 
 def train(labelled: DataFrame, lists: WordLists) -> PipelineModel:
     """Fit the pipeline on posts with columns (text, label)."""
-    fitted = build_pipeline().fit(text_features(labelled, lists))
+    # Every pipeline stage scans the training set; materialise it once.
+    fitted = build_pipeline().fit(checkpointed(text_features(labelled, lists)))
     labels = fitted.stages[0].labels
     decoder = IndexToString(inputCol="_prediction", outputCol="predicted", labels=labels)
     return PipelineModel(stages=fitted.stages + [decoder])

@@ -190,6 +190,19 @@ def compound(sum_valence: Column, text: Column) -> Column:
     return F.when(F.coalesce(sum_valence, F.lit(0.0)) == 0, F.lit(0.0)).otherwise(score)
 
 
+def score_components(df: DataFrame, lists: WordLists, text_col: str = "text",
+                     prefix: str = "") -> DataFrame:
+    """Per distinct text: compound score, positive and negative valence sums, hit count."""
+    contributions = token_contributions(df, lists, text_col)
+    c = F.col("contribution")
+    sums = contributions.groupBy(text_col).agg(
+        F.sum(c).alias("_s"), F.sum(F.when(c > 0, c).otherwise(0.0)).alias(f"{prefix}positive"),
+        F.sum(F.when(c < 0, c).otherwise(0.0)).alias(f"{prefix}negative"),
+        F.count("valence").alias(f"{prefix}hits"))
+    return sums.select(F.col(text_col), compound(F.col("_s"), F.col(text_col)).alias(f"{prefix}score"),
+                       f"{prefix}positive", f"{prefix}negative", f"{prefix}hits")
+
+
 def score_texts(df: DataFrame, lists: WordLists, text_col: str = "text",
                 out_col: str = "polarity") -> DataFrame:
     """Score each distinct non-null value of ``text_col``.
