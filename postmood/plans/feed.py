@@ -126,3 +126,139 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_authors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_distinct_authors_daily(feed(spark, data_dir))
 
+
+
+# Reference SQL (DuckDB dialect, over views named after the landed tables)
+# stating what some of the jobs above return; the tests compare against it.
+
+_WS = r"\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+
+MATCH_RULE_SQL = r"""
+SELECT id, received_at, text FROM feed_posts
+WHERE lang = 'en' AND text IS NOT NULL
+  AND regexp_matches(lower(text), '(^|[^\p{L}\p{N}_])ukraine([^\p{L}\p{N}_]|$)')
+  AND regexp_matches(lower(text), '(^|[^\p{L}\p{N}_])ukrainewar([^\p{L}\p{N}_]|$)')
+"""
+
+DROP_RETWEETS_SQL = """
+SELECT id, received_at, text FROM feed_posts
+WHERE text IS NOT NULL AND NOT starts_with(text, 'RT @')
+"""
+
+FORMAT_CREATED_AT_SQL = """
+SELECT id, coalesce(strftime(timezone('UTC', max(created_at)), '%Y-%m-%d %H:%M:%S') || '+00:00',
+                    'None') AS created_at
+FROM feed_posts GROUP BY id
+"""
+
+STRIP_URLS_SQL = rf"""
+SELECT DISTINCT text, regexp_replace(text, 'http[^{_WS}]+', '', 'g') AS result
+FROM feed_posts WHERE text IS NOT NULL
+"""
+
+STRIP_SHORT_LINKS_SQL = rf"""
+SELECT DISTINCT text, regexp_replace(text, 'bit[^\n]ly/[^{_WS}]+', '', 'g') AS result
+FROM feed_posts WHERE text IS NOT NULL
+"""
+
+TRIM_LINK_CHARS_SQL = """
+SELECT DISTINCT text, trim(text, '[link]') AS result FROM feed_posts WHERE text IS NOT NULL
+"""
+
+STRIP_RETWEET_TAGS_SQL = rf"""
+SELECT DISTINCT text, regexp_replace(text, 'RT[{_WS}]@[A-Za-z][A-Za-z0-9_-]+', '', 'g') AS result
+FROM feed_posts WHERE text IS NOT NULL
+"""
+
+STRIP_MENTIONS_SQL = r"""
+SELECT DISTINCT text, regexp_replace(text, '@[A-Za-z][A-Za-z0-9_-]+', '', 'g') AS result
+FROM feed_posts WHERE text IS NOT NULL
+"""
+
+BLANK_PUNCTUATION_SQL = r"""
+SELECT DISTINCT text,
+       regexp_replace(text, '[\x21\x22\x24-\x2f\x3a-\x40\x5b\x5d-\x60\x7b-\x7e\x{2022}\x{e2}]+', ' ', 'g')
+         AS result
+FROM feed_posts WHERE text IS NOT NULL
+"""
+
+STRIP_DIGITS_SQL = """
+SELECT DISTINCT text, regexp_replace(text, '[0-9]+', '', 'g') AS result
+FROM feed_posts WHERE text IS NOT NULL
+"""
+
+STRIP_HASHTAGS_SQL = """
+SELECT DISTINCT text, regexp_replace(text, '#[A-Za-z][A-Za-z0-9_-]+', '', 'g') AS result
+FROM feed_posts WHERE text IS NOT NULL
+"""
+
+CLEAN_POST_TEXT_SQL = rf"""
+WITH s0 AS (SELECT DISTINCT text FROM feed_posts),
+s1 AS (SELECT text, regexp_replace(coalesce(text, 'None'), 'http[^{_WS}]+', '', 'g') AS t FROM s0),
+s2 AS (SELECT text, regexp_replace(t, 'bit[^\n]ly/[^{_WS}]+', '', 'g') AS t FROM s1),
+s3 AS (SELECT text, trim(t, '[link]') AS t FROM s2),
+s4 AS (SELECT text, regexp_replace(t, 'RT[{_WS}]@[A-Za-z][A-Za-z0-9_-]+', '', 'g') AS t FROM s3),
+s5 AS (SELECT text, regexp_replace(t, '@[A-Za-z][A-Za-z0-9_-]+', '', 'g') AS t FROM s4),
+s6 AS (SELECT text, regexp_replace(t, '[\x21\x22\x24-\x2f\x3a-\x40\x5b\x5d-\x60\x7b-\x7e\x{{2022}}\x{{e2}}]+',
+                                   ' ', 'g') AS t FROM s5),
+s7 AS (SELECT text, regexp_replace(t, '[0-9]+', '', 'g') AS t FROM s6),
+s8 AS (SELECT text, regexp_replace(t, '#[A-Za-z][A-Za-z0-9_-]+', '', 'g') AS t FROM s7)
+SELECT text, t AS processed_text FROM s8
+"""
+
+RULE_MATCH_RATES_DAILY_SQL = r"""
+WITH f AS (
+  SELECT CAST(timezone('UTC', created_at) AS DATE) AS day,
+         coalesce(lang = 'en' AND text IS NOT NULL
+           AND regexp_matches(lower(text), '(^|[^\p{L}\p{N}_])ukraine([^\p{L}\p{N}_]|$)')
+           AND regexp_matches(lower(text), '(^|[^\p{L}\p{N}_])ukrainewar([^\p{L}\p{N}_]|$)'),
+           false) AS m,
+         coalesce(starts_with(text, 'RT @'), false) AS rt
+  FROM feed_posts)
+SELECT day, count(*) AS rows, CAST(sum(CAST(m AS INT)) AS BIGINT) AS matched,
+       CAST(sum(CAST(rt AS INT)) AS BIGINT) AS retweets,
+       CAST(sum(CAST(m AND NOT rt AS INT)) AS BIGINT) AS selected
+FROM f GROUP BY day
+"""
+
+HASHTAG_COUNTS_SQL = r"""
+WITH t AS (
+  SELECT id, unnest(regexp_extract_all(text, '(^|[^\p{L}\p{N}_])#([\p{L}\p{N}_]+)', 2)) AS tag
+  FROM feed_posts)
+SELECT lower(tag) AS tag, count(DISTINCT id) AS posts FROM t GROUP BY lower(tag)
+"""
+
+MENTION_COUNTS_SQL = r"""
+WITH m AS (
+  SELECT DISTINCT id, lower(h) AS handle FROM (
+    SELECT id, unnest(regexp_extract_all(text, '(^|[^A-Za-z0-9_])@([A-Za-z0-9_]+)', 2)) AS h
+    FROM feed_posts)),
+p AS (SELECT handle, count(*) AS posts FROM m GROUP BY handle),
+r AS (
+  SELECT h.handle, count(DISTINCT f.id) AS retweets
+  FROM (SELECT DISTINCT handle FROM m) h
+  JOIN feed_posts f ON starts_with(lower(f.text), 'rt @' || h.handle)
+  GROUP BY h.handle)
+SELECT p.handle, p.posts, coalesce(r.retweets, 0) AS retweets
+FROM p LEFT JOIN r USING (handle)
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(created_at) > 86400000000) AS late,
+       max(epoch_us(received_at) - epoch_us(created_at)) / 3600000000.0 AS max_delay_hours
+FROM feed_posts WHERE created_at IS NOT NULL GROUP BY 1
+"""
+
+TOP_AUTHORS_BY_VOLUME_SQL = r"""
+WITH s AS (
+  SELECT DISTINCT author_id, id FROM feed_posts
+  WHERE lang = 'en' AND text IS NOT NULL AND author_id IS NOT NULL
+    AND regexp_matches(lower(text), '(^|[^\p{L}\p{N}_])ukraine([^\p{L}\p{N}_]|$)')
+    AND regexp_matches(lower(text), '(^|[^\p{L}\p{N}_])ukrainewar([^\p{L}\p{N}_]|$)')
+    AND NOT starts_with(text, 'RT @')),
+a AS (SELECT author_id, count(*) AS posts FROM s GROUP BY author_id)
+SELECT CAST(row_number() OVER (ORDER BY posts DESC, author_id) AS INTEGER) AS rank, author_id, posts,
+       posts / (SELECT count(DISTINCT id) FROM s) AS share
+FROM a ORDER BY posts DESC, author_id LIMIT 20
+"""

@@ -51,3 +51,38 @@ def classify_feed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     path = C.save(C.train(posts, words), new_run_dir(spark, "sentiment-model"))
     texts = earliest_texts(feed(spark, data_dir), non_null_text=True)
     return C.predict(C.load(path), texts, words).select("id", "predicted")
+
+
+# Reference SQL (DuckDB dialect) for the rating jobs; the tests compare against it.
+_KEPT = """
+WITH v AS (
+  SELECT post_id, annotator_id, rated_at,
+         CASE lower(trim(label))
+           WHEN 'positive' THEN 'Positive' WHEN 'pos' THEN 'Positive'
+           WHEN 'negative' THEN 'Negative' WHEN 'neg' THEN 'Negative'
+           WHEN 'neutral' THEN 'Neutral' WHEN 'neu' THEN 'Neutral' END AS label
+  FROM rated_posts),
+k AS (
+  SELECT post_id, annotator_id, arg_min(label, (-epoch_us(rated_at), label)) AS label
+  FROM v WHERE label IS NOT NULL GROUP BY post_id, annotator_id),
+c AS (SELECT post_id, label, count(*) AS n FROM k GROUP BY post_id, label),
+t AS (
+  SELECT post_id, sum(n) AS raters, max(n) AS top,
+         count(*) FILTER (WHERE n = (SELECT max(n) FROM c c2 WHERE c2.post_id = c.post_id)) AS ties,
+         arg_max(label, n) AS best
+  FROM c GROUP BY post_id),
+maj AS (
+  SELECT post_id, CASE WHEN ties = 1 THEN best END AS label, raters, top / raters AS agreement
+  FROM t)
+"""
+
+RATING_MAJORITY_LABELS_SQL = _KEPT + """
+SELECT post_id, label, CAST(raters AS BIGINT) AS raters, agreement FROM maj
+"""
+
+ANNOTATOR_AGREEMENT_SQL = _KEPT + """
+SELECT k.annotator_id, count(*) AS rated, count(maj.label) AS scored,
+       CASE WHEN count(maj.label) > 0
+            THEN count(*) FILTER (WHERE k.label = maj.label) / count(maj.label) END AS agree_share
+FROM k JOIN maj USING (post_id) GROUP BY k.annotator_id
+"""

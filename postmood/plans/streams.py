@@ -152,3 +152,25 @@ def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
                                  f"{run}/store", f"{run}/checkpoint"))
     store = _read_store(spark, f"{run}/store", keep_id=True)
     return dashboard_panels(spark, store, read_table(spark, data_dir, "stopwords"))
+
+
+# Reference SQL (DuckDB dialect) for the stream results; the tests compare against it.
+STREAM_AUTHOR_RUNNING_COUNTS_SQL = """
+SELECT author_id, count(*) AS rows, count(DISTINCT id) AS posts, max(created_at) AS last_created_at
+FROM feed_posts GROUP BY author_id
+"""
+
+STREAM_AUTHOR_SESSIONS_SQL = """
+WITH p AS (
+  SELECT author_id, id, min(created_at) AS t FROM feed_posts
+  WHERE author_id IS NOT NULL AND created_at IS NOT NULL GROUP BY author_id, id),
+g AS (
+  SELECT *, CASE WHEN lag(t) OVER (PARTITION BY author_id ORDER BY t) IS NULL
+                   OR t - lag(t) OVER (PARTITION BY author_id ORDER BY t) > INTERVAL 30 MINUTE
+                 THEN 1 ELSE 0 END AS start
+  FROM p),
+s AS (SELECT *, sum(start) OVER (PARTITION BY author_id ORDER BY t
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT author_id, min(t) AS session_start, max(t) AS session_end, count(*) AS posts
+FROM s GROUP BY author_id, sid
+"""
