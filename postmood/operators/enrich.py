@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postmood.functions.labels import label_sentiment
 from postmood.functions.payload import decode_payload
 from postmood.functions.text import clean_text
-from postmood.operators.scoring import score_texts
+from postmood.operators.scoring import score_by_key
 from postmood.schemas import ENRICHED_COLUMNS
 from postmood.sources.tables import WordLists
 
@@ -45,15 +45,26 @@ def store_id(topic="topic", partition="partition", offset="offset"):
                        F.col(offset).cast("string"))
 
 
+def text_enrichment(df: DataFrame, lists: WordLists, text_col: str = "text") -> DataFrame:
+    """Per distinct text (null included): (_raw, processed_text, polarity, sentiment).
+
+    Cleaning and scoring run once per distinct text, after the shuffle that
+    de-duplicates the texts, so they are spread over all tasks.
+    """
+    texts = (df.select(F.col(text_col).alias("_raw")).distinct()
+             .withColumn("processed_text", clean_text(F.col("_raw"))))
+    scored = score_by_key(texts, lists, "_raw", F.col("processed_text"), "_score",
+                          carry=("processed_text",))
+    polarity = F.coalesce(F.col("_score"), F.lit(0.0)).cast("float")
+    return scored.select("_raw", "processed_text", polarity.alias("polarity"),
+                         label_sentiment(polarity).alias("sentiment"))
+
+
 def enrich(df: DataFrame, lists: WordLists, text_col: str = "text") -> DataFrame:
     """Append processed_text, polarity (32-bit) and sentiment; one row out per row in."""
-    cleaned = df.withColumn("processed_text", clean_text(F.col(text_col)))
-    scores = score_texts(cleaned, lists, "processed_text", "_score")
-    joined = cleaned.join(scores, "processed_text", "left")
-    polarity = F.coalesce(F.col("_score"), F.lit(0.0)).cast("float")
-    return (joined.withColumn("polarity", polarity)
-            .withColumn("sentiment", label_sentiment(F.col("polarity")))
-            .drop("_score"))
+    labels = text_enrichment(df, lists, text_col)
+    joined = df.join(labels, F.col(text_col).eqNullSafe(F.col("_raw")), "left")
+    return joined.drop("_raw")
 
 
 def enrich_messages(messages: DataFrame, lists: WordLists, topic: str | None = POST_TOPIC,

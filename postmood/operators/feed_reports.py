@@ -20,6 +20,7 @@ from postmood.functions.dates import format_created_at, utc_day
 from postmood.functions.labels import NEGATIVE, NEUTRAL, POSITIVE, label_sentiment
 from postmood.functions.text import clean_text, split_whitespace
 from postmood.operators.lookup import bounded_broadcast
+from postmood.operators.enrich import text_enrichment
 from postmood.operators.rules import is_retweet, matches_rule, select_posts
 from postmood.operators.scoring import score_texts
 from postmood.sources.tables import WordLists
@@ -53,12 +54,7 @@ def clean_texts(feed: DataFrame) -> DataFrame:
 
 def text_labels(feed: DataFrame, lists: WordLists) -> DataFrame:
     """Each distinct text (null included): cleaned text, 32-bit score and label."""
-    cleaned = clean_texts(feed)
-    scores = score_texts(cleaned, lists, "processed_text", "_score")
-    return (cleaned.join(scores, "processed_text", "left")
-            .withColumn("polarity", F.coalesce(F.col("_score"), F.lit(0.0)).cast("float"))
-            .withColumn("sentiment", label_sentiment(F.col("polarity")))
-            .select("text", "processed_text", "polarity", "sentiment"))
+    return text_enrichment(feed, lists).withColumnRenamed("_raw", "text")
 
 
 def label_rows(rows: DataFrame, lists: WordLists) -> DataFrame:

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from postmood.functions.text import split_whitespace
 from postmood.operators.lookup import bounded_broadcast, collect_bounded
+from postmood.operators.materialize import checkpointed
 from postmood.sources.tables import WordLists
 
 # Constants of the scoring rules.
@@ -111,18 +112,32 @@ def token_contributions(df: DataFrame, lists: WordLists, text_col: str = "text")
     """One row per lexicon hit of each distinct non-null text, plus one row per text.
 
     Columns: ``text_col``, ``pos`` (0-based token index), ``token`` (lower
-    case), ``valence`` (lexicon value, null on placeholder rows) and
+    case), ``valence`` (lexicon value, null on placeholder rows),
     ``contribution`` (the adjusted valence that enters the sum, 0 on
-    placeholder rows).
+    placeholder rows) and ``_bangs`` (the text's counted '!').
     """
-    vocab = bounded_broadcast(vocabulary(lists))
-    replace_emoji = emoji_replacer(lists.emoji_names)
     t = F.col(text_col)
+    return keyed_contributions(df.select(t).where(t.isNotNull()).distinct(), lists, text_col, t)
+
 
-    base = df.select(t).where(t.isNotNull()).distinct()
-    toks = tokens(replace_emoji(t))
-    base = base.select(t, toks.alias("_toks"))
-    base = base.select(t, "_toks", F.transform("_toks", F.lower).alias("_low"))
+def keyed_contributions(base: DataFrame, lists: WordLists, key_col: str, text: Column,
+                        carry: tuple[str, ...] = ()) -> DataFrame:
+    """Contributions of ``text`` (an expression over ``base``) per unique ``key_col``.
+
+    ``base`` must hold each key once.  Output rows keep ``key_col`` (and the
+    ``carry`` columns), so the per-key sum that follows groups on the column
+    the input is already partitioned by and needs no exchange.
+    """
+    # The vocabulary is tiny; materialise it once so the four broadcasts below
+    # read a small file instead of re-running its joins.
+    vocab = bounded_broadcast(checkpointed(vocabulary(lists)))
+    replace_emoji = emoji_replacer(lists.emoji_names)
+    key = F.col(key_col)
+    bangs = F.least(F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))),
+                    F.lit(MAX_EXCLAMATIONS))
+    base = base.select(key, *carry, tokens(replace_emoji(text)).alias("_toks"),
+                       bangs.alias("_bangs"))
+    base = base.select(key, *carry, "_toks", "_bangs", F.transform("_toks", F.lower).alias("_low"))
     n_caps = F.size(F.filter("_toks", is_all_caps))
     cap_diff = (n_caps > 0) & (n_caps < F.size("_toks"))
     contrast = F.array_position("_low", CONTRAST_WORD)
@@ -132,13 +147,13 @@ def token_contributions(df: DataFrame, lists: WordLists, text_col: str = "text")
         is_all_caps(F.get(F.col("_toks"), i)).alias("caps0"),
         F.get(low, i - 1).alias("w1"), F.get(low, i - 2).alias("w2"),
         F.get(low, i - 3).alias("w3")))
-    exploded = (base.select(t, cap_diff.alias("_cap_diff"), contrast.alias("_but"),
-                            F.explode_outer(windows).alias("_w"))
-                .select(t, "_cap_diff", "_but", "_w.*"))
+    exploded = (base.select(key, *carry, "_bangs", cap_diff.alias("_cap_diff"),
+                            contrast.alias("_but"), F.explode_outer(windows).alias("_w"))
+                .select(key, *carry, "_bangs", "_cap_diff", "_but", "_w.*"))
 
     # The same broadcast vocabulary serves all four lookups, so Spark builds
     # and ships it once (the four broadcast exchanges are reused).
-    cols = [c for c in exploded.columns]
+    cols = list(exploded.columns)
     v0 = vocab.alias("v0")
     hits = (exploded.join(v0, F.col("w0") == F.col("v0.w"), "left")
             .select(*cols, F.col("v0.valence").alias("v0")))
@@ -175,14 +190,12 @@ def token_contributions(df: DataFrame, lists: WordLists, text_col: str = "text")
               .when(F.col("pos") < but_index, F.lit(BEFORE_CONTRAST))
               .when(F.col("pos") > but_index, F.lit(AFTER_CONTRAST))
               .otherwise(F.lit(1.0)))
-    return hits.select(t, "pos", F.col("w0").alias("token"), F.col("v0").alias("valence"),
+    return hits.select(key, *carry, "_bangs", "pos", F.col("w0").alias("token"), F.col("v0").alias("valence"),
                        F.coalesce(F.col("_v") * factor, F.lit(0.0)).alias("contribution"))
 
 
-def compound(sum_valence: Column, text: Column) -> Column:
-    """Normalise a valence sum into [-1, 1], after the exclamation emphasis."""
-    bangs = F.least(F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))),
-                    F.lit(MAX_EXCLAMATIONS))
+def compound(sum_valence: Column, bangs: Column) -> Column:
+    """Normalise a valence sum into [-1, 1], after the emphasis of ``bangs`` '!'."""
     emphasis = bangs * F.lit(EXCLAMATION_INCREMENT)
     s = (F.when(sum_valence > 0, sum_valence + emphasis)
          .when(sum_valence < 0, sum_valence - emphasis).otherwise(sum_valence))
@@ -195,11 +208,11 @@ def score_components(df: DataFrame, lists: WordLists, text_col: str = "text",
     """Per distinct text: compound score, positive and negative valence sums, hit count."""
     contributions = token_contributions(df, lists, text_col)
     c = F.col("contribution")
-    sums = contributions.groupBy(text_col).agg(
+    sums = contributions.groupBy(text_col, "_bangs").agg(
         F.sum(c).alias("_s"), F.sum(F.when(c > 0, c).otherwise(0.0)).alias(f"{prefix}positive"),
         F.sum(F.when(c < 0, c).otherwise(0.0)).alias(f"{prefix}negative"),
         F.count("valence").alias(f"{prefix}hits"))
-    return sums.select(F.col(text_col), compound(F.col("_s"), F.col(text_col)).alias(f"{prefix}score"),
+    return sums.select(F.col(text_col), compound(F.col("_s"), F.col("_bangs")).alias(f"{prefix}score"),
                        f"{prefix}positive", f"{prefix}negative", f"{prefix}hits")
 
 
@@ -211,6 +224,19 @@ def score_texts(df: DataFrame, lists: WordLists, text_col: str = "text",
     The per-text sum groups on the column the distinct already partitioned
     by, so Spark plans it without another exchange.
     """
-    contributions = token_contributions(df, lists, text_col)
-    sums = contributions.groupBy(text_col).agg(F.sum("contribution").alias("_s"))
-    return sums.select(F.col(text_col), compound(F.col("_s"), F.col(text_col)).alias(out_col))
+    return sum_contributions(token_contributions(df, lists, text_col), text_col, out_col)
+
+
+def sum_contributions(contributions: DataFrame, key_col: str, out_col: str,
+                      carry: tuple[str, ...] = ()) -> DataFrame:
+    """Per key, the compound score of its summed contributions."""
+    sums = contributions.groupBy(key_col, *carry, "_bangs").agg(F.sum("contribution").alias("_s"))
+    return sums.select(F.col(key_col), *carry,
+                       compound(F.col("_s"), F.col("_bangs")).alias(out_col))
+
+
+def score_by_key(base: DataFrame, lists: WordLists, key_col: str, text: Column,
+                 out_col: str = "polarity", carry: tuple[str, ...] = ()) -> DataFrame:
+    """Compound score of ``text`` for each unique ``key_col`` of ``base``."""
+    return sum_contributions(keyed_contributions(base, lists, key_col, text, carry), key_col,
+                             out_col, carry)

@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Text scoring is CPU-heavy per byte: keep small shuffles split across cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
