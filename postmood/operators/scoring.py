@@ -30,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postmood.functions.text import split_whitespace
+from postmood.functions.text import WHITESPACE, split_whitespace
 from postmood.operators.lookup import bounded_broadcast, collect_bounded
 from postmood.operators.materialize import checkpointed
 from postmood.sources.tables import WordLists
@@ -49,8 +49,7 @@ SCORE_DECIMALS = 4
 ROLE_BOOSTER, ROLE_DAMPENER, ROLE_NEGATOR = "booster", "dampener", "negator"
 
 # Python's string.punctuation: the ASCII punctuation stripped from token ends.
-_PUNCT = r"[\x21-\x2f\x3a-\x40\x5b-\x60\x7b-\x7e]"
-_EDGE_PUNCT = rf"^{_PUNCT}+|{_PUNCT}+$"
+PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 # Most emoji descriptions a scorer will inline into its replace chain.
 MAX_EMOJI_ROWS = 10_000
@@ -58,13 +57,26 @@ MAX_EMOJI_ROWS = 10_000
 
 def strip_token_punctuation(token: Column) -> Column:
     """Strip ASCII punctuation from both ends unless <= 2 characters would remain."""
-    stripped = F.regexp_replace(token, _EDGE_PUNCT, "")
+    stripped = F.btrim(token, F.lit(PUNCTUATION))
     return F.when(F.length(stripped) <= 2, token).otherwise(stripped)
 
 
+# A whitespace-free run with an upper-case letter and no lower- or title-case
+# letter: Python's str.isupper() on one token.  Edge punctuation is uncased,
+# so stripping it never changes the answer.
+_CAPS_TOKEN = r"[^\p{Ll}\p{Lt}]*\p{Lu}[^\p{Ll}\p{Lt}]*"
+
+
 def is_all_caps(token: Column) -> Column:
-    """Python's str.isupper(): some cased character and no lower-case one."""
-    return (token == F.upper(token)) & (token != F.lower(token))
+    """Python's str.isupper(): some cased character and all of them upper case."""
+    return token.rlike(f"^{_CAPS_TOKEN}$")
+
+
+def count_all_caps_tokens(text: Column) -> Column:
+    """Number of all-capitals whitespace tokens of a text, in one regex pass."""
+    ws = WHITESPACE
+    token = rf"(?<![^{ws}])[^{ws}\p{{Ll}}\p{{Lt}}]*\p{{Lu}}[^{ws}\p{{Ll}}\p{{Lt}}]*(?![^{ws}])"
+    return F.regexp_count(text, F.lit(token))
 
 
 def tokens(text: Column) -> Column:
@@ -135,21 +147,21 @@ def keyed_contributions(base: DataFrame, lists: WordLists, key_col: str, text: C
     key = F.col(key_col)
     bangs = F.least(F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))),
                     F.lit(MAX_EXCLAMATIONS))
-    base = base.select(key, *carry, tokens(replace_emoji(text)).alias("_toks"),
-                       bangs.alias("_bangs"))
-    base = base.select(key, *carry, "_toks", "_bangs", F.transform("_toks", F.lower).alias("_low"))
-    n_caps = F.size(F.filter("_toks", is_all_caps))
+    base = base.select(key, *carry, replace_emoji(text).alias("_prepared"), bangs.alias("_bangs"))
+    base = base.select(key, *carry, "_bangs", tokens(F.col("_prepared")).alias("_toks"),
+                       count_all_caps_tokens(F.col("_prepared")).alias("_caps"))
+    base = base.select(key, *carry, "_toks", "_bangs", "_caps",
+                       F.transform("_toks", F.lower).alias("_low"))
+    n_caps = F.col("_caps")
     cap_diff = (n_caps > 0) & (n_caps < F.size("_toks"))
     contrast = F.array_position("_low", CONTRAST_WORD)
-    low = F.col("_low")
-    windows = F.transform(low, lambda w, i: F.struct(
-        i.alias("pos"), w.alias("w0"),
-        is_all_caps(F.get(F.col("_toks"), i)).alias("caps0"),
-        F.get(low, i - 1).alias("w1"), F.get(low, i - 2).alias("w2"),
-        F.get(low, i - 3).alias("w3")))
-    exploded = (base.select(key, *carry, "_bangs", cap_diff.alias("_cap_diff"),
-                            contrast.alias("_but"), F.explode_outer(windows).alias("_w"))
-                .select(key, *carry, "_bangs", "_cap_diff", "_but", "_w.*"))
+    low, pos = F.col("_low"), F.col("pos")
+    exploded = (base.select(key, *carry, "_bangs", "_toks", "_low", cap_diff.alias("_cap_diff"),
+                            contrast.alias("_but"), F.posexplode_outer("_low").alias("pos", "w0"))
+                .select(key, *carry, "_bangs", "_cap_diff", "_but", "pos", "w0",
+                        is_all_caps(F.get(F.col("_toks"), pos)).alias("caps0"),
+                        F.get(low, pos - 1).alias("w1"), F.get(low, pos - 2).alias("w2"),
+                        F.get(low, pos - 3).alias("w3")))
 
     # The same broadcast vocabulary serves all four lookups, so Spark builds
     # and ships it once (the four broadcast exchanges are reused).
