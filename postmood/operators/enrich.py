@@ -8,12 +8,12 @@ side.  Rows are never keyed on the post id, which can be null or repeated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmood.functions.labels import label_sentiment
 from postmood.functions.payload import decode_payload
-from postmood.functions.text import clean_text
+from postmood.functions.text import MISSING_TEXT, clean_text
 from postmood.operators.scoring import score_by_key
 from postmood.schemas import ENRICHED_COLUMNS
 from postmood.sources.tables import WordLists
@@ -24,10 +24,15 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 
 
 def distinct_messages(messages: DataFrame, topic: str | None = POST_TOPIC) -> DataFrame:
-    """Messages of one topic (all topics when None), landed copies counted once."""
+    """Messages of one topic (all topics when None), landed copies counted once.
+
+    Rows equal in (topic, partition, offset) are whole copies, so a plain
+    ``distinct`` removes them; unlike keeping the first row per key, it runs
+    as a hash aggregation (no sort of every message).
+    """
     if topic is not None:
         messages = messages.where(F.col("topic") == F.lit(topic))
-    return messages.dropDuplicates(MESSAGE_KEY)
+    return messages.distinct()
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -45,26 +50,33 @@ def store_id(topic="topic", partition="partition", offset="offset"):
                        F.col(offset).cast("string"))
 
 
+def text_key(text: Column) -> Column:
+    """Join key of a text: a null text cleans exactly like the text 'None'."""
+    return F.coalesce(text, F.lit(MISSING_TEXT))
+
+
 def text_enrichment(df: DataFrame, lists: WordLists, text_col: str = "text") -> DataFrame:
-    """Per distinct text (null included): (_raw, processed_text, polarity, sentiment).
+    """Per distinct text key: (_key, processed_text, polarity, sentiment).
 
     Cleaning and scoring run once per distinct text, after the shuffle that
-    de-duplicates the texts, so they are spread over all tasks.
+    de-duplicates the texts, so they are spread over all tasks.  The key is
+    ``text_key(text)``; joining rows back on it needs no null-safe keys, so
+    the scored side keeps the partitioning of its de-duplication.
     """
-    texts = (df.select(F.col(text_col).alias("_raw")).distinct()
-             .withColumn("processed_text", clean_text(F.col("_raw"))))
-    scored = score_by_key(texts, lists, "_raw", F.col("processed_text"), "_score",
+    texts = (df.select(text_key(F.col(text_col)).alias("_key")).distinct()
+             .withColumn("processed_text", clean_text(F.col("_key"))))
+    scored = score_by_key(texts, lists, "_key", F.col("processed_text"), "_score",
                           carry=("processed_text",))
     polarity = F.coalesce(F.col("_score"), F.lit(0.0)).cast("float")
-    return scored.select("_raw", "processed_text", polarity.alias("polarity"),
+    return scored.select("_key", "processed_text", polarity.alias("polarity"),
                          label_sentiment(polarity).alias("sentiment"))
 
 
 def enrich(df: DataFrame, lists: WordLists, text_col: str = "text") -> DataFrame:
     """Append processed_text, polarity (32-bit) and sentiment; one row out per row in."""
     labels = text_enrichment(df, lists, text_col)
-    joined = df.join(labels, F.col(text_col).eqNullSafe(F.col("_raw")), "left")
-    return joined.drop("_raw")
+    keyed = df.withColumn("_key", text_key(F.col(text_col)))
+    return keyed.join(labels, "_key", "left").drop("_key")
 
 
 def enrich_messages(messages: DataFrame, lists: WordLists, topic: str | None = POST_TOPIC,

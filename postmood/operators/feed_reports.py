@@ -20,7 +20,7 @@ from postmood.functions.dates import format_created_at, utc_day
 from postmood.functions.labels import NEGATIVE, NEUTRAL, POSITIVE, label_sentiment
 from postmood.functions.text import clean_text, split_whitespace
 from postmood.operators.lookup import bounded_broadcast
-from postmood.operators.enrich import text_enrichment
+from postmood.operators.enrich import text_enrichment, text_key
 from postmood.operators.rules import is_retweet, matches_rule, select_posts
 from postmood.operators.scoring import score_texts
 from postmood.sources.tables import WordLists
@@ -54,14 +54,15 @@ def clean_texts(feed: DataFrame) -> DataFrame:
 
 def text_labels(feed: DataFrame, lists: WordLists) -> DataFrame:
     """Each distinct text (null included): cleaned text, 32-bit score and label."""
-    return text_enrichment(feed, lists).withColumnRenamed("_raw", "text")
+    texts = feed.select("text").distinct().withColumn("_key", text_key(F.col("text")))
+    return (texts.join(text_enrichment(feed, lists), "_key", "left")
+            .select("text", "processed_text", "polarity", "sentiment"))
 
 
 def label_rows(rows: DataFrame, lists: WordLists) -> DataFrame:
     """Attach processed_text, polarity and sentiment to rows by their text."""
-    labels = text_labels(rows, lists).withColumnRenamed("text", "_text")
-    return (rows.join(labels, F.col("text").eqNullSafe(F.col("_text")), "left")
-            .drop("_text"))
+    keyed = rows.withColumn("_key", text_key(F.col("text")))
+    return keyed.join(text_enrichment(rows, lists), "_key", "left").drop("_key")
 
 
 def cleaning_label_shift(feed: DataFrame, lists: WordLists) -> DataFrame:

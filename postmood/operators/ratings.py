@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmood.functions.labels import NEGATIVE, NEUTRAL, POSITIVE
-from postmood.operators.feed_reports import earliest_texts, text_labels
+from postmood.operators.enrich import text_enrichment, text_key
+from postmood.operators.feed_reports import earliest_texts
 from postmood.sources.tables import WordLists
 
 # Accepted spellings after trimming and lower-casing, and the label each maps to.
@@ -37,13 +38,25 @@ def normalise_label(label: Column) -> Column:
     return out
 
 
+# Labels in code-point order, so a label's index orders like the label itself.
+_ORDERED_LABELS = sorted(set(LABEL_SPELLINGS.values()))
+
+
 def kept_ratings(ratings: DataFrame) -> DataFrame:
-    """Each rater's latest valid label per post (ties at that time: smallest label)."""
-    valid = (ratings.withColumn("_label", normalise_label(F.col("label")))
-             .where(F.col("_label").isNotNull()))
-    order = F.struct(-F.unix_micros("rated_at"), F.col("_label"))
-    return (valid.groupBy("post_id", "annotator_id")
-            .agg(F.min_by("_label", order).alias("label")))
+    """Each rater's latest valid label per post (ties at that time: smallest label).
+
+    The choice is packed into one long, -time * 4 + label index, so the
+    minimum per (post, rater) is a fixed-width hash aggregation.
+    """
+    label = normalise_label(F.col("label"))
+    code = F.array_position(F.array(*[F.lit(x) for x in _ORDERED_LABELS]), label) - 1
+    packed = -F.unix_micros("rated_at") * 4 + code
+    valid = ratings.where(label.isNotNull()).select("post_id", "annotator_id",
+                                                    packed.alias("_packed"))
+    best = valid.groupBy("post_id", "annotator_id").agg(F.min("_packed").alias("_packed"))
+    names = F.array(*[F.lit(x) for x in _ORDERED_LABELS])
+    return best.select("post_id", "annotator_id",
+                       F.get(names, F.pmod(F.col("_packed"), F.lit(4)).cast("int")).alias("label"))
 
 
 def majority_labels(kept: DataFrame) -> DataFrame:
@@ -88,10 +101,10 @@ def labelled_posts(ratings: DataFrame, feed: DataFrame) -> DataFrame:
 
 def scored_labelled_posts(ratings: DataFrame, feed: DataFrame, lists: WordLists) -> DataFrame:
     """Agreed-label posts with the scorer's 32-bit score and label for their text."""
-    posts = labelled_posts(ratings, feed)
-    labels = text_labels(posts, lists).select(
-        F.col("text").alias("_text"), "polarity", F.col("sentiment").alias("predicted"))
-    return posts.join(labels, F.col("text").eqNullSafe(F.col("_text")), "left").drop("_text")
+    posts = labelled_posts(ratings, feed).withColumn("_key", text_key(F.col("text")))
+    labels = text_enrichment(posts, lists).select(
+        "_key", "polarity", F.col("sentiment").alias("predicted"))
+    return posts.join(labels, "_key", "left").drop("_key")
 
 
 def lexicon_vs_ratings_confusion(ratings: DataFrame, feed: DataFrame, lists: WordLists) -> DataFrame:
