@@ -88,16 +88,18 @@ def word_groups(counts: DataFrame, stopwords: DataFrame,
                 by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Word counts per group with the reported spelling, and the word->group map.
 
-    ``counts`` is the output of ``text_counts``.
+    ``counts`` is the output of ``text_counts``.  Both results are
+    vocabulary-sized and reused several times by the phrase statistics, so
+    they are materialised once.
     """
-    spellings = spelling_counts(counts, stopwords, by)
-    targets = plural_targets(spellings, by)
+    spellings = checkpointed(spelling_counts(counts, stopwords, by))
+    targets = checkpointed(plural_targets(spellings, by))
     per_spelling = (spellings.join(targets, list(by) + ["word"])
                     .groupBy(*by, "group", "spelling").agg(F.sum("n").alias("n")))
     grouped = per_spelling.groupBy(*by, "group").agg(
         F.sum("n").alias("n"),
         F.min_by("spelling", F.struct((-F.col("n")).alias("m"), F.col("spelling"))).alias("term"))
-    return grouped, targets
+    return checkpointed(grouped), targets
 
 
 def word_counts(texts: DataFrame, stopwords: DataFrame, text_col: str = "processed_text") -> DataFrame:
@@ -130,10 +132,11 @@ def pair_score(c12: Column, c1: Column, c2: Column, total: Column) -> Column:
 
 
 def collocations(texts: DataFrame, stopwords: DataFrame, threshold: float = COLLOCATION_THRESHOLD,
-                 text_col: str = "processed_text", counts: DataFrame | None = None) -> DataFrame:
+                 text_col: str = "processed_text", counts: DataFrame | None = None,
+                 groups: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Adjacent word pairs scoring above the threshold: (term, n, score, ga, gb)."""
     counts = text_counts(texts, text_col) if counts is None else counts
-    grouped, targets = word_groups(counts, stopwords)
+    grouped, targets = word_groups(counts, stopwords) if groups is None else groups
     ws = F.transform(words(F.col("_text")), F.lower)
     nxt = F.slice(F.col("_w"), 2, F.size("_w"))
     pairs = (counts.select("_rows", ws.alias("_w"))
@@ -163,8 +166,9 @@ def top_terms(texts: DataFrame, stopwords: DataFrame, k: int = TOP_TERMS,
               threshold: float = COLLOCATION_THRESHOLD, text_col: str = "processed_text") -> DataFrame:
     """The k most frequent words and phrases, weighted by the top count."""
     counts = text_counts(texts, text_col)
-    grouped, _ = word_groups(counts, stopwords)
-    phrases = collocations(texts, stopwords, threshold, text_col, counts=counts)
+    groups = word_groups(counts, stopwords)
+    grouped = groups[0]
+    phrases = collocations(texts, stopwords, threshold, text_col, counts=counts, groups=groups)
     used = phrases.select(F.explode(F.array("ga", "gb")).alias("group"), "n").groupBy("group").agg(
         F.sum("n").alias("_used"))
     singles = (grouped.join(used, "group", "left")

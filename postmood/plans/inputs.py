@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from postmood.operators.enrich import enrich_messages
+from postmood.functions.text import clean_text
+from postmood.operators.enrich import decode_messages, distinct_messages, enrich_messages, store_id
 from postmood.operators.posts import store_rows_from_feed
 from postmood.sources.tables import WordLists, read_table, word_lists
 
@@ -35,6 +37,18 @@ def stored_posts(spark: SparkSession, data_dir: str, keep_id: bool = True) -> Da
     return enrich_messages(messages(spark, data_dir), lists(spark, data_dir), keep_id=keep_id)
 
 
+def stored_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store's text columns only (id, created_at, text, processed_text, _id).
+
+    Reports that never look at scores read this: it is the enriched rows
+    without the scoring work, which depends on nothing but the text.
+    """
+    decoded = decode_messages(distinct_messages(messages(spark, data_dir)))
+    return decoded.select("id", "created_at", "text",
+                          clean_text(F.col("text")).alias("processed_text"),
+                          store_id().alias("_id"))
+
+
 def selected_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selected feed posts in the enriched shape, as the backfill job stores them."""
     return store_rows_from_feed(feed(spark, data_dir), lists(spark, data_dir))

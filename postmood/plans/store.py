@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from postmood.operators import lexicon_reports as L
 from postmood.operators import reports as R
 from postmood.operators import terms as T
-from postmood.plans.inputs import lists, stored_posts
+from postmood.plans.inputs import lists, stored_posts, stored_texts
 from postmood.sources.tables import read_table
 
 
 def total_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.total_posts(stored_posts(spark, data_dir))
+    return R.total_posts(stored_texts(spark, data_dir))
 
 
 def label_counts_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def label_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def month_day_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.month_day_buckets(stored_posts(spark, data_dir))
+    return R.month_day_buckets(stored_texts(spark, data_dir))
 
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,20 +97,20 @@ def most_extreme_posts_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.word_counts(stored_posts(spark, data_dir), read_table(spark, data_dir, "stopwords"))
+    return T.word_counts(stored_texts(spark, data_dir), read_table(spark, data_dir, "stopwords"))
 
 
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.collocations(stored_posts(spark, data_dir),
+    return T.collocations(stored_texts(spark, data_dir),
                           read_table(spark, data_dir, "stopwords")).select("term", "n", "score")
 
 
 def top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.top_terms(stored_posts(spark, data_dir), read_table(spark, data_dir, "stopwords"))
+    return T.top_terms(stored_texts(spark, data_dir), read_table(spark, data_dir, "stopwords"))
 
 
 def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.approx_top_terms(stored_posts(spark, data_dir), read_table(spark, data_dir, "stopwords"))
+    return T.approx_top_terms(stored_texts(spark, data_dir), read_table(spark, data_dir, "stopwords"))
 
 
 def term_counts_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
