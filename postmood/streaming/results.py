@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,17 +65,45 @@ def author_running_counts(spark: SparkSession, target: str) -> DataFrame:
 def sessions(posts: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Sessions of (author_id, created_at) posts: runs with no gap over ``gap``.
 
-    Spark's session windows close a session when the next event starts at or
-    after the previous event plus the gap, so one microsecond is added to
-    keep a difference of exactly ``gap`` inside.
+    A prolific author can hold a large share of all posts, so nothing here
+    orders one author's posts in a single task:
+
+    1. Distinct creation times are bucketed by ``gap``.  The time before a
+       post is either earlier in its bucket (a window over one bucket) or
+       the latest time of the previous bucket (a join), because anything
+       older is more than ``gap`` away.  A post more than ``gap`` after
+       its predecessor starts a session.
+    2. A post's session is the latest start at or before it: the running
+       maximum of starts within its bucket, or else the latest start of an
+       earlier bucket (a window over per-bucket maxima, one row per bucket).
+    3. Sessions are aggregated by (author, start) with partial aggregation.
     """
-    micros = int(gap.total_seconds() * 1_000_000) + 1
-    window = F.session_window("created_at", f"{micros} microseconds")
-    return (posts.groupBy("author_id", window.alias("_s"))
-            .agg(F.min("created_at").alias("session_start"),
-                 F.max("created_at").alias("session_end"),
-                 F.count(F.lit(1)).alias("posts"))
-            .select("author_id", "session_start", "session_end", "posts"))
+    g = int(gap.total_seconds() * 1_000_000)
+    t = F.col("t")
+    times = (posts.select("author_id", F.unix_micros("created_at").alias("t"))
+             .groupBy("author_id", "t").agg(F.count(F.lit(1)).alias("c"))
+             .withColumn("b", F.floor(t / F.lit(g))))
+    in_bucket = Window.partitionBy("author_id", "b").orderBy("t")
+    times = times.withColumn("prev", F.lag("t").over(in_bucket))
+    bucket_max = times.groupBy("author_id", "b").agg(F.max("t").alias("_bmax"))
+    previous = bucket_max.select("author_id", (F.col("b") + 1).alias("b"),
+                                 F.col("_bmax").alias("_pmax"))
+    times = times.join(previous, ["author_id", "b"], "left")
+    prev = F.coalesce(F.col("prev"), F.col("_pmax"))
+    times = times.withColumn("start", F.when(prev.isNull() | (t - prev > F.lit(g)), t))
+    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    times = times.withColumn("_start_in", F.max("start").over(running))
+    last = times.groupBy("author_id", "b").agg(F.max("start").alias("_last"))
+    earlier = Window.partitionBy("author_id").orderBy("b").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carry = last.select("author_id", "b", F.max("_last").over(earlier).alias("_carry"))
+    times = times.join(carry, ["author_id", "b"], "left")
+    session = F.coalesce(F.col("_start_in"), F.col("_carry"))
+    grouped = times.groupBy("author_id", session.alias("_s")).agg(
+        F.min("t").alias("_first"), F.max("t").alias("_last_t"), F.sum("c").alias("posts"))
+    return grouped.select("author_id", F.timestamp_micros("_first").alias("session_start"),
+                          F.timestamp_micros("_last_t").alias("session_end"),
+                          F.col("posts").cast("long").alias("posts"))
 
 
 def author_sessions(spark: SparkSession, target: str, gap: timedelta = SESSION_GAP) -> DataFrame:
