@@ -79,3 +79,52 @@ def word_counts(texts, stopwords: set) -> dict:
         best = min(counts.items(), key=lambda kv: (-kv[1], kv[0]))[0]
         out[best] = sum(counts.values())
     return out
+
+
+def _ll(k, n, x):
+    return k * math.log(max(x, 1e-10)) + (n - k) * math.log(max(1 - x, 1e-10))
+
+
+def collocations(texts, stopwords: set, threshold: float = 30.0) -> dict:
+    """term -> (n, score) for adjacent pairs within each text."""
+    spell = defaultdict(Counter)
+    seqs = []
+    for text in texts:
+        seq = []
+        for w in WORD.findall(text or ""):
+            w = re.sub(r"'[sS]$", "", w)
+            if not w:
+                continue
+            seq.append(w)
+            if not w.isdigit() and w.lower() not in stopwords:
+                spell[w.lower()][w] += 1
+        seqs.append(seq)
+    group = {}
+    for word in spell:
+        single = word[:-1]
+        group[word] = single if word.endswith("s") and not word.endswith("ss") and single in spell \
+            else word
+    merged = defaultdict(Counter)
+    for word, counts in spell.items():
+        merged[group[word]].update(counts)
+    n_of = {g: sum(c.values()) for g, c in merged.items()}
+    name = {g: min(c.items(), key=lambda kv: (-kv[1], kv[0]))[0] for g, c in merged.items()}
+    total = sum(n_of.values())
+    pairs = Counter()
+    for seq in seqs:
+        for a, b in zip(seq, seq[1:]):
+            la, lb = a.lower(), b.lower()
+            if la in group and lb in group:
+                pairs[(group[la], group[lb])] += 1
+    out = {}
+    for (ga, gb), c12 in pairs.items():
+        c1, c2 = n_of[ga], n_of[gb]
+        if c1 == total or c2 == total:
+            score = 0.0
+        else:
+            p, p1, p2 = c2 / total, c12 / c1, (c2 - c12) / (total - c1)
+            score = -2 * (_ll(c12, c1, p) + _ll(c2 - c12, total - c1, p)
+                          - _ll(c12, c1, p1) - _ll(c2 - c12, total - c1, p2))
+        if score > threshold:
+            out[f"{name[ga]} {name[gb]}"] = (c12, score)
+    return out
