@@ -59,3 +59,25 @@ def explain_post_score(e: DataFrame, lists: WordLists) -> DataFrame:
     return (e.select("_id", "id", "processed_text", "polarity", "sentiment")
             .join(hits, "processed_text")
             .select("_id", "id", "polarity", "sentiment", "pos", "token", "valence", "contribution"))
+
+
+_HASHTAG = r"(?<![\p{L}\p{N}_])#([\p{L}\p{N}_]+)"
+
+
+def hashtag_sentiment(e: DataFrame) -> DataFrame:
+    """Per hashtag of the original text: stored posts using it, mean score and label mix.
+
+    Hashtags are read from the original text, because cleaning removes
+    them; each post counts once per tag.  A tag used by most posts is one
+    hot group, which partial aggregation reduces map-side.
+    """
+    tags = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(_HASHTAG), 1), F.lower))
+    uses = e.where(F.col("text").isNotNull()).select(F.explode(tags).alias("tag"), "polarity",
+                                                     "sentiment")
+    share = {lab: F.avg(F.when(F.col("sentiment") == lab, 1.0).otherwise(0.0))
+             for lab in ("Positive", "Negative", "Neutral")}
+    return uses.groupBy("tag").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.avg(F.col("polarity").cast("double")).alias("mean_polarity"),
+        share["Positive"].alias("positive_share"), share["Negative"].alias("negative_share"),
+        share["Neutral"].alias("neutral_share"))

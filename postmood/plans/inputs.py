@@ -1,4 +1,8 @@
-"""Inputs shared by the jobs: landed tables and the enriched rows derived from them."""
+"""Inputs shared by the jobs: landed tables and the enriched rows derived from them.
+
+Jobs define days and hours in UTC, so reading an input sets the session
+time zone to UTC.
+"""
 
 from __future__ import annotations
 
@@ -8,18 +12,22 @@ from pyspark.sql import functions as F
 from postmood.functions.text import clean_text
 from postmood.operators.enrich import decode_messages, distinct_messages, enrich_messages, store_id
 from postmood.operators.posts import store_rows_from_feed
+from postmood.session import ensure_utc
 from postmood.sources.tables import WordLists, read_table, word_lists
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
     return read_table(spark, data_dir, "feed_posts")
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
     return read_table(spark, data_dir, "topic_messages")
 
 
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
     return read_table(spark, data_dir, "rated_posts")
 
 

@@ -129,3 +129,8 @@ def emoji_sentiment_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_post_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.explain_post_score(stored_posts(spark, data_dir), lists(spark, data_dir))
+
+
+def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hashtags carry which mood: posts, mean score and label shares per tag."""
+    return L.hashtag_sentiment(stored_posts(spark, data_dir))

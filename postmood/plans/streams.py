@@ -16,7 +16,7 @@ from postmood.operators import reports as R
 from postmood.operators.materialize import checkpointed
 from postmood.operators.terms import top_terms
 from postmood.plans.inputs import lists
-from postmood.session import new_run_dir
+from postmood.session import ensure_utc, new_run_dir
 from postmood.sources.store import read_store as _read_store
 from postmood.sources.streams import read_feed_stream, read_topic_stream
 from postmood.sources.tables import read_table
@@ -32,10 +32,12 @@ PAYLOAD = T.StructType([
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
     return read_feed_stream(spark, data_dir, FEED_FILE)
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
     return read_topic_stream(spark, data_dir, TOPIC_FILE)
 
 

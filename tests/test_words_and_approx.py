@@ -100,3 +100,23 @@ def test_approx_top_terms_within_bounds(spark, sf_medium):
     for term, n in exact.items():
         if n > kth + 0.002 * w:
             assert term in got
+
+
+def test_hashtag_sentiment_matches_plain_python(e):
+    import re
+    from postmood.operators.lexicon_reports import hashtag_sentiment
+    per_tag = {}
+    for r in e.select("text", "polarity", "sentiment").collect():
+        if r.text is None:
+            continue
+        tags = {m.lower() for m in re.findall(r"(?<![^\W])#(\w+)", r.text)}
+        for tag in tags:
+            per_tag.setdefault(tag, []).append((r.polarity, r.sentiment))
+    got = {r.tag: r for r in hashtag_sentiment(e).collect()}
+    assert set(got) == set(per_tag)
+    for tag, uses in per_tag.items():
+        row = got[tag]
+        assert row.posts == len(uses)
+        assert row.mean_polarity == pytest.approx(sum(p for p, _ in uses) / len(uses))
+        assert row.positive_share == pytest.approx(
+            sum(1 for _, s in uses if s == "Positive") / len(uses))
