@@ -16,8 +16,8 @@ parallel.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +27,9 @@ from postmood.operators.materialize import checkpointed
 from postmood.operators.scoring import score_components
 from postmood.sources.tables import WordLists
 
-REGULARISATION = 0.01
+TREES = 200
+MAX_DEPTH = 4
+SEED = 1
 DENSE = ["raw_score", "raw_positive", "raw_negative", "raw_hits",
          "clean_score", "clean_positive", "clean_negative", "clean_hits",
          "raw_pos", "raw_neg", "clean_pos", "clean_neg"]
@@ -52,12 +54,11 @@ def text_features(df: DataFrame, lists: WordLists) -> DataFrame:
 
 def build_pipeline() -> Pipeline:
     indexer = StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="keep")
-    dense = VectorAssembler(inputCols=DENSE, outputCol="_dense")
-    scaled = StandardScaler(inputCol="_dense", outputCol="features", withMean=True, withStd=True)
-    model = LogisticRegression(featuresCol="features", labelCol="label_index",
-                               predictionCol="_prediction", family="multinomial",
-                               regParam=REGULARISATION, elasticNetParam=0.0, maxIter=200)
-    return Pipeline(stages=[indexer, dense, scaled, model])
+    assembler = VectorAssembler(inputCols=DENSE, outputCol="features")
+    model = RandomForestClassifier(featuresCol="features", labelCol="label_index",
+                                   predictionCol="_prediction", numTrees=TREES,
+                                   maxDepth=MAX_DEPTH, seed=SEED)
+    return Pipeline(stages=[indexer, assembler, model])
 
 
 def train(labelled: DataFrame, lists: WordLists) -> PipelineModel:
