@@ -27,8 +27,8 @@ def payload_text(value: Column | str) -> Column:
 def is_json_object(value: Column | str) -> Column:
     """True when the value parses as exactly one JSON object.
 
-    Null values give null; empty text, truncated JSON, arrays and bare
-    scalars give false.
+    Null values, empty text, truncated JSON, arrays and bare scalars give
+    false.
     """
     parsed = F.try_parse_json(payload_text(value))
     return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False)) \
