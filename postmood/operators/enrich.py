@@ -72,6 +72,23 @@ def text_enrichment(df: DataFrame, lists: WordLists, text_col: str = "text") ->
                          label_sentiment(polarity).alias("sentiment"))
 
 
+def enriched_counts(df: DataFrame, lists: WordLists, by: dict[str, Column],
+                    text_col: str = "text") -> DataFrame:
+    """Rows counted per (by..., text), each with the text's cleaned form, score and label.
+
+    For reports that only aggregate, this replaces one enriched row per
+    input row: rows are first counted per group and text (map-side partial
+    counts), the distinct texts are scored, and the scores are joined to the
+    counts rather than to every row.  The input is scanned once; the two
+    uses of the counts share one exchange.
+    """
+    keyed = df.select(*[c.alias(name) for name, c in by.items()],
+                      text_key(F.col(text_col)).alias("_key"))
+    counts = keyed.groupBy(*by.keys(), "_key").agg(F.count(F.lit(1)).alias("n"))
+    labels = text_enrichment(counts, lists, "_key")
+    return counts.join(labels, "_key").drop("_key")
+
+
 def enrich(df: DataFrame, lists: WordLists, text_col: str = "text") -> DataFrame:
     """Append processed_text, polarity (32-bit) and sentiment; one row out per row in."""
     labels = text_enrichment(df, lists, text_col)
