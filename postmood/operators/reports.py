@@ -24,24 +24,54 @@ EXTREME_POSTS_PER_DAY = 3
 ROLLING_DAYS = 7
 
 
+# Reports accept either enriched rows or pre-counted rows: a frame with a
+# weight column WEIGHT (rows it stands for) is aggregated with those weights.
+# Counting rows per (group, text) before scoring keeps the per-row join out
+# of aggregate-only reports; see ``operators.enrich.enriched_counts``.
+WEIGHT = "_w"
+
+
 def _widened(col: str = "polarity"):
     return F.col(col).cast("double")
 
 
+def _weight(e: DataFrame):
+    return F.col(WEIGHT) if WEIGHT in e.columns else F.lit(1)
+
+
+def _rows(e: DataFrame):
+    return F.sum(_weight(e)).cast("long")
+
+
+def _mean(e: DataFrame):
+    return F.sum(_widened() * _weight(e)) / F.sum(_weight(e))
+
+
+def _median(e: DataFrame):
+    if WEIGHT in e.columns:
+        return F.percentile(_widened(), F.lit(0.5), F.col(WEIGHT))
+    return F.median(_widened())
+
+
+def _label_rows(e: DataFrame, label: str):
+    return F.coalesce(F.sum(F.when(F.col("sentiment") == F.lit(label), _weight(e))).cast("long"),
+                      F.lit(0).cast("long"))
+
+
 def total_posts(e: DataFrame) -> DataFrame:
     """One row: every stored row, malformed ones included."""
-    return e.agg(F.count(F.lit(1)).alias("total"))
+    return e.agg(F.coalesce(_rows(e), F.lit(0).cast("long")).alias("total"))
 
 
 def label_counts_wide(e: DataFrame) -> DataFrame:
     """One row with a count column per label (0 when absent)."""
-    return e.agg(*[F.count_if(F.col("sentiment") == F.lit(lab)).alias(lab) for lab in LABELS])
+    return e.agg(*[_label_rows(e, lab).alias(lab) for lab in LABELS])
 
 
 def label_shares(e: DataFrame) -> DataFrame:
     """Three rows: each label's count, share of all rows and whole-percent text."""
-    wide = e.agg(*[F.count_if(F.col("sentiment") == F.lit(lab)).alias(lab) for lab in LABELS],
-                 F.count(F.lit(1)).alias("_total"))
+    wide = e.agg(*[_label_rows(e, lab).alias(lab) for lab in LABELS],
+                 F.coalesce(_rows(e), F.lit(0).cast("long")).alias("_total"))
     stacked = wide.select(F.col("_total"), F.explode(F.array(*[
         F.struct(F.lit(lab).alias("sentiment"), F.col(lab).alias("n")) for lab in LABELS
     ])).alias("_s")).select("_s.sentiment", "_s.n", "_total")
@@ -54,32 +84,31 @@ def label_shares(e: DataFrame) -> DataFrame:
 def label_histogram(e: DataFrame) -> DataFrame:
     """Counts of labels that occur, largest first, ties by label."""
     return (e.groupBy(F.col("sentiment").alias("Sentiment"))
-            .agg(F.count(F.lit(1)).alias("Tweets"))
+            .agg(_rows(e).alias("Tweets"))
             .orderBy(F.desc("Tweets"), F.asc_nulls_last("Sentiment")))
 
 
 def with_month_day(e: DataFrame) -> DataFrame:
+    if "month_day" in e.columns:
+        return e
     return e.withColumn("month_day", month_day(F.col("created_at")))
 
 
 def month_day_buckets(e: DataFrame) -> DataFrame:
     """Rows per 'MM-dd' bucket, null bucket included."""
-    return with_month_day(e).groupBy("month_day").agg(F.count(F.lit(1)).alias("n"))
+    return with_month_day(e).groupBy("month_day").agg(_rows(e).alias("n"))
 
 
 def daily_counts(e: DataFrame) -> DataFrame:
-    return (with_month_day(e).groupBy("month_day", "sentiment")
-            .agg(F.count(F.lit(1)).alias("n")))
+    return with_month_day(e).groupBy("month_day", "sentiment").agg(_rows(e).alias("n"))
 
 
 def daily_mean_polarity(e: DataFrame) -> DataFrame:
-    return (with_month_day(e).groupBy("month_day", "sentiment")
-            .agg(F.avg(_widened()).alias("mean")))
+    return with_month_day(e).groupBy("month_day", "sentiment").agg(_mean(e).alias("mean"))
 
 
 def daily_median_polarity(e: DataFrame) -> DataFrame:
-    return (with_month_day(e).groupBy("month_day", "sentiment")
-            .agg(F.median(_widened()).alias("median")))
+    return with_month_day(e).groupBy("month_day", "sentiment").agg(_median(e).alias("median"))
 
 
 def _share_of_day(df: DataFrame) -> DataFrame:
@@ -95,8 +124,7 @@ def daily_shares(e: DataFrame) -> DataFrame:
 def daily_sentiment_summary(e: DataFrame) -> DataFrame:
     """Count, share of the day, mean and exact median per (month_day, label), in one pass."""
     stats = (with_month_day(e).groupBy("month_day", "sentiment")
-             .agg(F.count(F.lit(1)).alias("n"), F.avg(_widened()).alias("mean"),
-                  F.median(_widened()).alias("median")))
+             .agg(_rows(e).alias("n"), _mean(e).alias("mean"), _median(e).alias("median")))
     return _share_of_day(stats).select("month_day", "sentiment", "n", "share", "mean", "median")
 
 
@@ -106,12 +134,9 @@ def merge_daily_partials(partials: DataFrame) -> DataFrame:
     Partials hold counts per distinct score, so summing them and taking the
     weighted exact percentile gives the same result as the raw rows.
     """
-    merged = partials.groupBy("month_day", "sentiment", "polarity").agg(F.sum("n").alias("n"))
-    stats = merged.groupBy("month_day", "sentiment").agg(
-        F.sum("n").alias("n"),
-        (F.sum(F.col("polarity") * F.col("n")) / F.sum("n")).alias("mean"),
-        F.percentile(F.col("polarity"), F.lit(0.5), F.col("n")).alias("median"))
-    return _share_of_day(stats).select("month_day", "sentiment", "n", "share", "mean", "median")
+    merged = partials.groupBy("month_day", "sentiment", "polarity").agg(
+        F.sum("n").alias(WEIGHT))
+    return daily_sentiment_summary(merged)
 
 
 def daily_partials(e: DataFrame) -> DataFrame:
@@ -184,17 +209,29 @@ def _parsed(e: DataFrame) -> DataFrame:
     return e.withColumn("_ts", parse_created_at(F.col("created_at")))
 
 
+def creation_hour(created_at):
+    """UTC hour of a wire-format creation time (null if unparseable)."""
+    return F.date_trunc("hour", parse_created_at(created_at))
+
+
+def creation_day(created_at):
+    """UTC date of a wire-format creation time (null if unparseable)."""
+    return F.to_date(parse_created_at(created_at))
+
+
 def hourly_sentiment_volume(e: DataFrame) -> DataFrame:
     """Rows and mean score per (UTC hour of creation, label); null hour included."""
-    return (_parsed(e).groupBy(F.date_trunc("hour", F.col("_ts")).alias("hour"), "sentiment")
-            .agg(F.count(F.lit(1)).alias("n"), F.avg(_widened()).alias("mean_polarity")))
+    hour = F.col("hour") if "hour" in e.columns else creation_hour(F.col("created_at"))
+    return (e.groupBy(hour.alias("hour"), "sentiment")
+            .agg(_rows(e).alias("n"), _mean(e).alias("mean_polarity")))
 
 
 def _daily(e: DataFrame) -> DataFrame:
     """Per (UTC date, label): rows and score sum, rows with parseable times only."""
-    return (_parsed(e).where(F.col("_ts").isNotNull())
-            .groupBy(F.to_date("_ts").alias("day"), "sentiment")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(_widened()).alias("s")))
+    day = F.col("day") if "day" in e.columns else creation_day(F.col("created_at"))
+    return (e.withColumn("_day", day).where(F.col("_day").isNotNull())
+            .groupBy(F.col("_day").alias("day"), "sentiment")
+            .agg(_rows(e).alias("n"), F.sum(_widened() * _weight(e)).alias("s")))
 
 
 def rolling_7day_polarity(e: DataFrame, days: int = ROLLING_DAYS) -> DataFrame:

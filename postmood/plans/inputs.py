@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postmood.functions.text import clean_text
-from postmood.operators.enrich import decode_messages, distinct_messages, enrich_messages, store_id
+from postmood.operators.enrich import (decode_messages, distinct_messages, enrich_messages,
+                                      enriched_counts, store_id)
+from postmood.operators.reports import WEIGHT
 from postmood.operators.posts import store_rows_from_feed
 from postmood.session import ensure_utc
 from postmood.sources.tables import WordLists, read_table, word_lists
@@ -57,6 +59,18 @@ def stored_texts(spark: SparkSession, data_dir: str) -> DataFrame:
                           store_id().alias("_id"))
 
 
+def stored_counts(spark: SparkSession, data_dir: str, by: dict) -> DataFrame:
+    """The store's rows counted per (by..., text), each with cleaned text, score and label.
+
+    Aggregate-only reports read this instead of one enriched row per
+    message: the weight column ``reports.WEIGHT`` says how many rows a
+    record stands for.
+    """
+    decoded = decode_messages(distinct_messages(messages(spark, data_dir)))
+    counts = enriched_counts(decoded, lists(spark, data_dir), by)
+    return counts.withColumnRenamed("n", WEIGHT)
+
+
 def selected_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Selected feed posts in the enriched shape, as the backfill job stores them."""
     return store_rows_from_feed(feed(spark, data_dir), lists(spark, data_dir))

@@ -3,28 +3,46 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postmood.operators import lexicon_reports as L
 from postmood.operators import reports as R
 from postmood.operators import terms as T
-from postmood.plans.inputs import lists, stored_posts, stored_texts
+from postmood.functions.dates import month_day
+from postmood.plans.inputs import lists, stored_counts, stored_posts, stored_texts
 from postmood.sources.tables import read_table
 
 
+def _by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_counts(spark, data_dir, {})
+
+
+def _by_month_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_counts(spark, data_dir, {"month_day": month_day(F.col("created_at"))})
+
+
+def _by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_counts(spark, data_dir, {"hour": R.creation_hour(F.col("created_at"))})
+
+
+def _by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored_counts(spark, data_dir, {"day": R.creation_day(F.col("created_at"))})
+
+
 def total_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.total_posts(stored_texts(spark, data_dir))
 
 
 def label_counts_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.label_counts_wide(stored_posts(spark, data_dir))
+    return R.label_counts_wide(_by_label(spark, data_dir))
 
 
 def label_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.label_shares(stored_posts(spark, data_dir))
+    return R.label_shares(_by_label(spark, data_dir))
 
 
 def label_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.label_histogram(stored_posts(spark, data_dir))
+    return R.label_histogram(_by_label(spark, data_dir))
 
 
 def month_day_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,24 +50,24 @@ def month_day_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.daily_counts(stored_posts(spark, data_dir))
+    return R.daily_counts(_by_month_day(spark, data_dir))
 
 
 def daily_mean_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.daily_mean_polarity(stored_posts(spark, data_dir))
+    return R.daily_mean_polarity(_by_month_day(spark, data_dir))
 
 
 def daily_median_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.daily_median_polarity(stored_posts(spark, data_dir))
+    return R.daily_median_polarity(_by_month_day(spark, data_dir))
 
 
 def daily_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.daily_shares(stored_posts(spark, data_dir))
+    return R.daily_shares(_by_month_day(spark, data_dir))
 
 
 def store_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary of the enriched topic rows (what the live summary converges to)."""
-    return R.daily_sentiment_summary(stored_posts(spark, data_dir))
+    return R.daily_sentiment_summary(_by_month_day(spark, data_dir))
 
 
 def preview_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,15 +99,15 @@ def approx_distinct_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_sentiment_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.hourly_sentiment_volume(stored_posts(spark, data_dir))
+    return R.hourly_sentiment_volume(_by_hour(spark, data_dir))
 
 
 def rolling_7day_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.rolling_7day_polarity(stored_posts(spark, data_dir))
+    return R.rolling_7day_polarity(_by_day(spark, data_dir))
 
 
 def day_over_day_share_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.day_over_day_share_change(stored_posts(spark, data_dir))
+    return R.day_over_day_share_change(_by_day(spark, data_dir))
 
 
 def most_extreme_posts_daily(spark: SparkSession, data_dir: str) -> DataFrame:

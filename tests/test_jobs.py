@@ -56,3 +56,18 @@ def test_classifier_beats_bar_on_held_out_posts(spark, data_root):
     assert row.n == posts.where(F.pmod("post_id", F.lit(5)) == 0).count()
     assert row.model >= 0.6
     assert row.model >= row.lexicon - 0.05
+
+
+@pytest.mark.parametrize("name", ["label_counts_wide", "label_shares", "label_histogram",
+                                  "daily_counts", "daily_mean_polarity", "daily_median_polarity",
+                                  "daily_shares", "hourly_sentiment_volume",
+                                  "rolling_7day_polarity", "day_over_day_share_change"])
+def test_counted_reports_equal_row_reports(spark, sf_medium, name):
+    from postmood.plans import store
+    got = getattr(store, name)(spark, sf_medium).collect()
+    expected = getattr(reports, name)(stored_posts(spark, sf_medium)).collect()
+
+    def norm(rows):
+        return sorted((tuple(round(v, 12) if isinstance(v, float) else v for v in r)
+                       for r in rows), key=repr)
+    assert norm(got) == norm(expected)
