@@ -71,3 +71,12 @@ def test_counted_reports_equal_row_reports(spark, sf_medium, name):
         return sorted((tuple(round(v, 12) if isinstance(v, float) else v for v in r)
                        for r in rows), key=repr)
     assert norm(got) == norm(expected)
+
+
+def test_dashboard_refresh_builds_every_panel(spark, sf_small):
+    import json
+    panels = {r.panel: json.loads(r.rows) for r in streams.refresh_dashboard(spark, sf_small).collect()}
+    assert set(panels) == {"preview", "examples", "label_counts", "label_shares", "histogram",
+                           "daily", "word_cloud"}
+    assert len(panels["preview"]) == 50 and len(panels["examples"]) == 5
+    assert len(panels["label_shares"]) == 3 and 0 < len(panels["word_cloud"]) <= 200
