@@ -134,3 +134,15 @@ def test_ingest_stream_publishes_each_selected_row_once(spark, sf_small, tmp_pat
     got = sorted(read_published(spark, topic).collect(), key=repr)
     expected = sorted(published_fields(select_posts(feed)).collect(), key=repr)
     assert got == expected
+
+
+def test_feed_stream_reads_landed_json(spark, sf_small, tmp_path):
+    feed = read_table(spark, sf_small, "feed_posts")
+    landing = str(tmp_path / "json")
+    feed.coalesce(2).write.json(landing)
+    topic, chk = str(tmp_path / "topic"), str(tmp_path / "chk")
+    source = read_feed_stream(spark, landing, fmt="json")
+    S.run_to_end(S.ingest_stream(source, chk, topic_path=topic))
+    got = sorted(read_published(spark, topic).collect(), key=repr)
+    expected = sorted(published_fields(select_posts(feed)).collect(), key=repr)
+    assert got == expected
