@@ -21,7 +21,7 @@ from postmood.functions.labels import NEGATIVE, NEUTRAL, POSITIVE, label_sentime
 from postmood.functions.text import clean_text, split_whitespace
 from postmood.operators.lookup import bounded_broadcast
 from postmood.operators.enrich import text_enrichment, text_key
-from postmood.operators.rules import is_retweet, matches_rule, select_posts
+from postmood.operators.rules import DEFAULT_KEYWORDS, is_retweet, matches_rule, select_posts
 from postmood.operators.scoring import score_texts
 from postmood.sources.tables import WordLists
 
@@ -219,3 +219,24 @@ def earliest_texts(feed: DataFrame, ids: DataFrame | None = None,
         rows = rows.join(ids.select("id").distinct(), "id", "left_semi")
     return rows.groupBy("id").agg(
         F.min_by("text", F.struct("received_at", "text")).alias("text"))
+
+
+def keyword_spellings(feed: DataFrame, keywords=None) -> DataFrame:
+    """How tracked keywords are spelled in the feed, and which spellings the rule misses.
+
+    For every keyword, each maximal run of letters, digits and underscores
+    that contains it (lower-cased) is a spelling: 'ukrainian',
+    'ukrainewar2025', 'ukraine_daily' as well as 'ukraine'.  One row per
+    (keyword, spelling): distinct posts using it, and whether the tracking
+    rule's whole-token test accepts it.
+    """
+    keywords = tuple(keywords or DEFAULT_KEYWORDS)
+    lowered = F.lower(F.col("text"))
+    found = F.array(*[F.struct(F.lit(kw).alias("keyword"), F.regexp_extract_all(
+        lowered, F.lit(rf"[\p{{L}}\p{{N}}_]*\Q{kw}\E[\p{{L}}\p{{N}}_]*"), 0).alias("runs"))
+        for kw in keywords])
+    pairs = (feed.where(F.col("text").isNotNull())
+             .select("id", F.explode(found).alias("_k"))
+             .select("id", "_k.keyword", F.explode("_k.runs").alias("spelling")))
+    counts = distinct_count(pairs, ["keyword", "spelling"], "id", "posts")
+    return counts.withColumn("whole_token", F.col("spelling") == F.col("keyword"))

@@ -123,6 +123,11 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.late_arrival_report(feed(spark, data_dir))
 
 
+def keyword_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of the tracked keywords in the feed and whether the rule accepts them."""
+    return R.keyword_spellings(feed(spark, data_dir))
+
+
 def approx_distinct_authors_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_distinct_authors_daily(feed(spark, data_dir))
 
@@ -133,6 +138,19 @@ def approx_distinct_authors_daily(spark: SparkSession, data_dir: str) -> DataFra
 
 _WS = r"\t-\r\x{1c}-\x{20}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 
+KEYWORD_SPELLINGS_SQL = r"""
+WITH r AS (
+  SELECT id, 'ukraine' AS keyword,
+         unnest(regexp_extract_all(lower(text), '[\p{L}\p{N}_]*ukraine[\p{L}\p{N}_]*')) AS spelling
+  FROM feed_posts WHERE text IS NOT NULL
+  UNION ALL
+  SELECT id, 'ukrainewar' AS keyword,
+         unnest(regexp_extract_all(lower(text), '[\p{L}\p{N}_]*ukrainewar[\p{L}\p{N}_]*')) AS spelling
+  FROM feed_posts WHERE text IS NOT NULL)
+SELECT keyword, spelling, count(DISTINCT id) AS posts, spelling = keyword AS whole_token
+FROM r GROUP BY keyword, spelling
+"""
+
 MATCH_RULE_SQL = r"""
 SELECT id, received_at, text FROM feed_posts
 WHERE lang = 'en' AND text IS NOT NULL
