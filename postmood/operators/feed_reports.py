@@ -20,7 +20,7 @@ from postmood.functions.dates import format_created_at, utc_day
 from postmood.functions.labels import NEGATIVE, NEUTRAL, POSITIVE, label_sentiment
 from postmood.functions.text import clean_text, split_whitespace
 from postmood.operators.lookup import bounded_broadcast
-from postmood.operators.enrich import text_enrichment, text_key
+from postmood.operators.enrich import enriched_counts, text_enrichment, text_key
 from postmood.operators.rules import DEFAULT_KEYWORDS, is_retweet, matches_rule, select_posts
 from postmood.operators.scoring import score_texts
 from postmood.sources.tables import WordLists
@@ -108,10 +108,9 @@ def _label_count(label: str) -> Column:
 
 def sentiment_by_language(feed: DataFrame, lists: WordLists) -> DataFrame:
     """Per language: rows, label counts and mean score of all non-null texts."""
-    per_text = feed.where(F.col("text").isNotNull()).groupBy("lang", "text").agg(
-        F.count(F.lit(1)).alias("n"))
-    labelled = per_text.join(text_labels(per_text, lists), "text", "left")
-    out = labelled.groupBy("lang").agg(
+    counts = enriched_counts(feed.where(F.col("text").isNotNull()), lists,
+                             {"lang": F.col("lang")})
+    out = counts.groupBy("lang").agg(
         F.sum("n").alias("n"), _label_count(POSITIVE).alias("positive"),
         _label_count(NEGATIVE).alias("negative"), _label_count(NEUTRAL).alias("neutral"),
         (F.sum(F.col("polarity").cast("double") * F.col("n")) / F.sum("n")).alias("mean_polarity"))
@@ -123,13 +122,13 @@ def sentiment_by_language(feed: DataFrame, lists: WordLists) -> DataFrame:
 def author_sentiment_profile(feed: DataFrame, lists: WordLists) -> DataFrame:
     """Per author of selected rows: rows, distinct posts, mean score and label mix."""
     rows = select_posts(feed).select("author_id", "id", "text")
-    labelled = label_rows(rows, lists)
-    stats = labelled.groupBy("author_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.avg(F.col("polarity").cast("double")).alias("mean_polarity"),
-        F.count_if(F.col("sentiment") == POSITIVE).alias("positive"),
-        F.count_if(F.col("sentiment") == NEGATIVE).alias("negative"),
-        F.count_if(F.col("sentiment") == NEUTRAL).alias("neutral"))
+    counts = enriched_counts(rows, lists, {"author_id": F.col("author_id")})
+    stats = counts.groupBy("author_id").agg(
+        F.sum("n").cast("long").alias("rows"),
+        (F.sum(F.col("polarity").cast("double") * F.col("n")) / F.sum("n")).alias("mean_polarity"),
+        _label_count(POSITIVE).cast("long").alias("positive"),
+        _label_count(NEGATIVE).cast("long").alias("negative"),
+        _label_count(NEUTRAL).cast("long").alias("neutral"))
     posts = distinct_count(rows, "author_id", "id", "posts").withColumnRenamed("author_id", "_a")
     return (stats.join(posts, F.col("author_id").eqNullSafe(F.col("_a")), "left")
             .select("author_id", "rows", F.coalesce("posts", F.lit(0)).alias("posts"),

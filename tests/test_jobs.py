@@ -80,3 +80,23 @@ def test_dashboard_refresh_builds_every_panel(spark, sf_small):
                            "daily", "word_cloud"}
     assert len(panels["preview"]) == 50 and len(panels["examples"]) == 5
     assert len(panels["label_shares"]) == 3 and 0 < len(panels["word_cloud"]) <= 200
+
+
+def test_counted_feed_profiles_equal_row_based(spark, sf_medium):
+    from postmood.operators.feed_reports import label_rows, select_posts
+    from postmood.plans import feed as feed_jobs
+    f, words = feed(spark, sf_medium), lists(spark, sf_medium)
+    labelled = label_rows(f.where("text is not null").select("lang", "text"), words)
+    expected = {r.lang: (r.n, r.p, round(r.m, 12)) for r in labelled.groupBy("lang").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("sentiment") == "Positive").alias("p"),
+        F.avg(F.col("polarity").cast("double")).alias("m")).collect()}
+    got = {r.lang: (r.n, r.positive, round(r.mean_polarity, 12))
+           for r in feed_jobs.sentiment_by_language(spark, sf_medium).collect()}
+    assert got == expected
+    rows = label_rows(select_posts(f).select("author_id", "id", "text"), words)
+    expected = {r.author_id: (r.rows, round(r.m, 12)) for r in rows.groupBy("author_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(F.col("polarity").cast("double")).alias("m"))
+        .collect()}
+    got = {r.author_id: (r.rows, round(r.mean_polarity, 12))
+           for r in feed_jobs.author_sentiment_profile(spark, sf_medium).collect()}
+    assert got == expected
