@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postmood.functions.labels import POSITIVE
 from postmood.functions.text import split_whitespace
 from postmood.operators.lookup import bounded_broadcast, collect_bounded
+from postmood.operators.reports import WEIGHT
 from postmood.operators.scoring import MAX_EMOJI_ROWS, token_contributions
 from postmood.operators.topk import top_k_per_group
 from postmood.sources.tables import WordLists
@@ -18,10 +19,12 @@ TOP_HITS_PER_LABEL = 20
 def lexicon_hits_by_label(e: DataFrame, lexicon: DataFrame, k: int = TOP_HITS_PER_LABEL) -> DataFrame:
     """The k lexicon words occurring most often in each label's cleaned texts."""
     words = bounded_broadcast(lexicon.select(F.lower("token").alias("token")).distinct())
-    toks = e.select("sentiment", F.explode(F.transform(split_whitespace(F.col("processed_text")),
-                                                       F.lower)).alias("token"))
+    weight = F.col(WEIGHT) if WEIGHT in e.columns else F.lit(1)
+    toks = e.select("sentiment", weight.alias("_w"),
+                    F.explode(F.transform(split_whitespace(F.col("processed_text")),
+                                          F.lower)).alias("token"))
     counts = (toks.join(words, "token", "left_semi")
-              .groupBy("sentiment", "token").agg(F.count(F.lit(1)).alias("n")))
+              .groupBy("sentiment", "token").agg(F.sum("_w").cast("long").alias("n")))
     top = top_k_per_group(counts, ["sentiment"], [F.desc("n"), F.asc("token")], k)
     return top.select("sentiment", "rank", "token", "n")
 
@@ -42,11 +45,15 @@ def emoji_sentiment_usage(e: DataFrame, emoji_names: DataFrame) -> DataFrame:
     text = F.col("processed_text")
     found = F.filter(F.array(*[F.when(text.contains(s), F.lit(s)) for s in symbols]),
                      lambda x: x.isNotNull())
-    uses = e.where(text.isNotNull()).select(F.explode(found).alias("symbol"), "polarity", "sentiment")
+    weight = F.col(WEIGHT) if WEIGHT in e.columns else F.lit(1)
+    uses = e.where(text.isNotNull()).select(F.explode(found).alias("symbol"), "polarity",
+                                            "sentiment", weight.alias("_w"))
+    w = F.col("_w")
     return uses.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("posts"),
-        F.avg(F.col("polarity").cast("double")).alias("mean_polarity"),
-        F.avg(F.when(F.col("sentiment") == POSITIVE, 1.0).otherwise(0.0)).alias("positive_share"))
+        F.sum(w).cast("long").alias("posts"),
+        (F.sum(F.col("polarity").cast("double") * w) / F.sum(w)).alias("mean_polarity"),
+        (F.sum(F.when(F.col("sentiment") == POSITIVE, w).otherwise(0)) / F.sum(w))
+        .alias("positive_share"))
 
 
 def explain_post_score(e: DataFrame, lists: WordLists) -> DataFrame:

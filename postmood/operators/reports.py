@@ -201,7 +201,7 @@ def approx_polarity_deciles_by_label(e: DataFrame, accuracy: int = 10_000) -> Da
 
 def approx_distinct_texts(e: DataFrame, rsd: float = 0.005) -> DataFrame:
     return e.groupBy("sentiment").agg(
-        F.count(F.lit(1)).alias("rows"),
+        _rows(e).alias("rows"),
         F.approx_count_distinct("processed_text", rsd).alias("distinct_texts"))
 
 

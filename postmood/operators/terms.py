@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from postmood.operators.lookup import bounded_broadcast
 from postmood.operators.materialize import checkpointed
+from postmood.operators.reports import WEIGHT
 from postmood.operators.topk import top_k_per_group
 
 WORD = r"[\p{L}\p{N}_][\p{L}\p{N}_']*"
@@ -56,8 +57,9 @@ def text_counts(texts: DataFrame, text_col: str = "processed_text",
     Repeated texts are counted once with a weight, and the checkpoint cuts
     the (long) lineage of the enriched rows before it is reused.
     """
+    weight = F.col(WEIGHT) if WEIGHT in texts.columns else F.lit(1)
     counted = texts.groupBy(*by, F.col(text_col).alias("_text")).agg(
-        F.count(F.lit(1)).alias("_rows"))
+        F.sum(weight).cast("long").alias("_rows"))
     return checkpointed(counted)
 
 

@@ -95,7 +95,7 @@ def approx_polarity_deciles_by_label(spark: SparkSession, data_dir: str) -> Data
 
 
 def approx_distinct_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.approx_distinct_texts(stored_posts(spark, data_dir))
+    return R.approx_distinct_texts(_by_label(spark, data_dir))
 
 
 def hourly_sentiment_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,16 +132,17 @@ def approx_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_counts_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return T.term_counts_by_label(stored_posts(spark, data_dir),
+    return T.term_counts_by_label(_by_label(spark, data_dir),
                                   read_table(spark, data_dir, "stopwords"))
 
 
 def lexicon_hits_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.lexicon_hits_by_label(stored_posts(spark, data_dir), read_table(spark, data_dir, "lexicon"))
+    return L.lexicon_hits_by_label(_by_label(spark, data_dir),
+                                   read_table(spark, data_dir, "lexicon"))
 
 
 def emoji_sentiment_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.emoji_sentiment_usage(stored_posts(spark, data_dir),
+    return L.emoji_sentiment_usage(_by_label(spark, data_dir),
                                    read_table(spark, data_dir, "emoji_names"))
 
 

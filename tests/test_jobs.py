@@ -100,3 +100,29 @@ def test_counted_feed_profiles_equal_row_based(spark, sf_medium):
     got = {r.author_id: (r.rows, round(r.mean_polarity, 12))
            for r in feed_jobs.author_sentiment_profile(spark, sf_medium).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("name", ["approx_distinct_texts", "term_counts_by_label",
+                                  "lexicon_hits_by_label", "emoji_sentiment_usage"])
+def test_counted_text_reports_equal_row_reports(spark, sf_medium, name):
+    from postmood.operators import lexicon_reports, terms
+    from postmood.plans import store
+    from postmood.sources.tables import read_table
+    e = stored_posts(spark, sf_medium)
+    extra = {"term_counts_by_label": (terms.term_counts_by_label, "stopwords"),
+             "lexicon_hits_by_label": (lexicon_reports.lexicon_hits_by_label, "lexicon"),
+             "emoji_sentiment_usage": (lexicon_reports.emoji_sentiment_usage, "emoji_names")}
+    if name in extra:
+        fn, table = extra[name]
+        expected = fn(e, read_table(spark, sf_medium, table)).collect()
+    else:
+        expected = reports.approx_distinct_texts(e).collect()
+    got = getattr(store, name)(spark, sf_medium).collect()
+
+    def norm(rows):
+        return sorted((tuple(round(v, 12) if isinstance(v, float) else v for v in r)
+                       for r in rows), key=repr)
+    if name == "approx_distinct_texts":
+        assert {r.sentiment: r.rows for r in got} == {r.sentiment: r.rows for r in expected}
+    else:
+        assert norm(got) == norm(expected)
