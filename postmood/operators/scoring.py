@@ -27,6 +27,8 @@ hits (plus one row per text) travel past the first join.
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -120,6 +122,25 @@ def vocabulary(lists: WordLists) -> DataFrame:
     return lex.join(roles, "w", "full")
 
 
+_PREPARED: weakref.WeakKeyDictionary = weakref.WeakKeyDictionary()
+
+
+def prepared_lists(lists: WordLists):
+    """The broadcast-ready vocabulary and the emoji replacer of a set of word lists.
+
+    The vocabulary is tiny; it is materialised once so the four broadcasts
+    read a small file instead of re-running its joins.  Both are kept for
+    as long as the ``lists`` object lives, so a stream scoring every
+    micro-batch with the same lists prepares them once, not per batch.
+    """
+    hit = _PREPARED.get(lists)
+    if hit is None:
+        hit = (bounded_broadcast(checkpointed(vocabulary(lists))),
+               emoji_replacer(lists.emoji_names))
+        _PREPARED[lists] = hit
+    return hit
+
+
 def token_contributions(df: DataFrame, lists: WordLists, text_col: str = "text") -> DataFrame:
     """One row per lexicon hit of each distinct non-null text, plus one row per text.
 
@@ -140,10 +161,7 @@ def keyed_contributions(base: DataFrame, lists: WordLists, key_col: str, text: C
     ``carry`` columns), so the per-key sum that follows groups on the column
     the input is already partitioned by and needs no exchange.
     """
-    # The vocabulary is tiny; materialise it once so the four broadcasts below
-    # read a small file instead of re-running its joins.
-    vocab = bounded_broadcast(checkpointed(vocabulary(lists)))
-    replace_emoji = emoji_replacer(lists.emoji_names)
+    vocab, replace_emoji = prepared_lists(lists)
     key = F.col(key_col)
     bangs = F.least(F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))),
                     F.lit(MAX_EXCLAMATIONS))
