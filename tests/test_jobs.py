@@ -126,3 +126,19 @@ def test_counted_text_reports_equal_row_reports(spark, sf_medium, name):
         assert {r.sentiment: r.rows for r in got} == {r.sentiment: r.rows for r in expected}
     else:
         assert norm(got) == norm(expected)
+
+
+def test_explained_contributions_add_up_to_scores(spark, sf_small):
+    import math
+    from postmood.operators.lexicon_reports import explain_post_score
+    e = stored_posts(spark, sf_small)
+    parts = explain_post_score(e, lists(spark, sf_small))
+    sums = {r._id: r.s for r in parts.groupBy("_id").agg(F.sum("contribution").alias("s")).collect()}
+    for r in e.select("_id", "processed_text", "polarity").collect():
+        s = sums.get(r._id, 0.0)
+        if s == 0:
+            assert r.polarity == 0.0
+            continue
+        bangs = min(r.processed_text.count("!"), 4) * 0.292
+        s = s + bangs if s > 0 else s - bangs
+        assert r.polarity == pytest.approx(round(s / math.sqrt(s * s + 15), 4), abs=1e-4)
