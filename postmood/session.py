@@ -8,6 +8,7 @@ convenience for scripts and tests; on a cluster the caller's own session
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -49,23 +50,27 @@ def ensure_utc(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, stores and models.
 
-    Uses ``spark.checkpoint.dir`` from the session.  Only when the session
-    names none (local runs and tests) is a fresh local folder created and
-    registered as the checkpoint directory.
+    Uses ``spark.checkpoint.dir`` from the session.  Only a local master may
+    leave it unset: a fresh local folder is then registered as the checkpoint
+    directory.  On a cluster each machine would write to its own disk, so an
+    unset folder is an error there.
     """
+    context = spark.sparkContext
     configured = (spark.conf.get("spark.checkpoint.dir", None)
-                  or spark.sparkContext.getConf().get("spark.checkpoint.dir", None))
+                  or context.getConf().get("spark.checkpoint.dir", None))
     if configured:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(configured)
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = context.getCheckpointDir()
     if current:
         # setCheckpointDir appends a per-application sub-folder; use its parent.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not re.match(r"local(\[[^\]]*\])?$", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all "
+                           "executors share; checkpoints, stores and models are kept there.")
     local = tempfile.mkdtemp(prefix="postmood-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
+    context.setCheckpointDir(local)
     return local
 
 
