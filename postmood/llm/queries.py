@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmood.llm import bpe, decontamination, toxicity, url_filter
+from postmood.llm import bpe, decontamination, pii, spotsigs, toxicity, url_filter, warc
 from postmood.llm.common import read_landed
 
 #: Hosts and paths whose verdict is known.
@@ -51,3 +51,19 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of every document's ids and decoded text."""
     return bpe.encoding_digests(read_landed(spark, data_dir, "documents"), tokenizer_path())
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every page to web archives, read them back and report each record."""
+    return warc.round_trip(read_landed(spark, data_dir, "pages"), keep_payload=False).drop("payload")
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document beside those of an edited copy and of its neighbour."""
+    return spotsigs.compare_with_edits(read_landed(spark, data_dir, "documents"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    docs = read_landed(spark, data_dir, "documents")
+    return pii.personal_data(docs, pii.learn_field(docs))
