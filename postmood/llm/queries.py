@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmood.llm import bpe, decontamination, pii, spotsigs, toxicity, url_filter, warc
+from postmood.llm import bpe, decontamination, ngram_join, pii, spotsigs, toxicity, url_filter, warc
 from postmood.llm.common import read_landed
 
 #: Hosts and paths whose verdict is known.
@@ -67,3 +67,8 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document."""
     docs = read_landed(spark, data_dir, "documents")
     return pii.personal_data(docs, pii.learn_field(docs))
+
+
+def join_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least nine tenths of their three-word runs."""
+    return ngram_join.near_duplicates(read_landed(spark, data_dir, "documents"))
