@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmood.llm import bpe, decontamination, ngram_join, pii, spotsigs, toxicity, url_filter, warc
+from postmood.llm import bpe, decontamination, ngram_join, pii, repeats, spotsigs, toxicity, url_filter, warc
 from postmood.llm.common import read_landed
 
 #: Hosts and paths whose verdict is known.
@@ -72,3 +72,10 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least nine tenths of their three-word runs."""
     return ngram_join.near_duplicates(read_landed(spark, data_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that an earlier one holds."""
+    cut = repeats.remove_repeats(read_landed(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
