@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmood.llm import bpe, decontamination, ngram_join, pii, repeats, spotsigs, toxicity, url_filter, warc
+from postmood.llm import bpe, decontamination, language_model, ngram_join, pii, repeats, spotsigs, toxicity, url_filter, warc
 from postmood.llm.common import read_landed
 
 #: Hosts and paths whose verdict is known.
@@ -79,3 +79,11 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = repeats.remove_repeats(read_landed(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-likelihood of every document; a seventh of the documents is held out from learning."""
+    docs = read_landed(spark, data_dir, "documents")
+    held_out = fold_of("doc_id", 7) == 2
+    scored = language_model.score_documents(docs, docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
