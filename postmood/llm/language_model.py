@@ -32,7 +32,7 @@ ENDINGS = 48
 #: Words whose counts every task knows; the counts of others are joined.
 KNOWN_WORDS = 150_000
 #: Training texts that the weights start from, at most.
-SEED_TEXTS = 1_500
+SEED_TEXTS = 1_000
 WINDOW, LANES = 24, 192
 END = b""
 FREQUENT = CLASSES * CLASS_WORDS
@@ -278,7 +278,7 @@ def score_documents(docs: DataFrame, train: DataFrame, key: str = "doc_id", text
     network = RecurrentNetwork()
     sample = train.withColumn("order", F.xxhash64("text")).orderBy("order").limit(SEED_TEXTS).select("text").collect()
     seed = [vocabulary.encode(tokens(row.text or ""))[0] for row in sample]
-    for rate in (0.1, 0.1, 0.07) if seed else ():
+    for rate in (0.1, 0.08) if seed else ():
         network.read(seed, rate)
     model = spark.sparkContext.broadcast(_refined(train, network, shared).weights)
     kind = docs.schema[key].dataType.simpleString()
