@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 # Text form of a creation time on the wire, e.g. '2022-09-14 23:30:00+00:00'.
 # Lower-case 'xxx' prints '+00:00' for UTC where 'XXX' would print 'Z'.
 WIRE_FORMAT = "yyyy-MM-dd HH:mm:ssxxx"
-# The same form when parsing; accepts any '+hh:mm' offset.
-WIRE_PARSE_FORMAT = "yyyy-MM-dd HH:mm:ssXXX"
+# When parsing it accepts any '+hh:mm' offset, but not the letter 'Z'.
 # Placeholder for a missing creation time.
 MISSING_TIME = "None"
 
@@ -25,7 +24,7 @@ def format_created_at(ts: Column | str) -> Column:
 
 def parse_created_at(text: Column | str) -> Column:
     """Wire text back to a timestamp; 'None' and other formats give null."""
-    return F.try_to_timestamp(_col(text), F.lit(WIRE_PARSE_FORMAT))
+    return F.try_to_timestamp(_col(text), F.lit(WIRE_FORMAT))
 
 
 def month_day(text: Column | str) -> Column:

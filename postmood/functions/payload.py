@@ -25,26 +25,46 @@ def payload_text(value: Column | str) -> Column:
 
 
 def is_json_object(value: Column | str) -> Column:
-    """True when the value parses as exactly one JSON object.
+    """True when the value is exactly one JSON object, with nothing before or after it.
 
-    Null values, empty text, truncated JSON, arrays and bare scalars give
-    false.
+    The text is read as the first element of an array with one more: anything
+    but a single complete value then gives another length or no array.  Null
+    values, empty text, truncated JSON, arrays and bare scalars give false; an
+    object may repeat a key.
     """
-    parsed = F.try_parse_json(payload_text(value))
-    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False)) \
-        & _col(value).isNotNull()
+    text = payload_text(value)
+    length = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.coalesce(text.rlike(r"^\s*\{") & (length == 2), F.lit(False))
+
+
+# Strings of a JSON text, and the stretches between them.
+_JSON_PARTS = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"]++'
+_JSON_NUMBER = r"(-?[0-9][0-9.eE+-]*)"
+
+
+def _numbers_as_text(text: Column) -> Column:
+    """Put every number of a JSON text in quotes, so that its digits stay as they are."""
+    parts = F.regexp_extract_all(text, F.lit(_JSON_PARTS), 0)
+    return F.array_join(F.transform(parts, lambda part: F.when(part.startswith('"'), part).otherwise(
+        F.regexp_replace(part, _JSON_NUMBER, '"$1"'))), "")
 
 
 def decode_payload(value: Column | str) -> Column:
     """Decode a payload into a struct of three strings: id, created_at, text.
 
-    Keys are matched case-sensitively and extra keys are ignored.  A value
-    that is not a JSON object yields a struct of nulls.
+    Keys are matched case-sensitively and extra keys are ignored.  Numbers keep
+    the digits they are written with.  A value that is not a JSON object yields
+    a struct of nulls.
     """
     text = payload_text(value)
-    decoded = F.from_json(text, DECODED)
+    plain = F.from_json(text, DECODED)
+    exact = F.from_json(_numbers_as_text(text), DECODED)
+    # An object or array in a field comes back as its own text, numbers unquoted.
+    fields = F.struct(*[F.when(plain[f.name].rlike(r"^[\[{]"), plain[f.name]).otherwise(exact[f.name])
+                        .alias(f.name) for f in DECODED.fields])
     nulls = F.struct(*[F.lit(None).cast("string").alias(f.name) for f in DECODED.fields])
-    return F.when(is_json_object(value), decoded).otherwise(nulls)
+    decimals = text.rlike(r":\s*-?[0-9]+[.eE]")
+    return F.when(is_json_object(value), F.when(decimals, fields).otherwise(plain)).otherwise(nulls)
 
 
 def shape_payload(id_col: Column | str = "id", created_at: Column | str = "created_at",

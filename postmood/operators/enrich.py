@@ -21,6 +21,8 @@ from postmood.sources.tables import WordLists
 # The topic the enrich job subscribes to.
 POST_TOPIC = "social_posts"
 MESSAGE_KEY = ["topic", "partition", "offset"]
+# What makes a landed message distinct: without an offset, its key names its file and row.
+MESSAGE_IDENTITY = [*MESSAGE_KEY, "origin"]
 
 
 def distinct_messages(messages: DataFrame, topic: str | None = POST_TOPIC) -> DataFrame:
@@ -44,10 +46,15 @@ def decode_messages(messages: DataFrame) -> DataFrame:
             .drop("_post"))
 
 
+def message_origin() -> Column:
+    """File and row of a message that carries no broker offset, else null."""
+    return F.when(F.col("offset").isNull(), F.col("key").cast("string"))
+
+
 def store_id(topic="topic", partition="partition", offset="offset"):
-    """The store's document id of a message: 'topic/partition/offset'."""
+    """The store's document id: 'topic/partition/offset', or topic, file and row without an offset."""
     return F.concat_ws("/", F.col(topic), F.col(partition).cast("string"),
-                       F.col(offset).cast("string"))
+                       F.col(offset).cast("string"), message_origin())
 
 
 def text_key(text: Column) -> Column:
@@ -79,8 +86,8 @@ def enriched_counts(df: DataFrame, lists: WordLists, by: dict[str, Column],
     For reports that only aggregate, this replaces one enriched row per
     input row: rows are first counted per group and text (map-side partial
     counts), the distinct texts are scored, and the scores are joined to the
-    counts rather than to every row.  The input is scanned once; the two
-    uses of the counts share one exchange.
+    counts rather than to every row.  Both uses of the counts read
+    the input, since the texts are re-dealt by key for scoring.
     """
     keyed = df.select(*[c.alias(name) for name, c in by.items()],
                       text_key(F.col(text_col)).alias("_key"))
@@ -97,14 +104,17 @@ def enrich(df: DataFrame, lists: WordLists, text_col: str = "text") -> DataFrame
 
 
 def enrich_messages(messages: DataFrame, lists: WordLists, topic: str | None = POST_TOPIC,
-                    keep_id: bool = True) -> DataFrame:
+                    keep_id: bool = True, copies: bool = True) -> DataFrame:
     """The enriched rows of the message topic: decode, clean, score, label.
 
+    ``copies`` says whether landed copies may remain in ``messages``; a stream
+    that has removed them already saves the shuffle.
+
     Malformed messages stay as rows with null fields, cleaned text 'None',
     score 0 and label 'Neutral'.  With ``keep_id`` the store id ``_id`` is
     kept next to the six enriched columns.
     """
-    decoded = decode_messages(distinct_messages(messages, topic))
+    decoded = decode_messages(distinct_messages(messages, topic) if copies else messages)
     enriched = enrich(decoded, lists)
     cols = ENRICHED_COLUMNS + (["_id"] if keep_id else [])
     return enriched.withColumn("_id", store_id()).select(*cols)

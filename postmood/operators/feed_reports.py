@@ -13,6 +13,8 @@ text and is joined back to rows or to pre-aggregated (group, text) counts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -220,6 +222,10 @@ def earliest_texts(feed: DataFrame, ids: DataFrame | None = None,
         F.min_by("text", F.struct("received_at", "text")).alias("text"))
 
 
+def _contains(keyword: str) -> Callable[[Column], Column]:
+    return lambda run: run.contains(keyword)
+
+
 def keyword_spellings(feed: DataFrame, keywords=None) -> DataFrame:
     """How tracked keywords are spelled in the feed, and which spellings the rule misses.
 
@@ -231,9 +237,10 @@ def keyword_spellings(feed: DataFrame, keywords=None) -> DataFrame:
     """
     keywords = tuple(keywords or DEFAULT_KEYWORDS)
     lowered = F.lower(F.col("text"))
-    found = F.array(*[F.struct(F.lit(kw).alias("keyword"), F.regexp_extract_all(
-        lowered, F.lit(rf"[\p{{L}}\p{{N}}_]*\Q{kw}\E[\p{{L}}\p{{N}}_]*"), 0).alias("runs"))
-        for kw in keywords])
+    runs = F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{N}_]+"), 0)
+    found = F.array(*[F.struct(F.lit(kw).alias("keyword"),
+                               F.filter(runs, _contains(kw)).alias("runs"))
+                      for kw in keywords])
     pairs = (feed.where(F.col("text").isNotNull())
              .select("id", F.explode(found).alias("_k"))
              .select("id", "_k.keyword", F.explode("_k.runs").alias("spelling")))

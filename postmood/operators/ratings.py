@@ -31,7 +31,7 @@ HOLDOUT_MODULUS = 5
 
 def normalise_label(label: Column) -> Column:
     """Map a raw rating label to 'Positive', 'Negative' or 'Neutral' (null if invalid)."""
-    key = F.lower(F.trim(label))
+    key = F.lower(F.btrim(label, F.lit(" \t\n\r\f\v\u00a0")))
     out = F.lit(None).cast("string")
     for spelling, mapped in LABEL_SPELLINGS.items():
         out = F.when(key == F.lit(spelling), F.lit(mapped)).otherwise(out)

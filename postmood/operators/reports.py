@@ -147,9 +147,11 @@ def daily_partials(e: DataFrame) -> DataFrame:
 
 def preview_posts(e: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     """The first n rows by created_at, then id (code-point order, nulls last)."""
-    return (e.select(*ENRICHED_COLUMNS)
-            .orderBy(F.asc_nulls_last("created_at"), F.asc_nulls_last("id"))
-            .limit(n))
+    return preview_order(e.select(*ENRICHED_COLUMNS)).limit(n)
+
+
+def preview_order(e: DataFrame) -> DataFrame:
+    return e.orderBy(F.asc_nulls_last("created_at"), F.asc_nulls_last("id"))
 
 
 def texts_with_label(e: DataFrame, label: str = POSITIVE) -> DataFrame:
@@ -182,8 +184,12 @@ def sample_texts(e: DataFrame, label: str = POSITIVE, n: int = SAMPLE_DRAWS,
 
 def sample_stored_posts(e: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = 0) -> DataFrame:
     """Keep each row independently with probability ``fraction`` (seeded, reproducible)."""
-    keep = _unit_hash(F.lit(seed), F.col("_id")) < F.lit(fraction)
-    return e.where(keep).select(*ENRICHED_COLUMNS)
+    return sampled(e, fraction, seed).select(*ENRICHED_COLUMNS)
+
+
+def sampled(rows: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = 0) -> DataFrame:
+    """Rows drawn by a seeded hash of their store id ``_id``, with all their columns."""
+    return rows.where(_unit_hash(F.lit(seed), F.col("_id")) < F.lit(fraction))
 
 
 def approx_daily_median_polarity(e: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -32,7 +32,7 @@ import weakref
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postmood.functions.text import WHITESPACE, split_whitespace
+from postmood.functions.text import split_whitespace
 from postmood.operators.lookup import bounded_broadcast, collect_bounded
 from postmood.operators.materialize import checkpointed
 from postmood.sources.tables import WordLists
@@ -63,22 +63,19 @@ def strip_token_punctuation(token: Column) -> Column:
     return F.when(F.length(stripped) <= 2, token).otherwise(stripped)
 
 
-# A whitespace-free run with an upper-case letter and no lower- or title-case
-# letter: Python's str.isupper() on one token.  Edge punctuation is uncased,
-# so stripping it never changes the answer.
-_CAPS_TOKEN = r"[^\p{Ll}\p{Lt}]*\p{Lu}[^\p{Ll}\p{Lt}]*"
-
-
 def is_all_caps(token: Column) -> Column:
     """Python's str.isupper(): some cased character and all of them upper case."""
-    return token.rlike(f"^{_CAPS_TOKEN}$")
+    return token.rlike(r"\p{Lu}") & ~token.rlike(r"[\p{Ll}\p{Lt}]")
 
 
 def count_all_caps_tokens(text: Column) -> Column:
-    """Number of all-capitals whitespace tokens of a text, in one regex pass."""
-    ws = WHITESPACE
-    token = rf"(?<![^{ws}])[^{ws}\p{{Ll}}\p{{Lt}}]*\p{{Lu}}[^{ws}\p{{Ll}}\p{{Lt}}]*(?![^{ws}])"
-    return F.regexp_count(text, F.lit(token))
+    """Number of all-capitals whitespace tokens of a text.
+
+    Each token is searched for a capital and for a small letter, so the cost is
+    in proportion to its length.  Edge punctuation is uncased and needs no
+    stripping.
+    """
+    return F.size(F.filter(split_whitespace(text), is_all_caps))
 
 
 def tokens(text: Column) -> Column:

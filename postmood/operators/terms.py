@@ -51,16 +51,16 @@ def _stop_set(stopwords: DataFrame) -> DataFrame:
 
 
 def text_counts(texts: DataFrame, text_col: str = "processed_text",
-                by: Sequence[str] = ()) -> DataFrame:
-    """Rows per distinct (by..., text), materialised: every statistic below reads it.
+                by: Sequence[str] = (), reused: bool = False) -> DataFrame:
+    """Rows per distinct (by..., text): repeated texts are counted once with a weight.
 
-    Repeated texts are counted once with a weight, and the checkpoint cuts
-    the (long) lineage of the enriched rows before it is reused.
+    Statistics that read the texts more than once set ``reused``; only then are
+    they written to the checkpoint folder.
     """
     weight = F.col(WEIGHT) if WEIGHT in texts.columns else F.lit(1)
     counted = texts.groupBy(*by, F.col(text_col).alias("_text")).agg(
         F.sum(weight).cast("long").alias("_rows"))
-    return checkpointed(counted)
+    return checkpointed(counted) if reused else counted
 
 
 def spelling_counts(counts: DataFrame, stopwords: DataFrame,
@@ -137,7 +137,7 @@ def collocations(texts: DataFrame, stopwords: DataFrame, threshold: float = COLL
                  text_col: str = "processed_text", counts: DataFrame | None = None,
                  groups: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Adjacent word pairs scoring above the threshold: (term, n, score, ga, gb)."""
-    counts = text_counts(texts, text_col) if counts is None else counts
+    counts = text_counts(texts, text_col, reused=True) if counts is None else counts
     grouped, targets = word_groups(counts, stopwords) if groups is None else groups
     ws = F.transform(words(F.col("_text")), F.lower)
     nxt = F.slice(F.col("_w"), 2, F.size("_w"))
@@ -146,8 +146,11 @@ def collocations(texts: DataFrame, stopwords: DataFrame, threshold: float = COLL
                  a.alias("a"), b.alias("b")))).alias("_p"))
              .select("_rows", "_p.a", "_p.b")
              .where(F.col("b").isNotNull()))
+    # Stop words are in most pairs: those go before anything is counted or shuffled.
+    for side in ("a", "b"):
+        pairs = pairs.join(_stop_set(stopwords), F.col(side) == F.col("_stop"), "left_anti")
     pair_counts = pairs.groupBy("a", "b").agg(F.sum("_rows").alias("c"))
-    # Pairs with a stop word or an all-digit word have no group and drop out here.
+    # Pairs with an all-digit word have no group and drop out here.
     mapped = (pair_counts
               .join(targets.select(F.col("word").alias("a"), F.col("group").alias("ga")), "a")
               .join(targets.select(F.col("word").alias("b"), F.col("group").alias("gb")), "b")
@@ -167,11 +170,11 @@ def collocations(texts: DataFrame, stopwords: DataFrame, threshold: float = COLL
 def top_terms(texts: DataFrame, stopwords: DataFrame, k: int = TOP_TERMS,
               threshold: float = COLLOCATION_THRESHOLD, text_col: str = "processed_text") -> DataFrame:
     """The k most frequent words and phrases, weighted by the top count."""
-    counts = text_counts(texts, text_col)
+    counts = text_counts(texts, text_col, reused=True)
     groups = word_groups(counts, stopwords)
     grouped = groups[0]
     phrases = collocations(texts, stopwords, threshold, text_col, counts=counts, groups=groups)
-    used = phrases.select(F.explode(F.array("ga", "gb")).alias("group"), "n").groupBy("group").agg(
+    used = phrases.select(F.explode(F.array_distinct(F.array("ga", "gb"))).alias("group"), "n").groupBy("group").agg(
         F.sum("n").alias("_used"))
     singles = (grouped.join(used, "group", "left")
                .select("term", (F.col("n") - F.coalesce("_used", F.lit(0))).alias("n"))

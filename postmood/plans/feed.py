@@ -30,11 +30,6 @@ def encode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_posts(feed(spark, data_dir))
 
 
-def published_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Selected feed rows in their published field form."""
-    return published_fields(select_posts(feed(spark, data_dir)))
-
-
 def format_created_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per post id, its creation time in wire text form."""
     return R.format_created_at_per_post(feed(spark, data_dir))

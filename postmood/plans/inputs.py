@@ -13,7 +13,6 @@ from postmood.functions.text import clean_text
 from postmood.operators.enrich import (decode_messages, distinct_messages, enrich_messages,
                                       enriched_counts, store_id)
 from postmood.operators.reports import WEIGHT
-from postmood.operators.posts import store_rows_from_feed
 from postmood.session import ensure_utc
 from postmood.sources.tables import WordLists, read_table, word_lists
 
@@ -47,6 +46,12 @@ def stored_posts(spark: SparkSession, data_dir: str, keep_id: bool = True) -> Da
     return enrich_messages(messages(spark, data_dir), lists(spark, data_dir), keep_id=keep_id)
 
 
+def stored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store's decoded rows with their ids, before cleaning and scoring."""
+    decoded = decode_messages(distinct_messages(messages(spark, data_dir)))
+    return decoded.select("id", "created_at", "text", store_id().alias("_id"))
+
+
 def stored_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store's text columns only (id, created_at, text, processed_text, _id).
 
@@ -69,8 +74,3 @@ def stored_counts(spark: SparkSession, data_dir: str, by: dict) -> DataFrame:
     decoded = decode_messages(distinct_messages(messages(spark, data_dir)))
     counts = enriched_counts(decoded, lists(spark, data_dir), by)
     return counts.withColumnRenamed("n", WEIGHT)
-
-
-def selected_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Selected feed posts in the enriched shape, as the backfill job stores them."""
-    return store_rows_from_feed(feed(spark, data_dir), lists(spark, data_dir))

@@ -34,7 +34,8 @@ def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
 def backfill(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     """Select, shape, clean, score and label all landed feed posts into the store."""
     rows = store_rows_from_feed(feed(spark, data_dir), lists(spark, data_dir))
-    write_batch(rows.withColumn("_id", F.lit(None).cast("string")), target, 0)
+    write_batch(rows.withColumn("_id", F.lit(None).cast("string")), target, 0,
+                writer="backfill")
     return read_store(spark, target)
 
 

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from postmood.operators import lexicon_reports as L
 from postmood.operators import reports as R
 from postmood.operators import terms as T
+from postmood.operators.enrich import enrich
 from postmood.functions.dates import month_day
-from postmood.plans.inputs import lists, stored_counts, stored_posts, stored_texts
+from postmood.plans.inputs import lists, stored_counts, stored_messages, stored_posts, stored_texts
+from postmood.schemas import ENRICHED_COLUMNS
 from postmood.sources.tables import read_table
 
 
@@ -65,13 +67,10 @@ def daily_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.daily_shares(_by_month_day(spark, data_dir))
 
 
-def store_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily summary of the enriched topic rows (what the live summary converges to)."""
-    return R.daily_sentiment_summary(_by_month_day(spark, data_dir))
-
-
 def preview_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.preview_posts(stored_posts(spark, data_dir))
+    """Chooses the rows by time and id first, then scores only those."""
+    chosen = R.preview_order(stored_messages(spark, data_dir)).limit(R.PREVIEW_ROWS)
+    return R.preview_posts(enrich(chosen, lists(spark, data_dir)))
 
 
 def texts_with_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +82,9 @@ def sample_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_stored_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.sample_stored_posts(stored_posts(spark, data_dir))
+    """Draws the rows first, then scores only those."""
+    drawn = R.sampled(stored_messages(spark, data_dir))
+    return enrich(drawn, lists(spark, data_dir)).select(*ENRICHED_COLUMNS)
 
 
 def approx_daily_median_polarity(spark: SparkSession, data_dir: str) -> DataFrame:

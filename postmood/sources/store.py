@@ -1,8 +1,8 @@
 """The post store: an append-only Parquet table that tolerates replays.
 
-Layout: ``<target>/batch_id=<n>/attempt=<t>/part-*.parquet``.  Every write of
-a batch goes to a new ``attempt`` folder and readers keep only the latest
-attempt of each batch.  A micro-batch that is replayed after a failure
+Layout: ``<target>/writer=<w>/batch_id=<n>/attempt=<t>/part-*.parquet``.  Every
+write of a batch goes to a new ``attempt`` folder and readers load only the latest
+attempt of each writer's batches.  A micro-batch that is replayed after a failure
 therefore replaces its own earlier output instead of adding rows, and no
 writer ever deletes files.  A batch job writes batch 0, so running it again
 supersedes the previous run.
@@ -17,14 +17,10 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from postmood.schemas import ENRICHED_COLUMNS, STORED
 
-PARTITION_FIELDS = [T.StructField("batch_id", T.LongType()),
-                    T.StructField("attempt", T.StringType())]
 # Batch id of the empty marker written when a store is created.
 CREATION_BATCH = -1
 
@@ -34,13 +30,34 @@ def _attempt_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_batch(df: DataFrame, target: str, batch_id: int, fmt: str = "parquet") -> str:
-    """Write one batch as a new attempt; returns the attempt folder."""
-    path = f"{target}/batch_id={int(batch_id)}/attempt={_attempt_id()}"
+def write_batch(df: DataFrame, target: str, batch_id: int, fmt: str = "parquet",
+                writer: str = "stream") -> str:
+    """Write one batch as a new attempt; returns the attempt folder.
+
+    Jobs that share a store use different ``writer`` names, so that one never
+    replaces another's batch of the same number.
+    """
+    path = f"{target}/writer={writer}/batch_id={int(batch_id)}/attempt={_attempt_id()}"
     df.write.mode("errorifexists").format(fmt).save(path)
     return path
 
 
+def latest_attempts(spark: SparkSession, target: str) -> list[str]:
+    """Folders of the latest committed attempt of every batch.
+
+    Attempts are found by their commit markers, not by their rows, so an empty
+    attempt replaces an earlier one like any other.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        f"{target}/writer=*/batch_id=*/attempt=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    latest: dict[str, str] = {}
+    for status in found or ():
+        batch, _, attempt = status.getPath().getParent().toString().rpartition("/")
+        latest[batch] = max(attempt, latest.get(batch, ""))
+    return [f"{batch}/{attempt}" for batch, attempt in sorted(latest.items())]
+
+
 def create_store(spark: SparkSession, target: str, schema: T.StructType = STORED) -> None:
     """Make sure the store exists, so a report run before any data sees no rows."""
     write_batch(spark.createDataFrame([], schema), target, CREATION_BATCH)
@@ -50,18 +67,13 @@ def read_batches(spark: SparkSession, target: str, schema: T.StructType = STORED
                  fmt: str = "parquet") -> DataFrame:
     """All rows of the latest attempt of every batch, with the given schema.
 
-    The columns ``batch_id`` and ``attempt`` are dropped.  A store that does
-    not exist yet reads as empty.
+    Only those attempts are listed and read.  A store that does not exist yet
+    reads as empty.
     """
-    full = T.StructType(list(schema.fields) + PARTITION_FIELDS)
-    try:
-        df = spark.read.schema(full).format(fmt).load(target)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
-    latest = df.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return df.join(latest, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+    folders = latest_attempts(spark, target)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).load(folders)
 
 
 def read_store(spark: SparkSession, target: str, keep_id: bool = False) -> DataFrame:
