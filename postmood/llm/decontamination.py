@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -130,6 +131,16 @@ class BenchmarkIndex:
         return found
 
 
+def _indexes(benchmark: DataFrame, share: float, item_key: str, item_text: str) -> Iterator[Broadcast]:
+    """Indexes over the benchmark's items, each of a bounded part of them."""
+    items = benchmark.select(F.col(item_key).alias("id"), F.col(item_text).alias("text")).where("trim(text) != ''")
+    parts = -(-items.count() // PART)
+    for part in range(parts):
+        mine = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).collect()
+        if mine:
+            yield benchmark.sparkSession.sparkContext.broadcast(BenchmarkIndex([tuple(row) for row in mine], share))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.6, overlap: float = 0.8,
                  key: str = "doc_id", text: str = "text", item_key: str = "item_id",
                  item_text: str = "text") -> DataFrame:
@@ -145,14 +156,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.6, over
     schema = T.StructType([T.StructField(key, docs.schema[key].dataType), T.StructField(item_key, benchmark.schema[item_key].dataType),
                            T.StructField("score", T.DoubleType()), T.StructField("question_overlap", T.DoubleType()),
                            T.StructField("answer_overlap", T.DoubleType())])
-    items = benchmark.select(F.col(item_key).alias("id"), F.col(item_text).alias("text")).where("trim(text) != ''")
     item_type = to_arrow_type(schema[item_key].dataType)
-    parts = -(-items.count() // PART)
     found = spark.createDataFrame([], schema)
-    for part in range(parts):
-        mine = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part)
-        index = spark.sparkContext.broadcast(BenchmarkIndex([tuple(row) for row in mine.collect()], share))
-
+    for index in _indexes(benchmark, share, item_key, item_text):
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 texts, keys = texts_of(batch.column(1)), batch.column(0)
@@ -168,21 +174,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.6, over
     return found
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", **options) -> DataFrame:
-    """Only the rows whose texts contain no test item, with all their columns."""
-    spark = docs.sparkSession
-    items = benchmark.select("item_id", "text").where("trim(text) != ''")
-    parts = -(-items.count() // PART)
-    for part in range(parts):
-        mine = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        index = spark.sparkContext.broadcast(
-            BenchmarkIndex([tuple(row) for row in mine.collect()], options.get("share", 0.6)))
+def _is_clean(index: Broadcast, overlap: float) -> Callable[[Column], Column]:
+    """Whether a text holds none of an index's items."""
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        values = [value or "" for value in texts]
+        bad = {found[0] for found in index.value.search(values) if min(found[3:]) >= overlap}
+        return pd.Series([i not in bad for i in range(len(values))], dtype="bool")
+
+    return clean.asNondeterministic()
 
-        @F.pandas_udf("boolean")
-        def clean(texts: pd.Series, index=index) -> pd.Series:
-            values = [value or "" for value in texts]
-            bad = {r[0] for r in index.value.search(values) if min(r[3:]) >= options.get("overlap", 0.8)}
-            return pd.Series([i not in bad for i in range(len(values))], dtype="bool")
 
-        docs = docs.where(clean.asNondeterministic()(text))
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, share: float = 0.6, overlap: float = 0.8,
+                      text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:
+    """Only the rows whose texts contain no test item, with all their columns."""
+    for index in _indexes(benchmark, share, item_key, item_text):
+        docs = docs.where(_is_clean(index, overlap)(F.col(text)))
     return docs

@@ -278,8 +278,9 @@ def score_documents(docs: DataFrame, train: DataFrame, key: str = "doc_id", text
     network = RecurrentNetwork()
     sample = train.withColumn("order", F.xxhash64("text")).orderBy("order").limit(SEED_TEXTS).select("text").collect()
     seed = [vocabulary.encode(tokens(row.text or ""))[0] for row in sample]
-    for rate in (0.1, 0.08) if seed else ():
-        network.read(seed, rate)
+    windows = 1 + sum(map(len, seed)) // (WINDOW * LANES)
+    for _ in range(max(2, min(40, 200 // windows)) if seed else 0):  # few texts are read more often
+        network.read(seed, 0.1)
     model = spark.sparkContext.broadcast(_refined(train, network, shared).weights)
     kind = docs.schema[key].dataType.simpleString()
 

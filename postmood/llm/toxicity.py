@@ -76,9 +76,9 @@ class ToxicityModel:
         if self._automaton is None:
             self._automaton = found = ahocorasick.Automaton()
             for stem in self.weights:
-                found.add_word(stem, (stem, len(stem), False))
+                found.add_word(stem, (stem, len(stem), 0))
             for before, stem in self.exceptions:
-                found.add_word(f"{before} {stem}", (stem, len(stem), True))
+                found.add_word(f"{before} {stem}", (stem, len(stem), len(before) + 1))
             found.make_automaton()
         return self._automaton
 
@@ -91,7 +91,7 @@ class ToxicityModel:
         for end, (stem, length, exception) in self.automaton.iter(text):
             start = end - length + 1
             if exception:
-                if not text[max(0, start - 1)].isalpha():
+                if start == exception or not text[start - exception - 1].isalpha():
                     excepted.add(start)
             elif ((not start or not text[start - 1].isalpha())
                   and (start not in best or self.weights[stem] > self.weights[best[start]])):
@@ -112,16 +112,16 @@ class ToxicityModel:
 def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Distinct stems of each labelled text.
 
-    ``family`` is a min-hash of the text's words: copies of one text share it and
+    ``family`` is a min-hash of the text's word pairs: copies of one text share it and
     so count once, however many there are.
     """
     for batch in batches:
         seen: set[tuple[str, int, int]] = set()
         for text, toxic in zip(texts_of(batch.column(0)), batch.column(1).to_pylist()):
-            words = set(WORDS.findall(fold(text)))
+            words = WORDS.findall(fold(text))
             if words:
-                family = min(zlib.crc32(word.encode()) for word in words)
-                seen.update((word[:n], toxic, family) for word in words
+                family = min(zlib.crc32(f"{a} {b}".encode()) for a, b in zip(words, [*words[1:], ""]))
+                seen.update((word[:n], toxic, family) for word in set(words)
                             for n in STEM_LENGTHS if len(word) >= n)
         columns = list(zip(*seen)) or [(), (), ()]
         yield pa.RecordBatch.from_arrays(
@@ -144,16 +144,21 @@ def _weigh(stems: DataFrame, families: dict[int, int]) -> dict[str, float]:
 
 
 def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression by Newton's method, slopes held at 0 or more."""
-    x = np.column_stack([np.ones(len(x)), x])
-    w = np.zeros(x.shape[1])
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - y) + 0.1 * w
-        bend = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + 0.1 * np.eye(len(w))
-        w -= np.linalg.solve(bend, slope)
-        w[1:] = np.maximum(w[1:], 0)
-    return tuple(w.tolist())
+    """Logistic regression by Newton's method; a feature whose slope would fall below 0 is left out."""
+    used = list(range(x.shape[1]))
+    while True:
+        inputs = np.column_stack([np.ones(len(x)), x[:, used]])
+        w = np.zeros(inputs.shape[1])
+        for _ in range(25):
+            p = 1 / (1 + np.exp(-np.clip(inputs @ w, -30, 30)))
+            slope = inputs.T @ (p - y) + 0.01 * w
+            bend = (inputs * (p * (1 - p) + 1e-6)[:, None]).T @ inputs + 0.01 * np.eye(len(w))
+            w -= np.linalg.solve(bend, slope)
+        if len(w) == 1 or w[1:].min() >= 0:
+            curve = np.zeros(1 + x.shape[1])
+            curve[[0, *(i + 1 for i in used)]] = w
+            return tuple(curve.tolist())
+        used.pop(int(w[1:].argmin()))
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE,
