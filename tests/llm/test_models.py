@@ -24,7 +24,7 @@ def texts(spark):
     draw, rows = random.Random(2), []
     for i in range(240):
         start = draw.randrange(len(PLAIN))
-        words = (PLAIN[start:] + PLAIN[:start]) * 3 + ["".join(draw.choices("aeioumnrst", k=7)) for _ in range(6)]
+        words = (PLAIN[start:] + PLAIN[:start]) * 3 + ["".join(draw.choices("aeioumnrst", k=7)) for _ in range(40)]
         if i % 4 == 0:
             words[draw.randrange(30)] = draw.choice(["blorpface", "blorpish", "snargle"])
         rows.append((i, " ".join(words), int(i % 4 == 0), "x"))
