@@ -39,7 +39,7 @@ BEYOND_LATIN = re.compile("[^\x00-ɏ]")
 #: Words in the compiled lexicon; bounds the file that is shipped to executors.
 LEXICON_WORDS = 100_000
 #: Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 
 def printable_bytes() -> dict[str, int]:

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from postmood.session import table_path
 
 #: Characters of text a task works on at a time, so that lists of Python words stay small.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 2_000_000
 
 
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,7 +64,7 @@ def append_columns(df: DataFrame, fields: list[T.StructField],
 
 
 #: Distinct words a task counts before it hands them on.
-COUNTER_WORDS = 400_000
+COUNTER_WORDS = 200_000
 
 
 def count_words(df: DataFrame, split: Callable[[str], list], text: str = "text") -> DataFrame:

@@ -26,7 +26,7 @@ from postmood.llm.common import chunks, texts_of
 
 TRIGGER = 8
 #: Bytes of phrases in a bucket, about; bounds what a task holds at a time.
-BUCKET_BYTES = 12_000_000
+BUCKET_BYTES = 8_000_000
 _PLACE = np.uint64((1 << 24) - 1)
 
 
