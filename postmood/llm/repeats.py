@@ -115,15 +115,18 @@ def first_documents(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, do
 
 
 def _packed(*columns: np.ndarray) -> bytes:
-    head = np.array([len(c.tobytes()) for c in columns], np.int64).tobytes()
-    return zstandard.compress(head + b"".join(c.tobytes() for c in columns), 1)
+    """Columns as one compressed value; numbers are laid out byte by byte, which packs better."""
+    planes = [c.view(np.uint8).reshape(-1, c.itemsize).T.tobytes() for c in map(np.ascontiguousarray, columns)]
+    return zstandard.compress(np.array([len(p) for p in planes], np.int64).tobytes() + b"".join(planes), 5)
 
 
 def _unpacked(blob: bytes, *kinds: str) -> list[np.ndarray]:
     data = zstandard.decompress(blob)
     sizes = np.frombuffer(data, np.int64, len(kinds))
     ends = 8 * len(kinds) + sizes.cumsum()
-    return [np.frombuffer(data[end - size:end], kind) for kind, size, end in zip(kinds, sizes, ends)]
+    planes = (np.frombuffer(data[end - size:end], np.uint8).reshape(np.dtype(kind).itemsize, -1)
+              for kind, size, end in zip(kinds, sizes, ends))
+    return [np.ascontiguousarray(p.T).view(kind).ravel() for p, kind in zip(planes, kinds)]
 
 
 def _bucketed(docs: DataFrame, length: int, buckets: int) -> DataFrame:
