@@ -34,6 +34,8 @@ KNOWN_WORDS = 150_000
 #: Training texts that the weights start from, at most.
 SEED_TEXTS = 1_000
 WINDOW, LANES = 24, 192
+#: Words that the network learns from in one go; longer texts are cut for learning, not for scoring.
+PIECE = 1_000
 END = b""
 FREQUENT = CLASSES * CLASS_WORDS
 
@@ -50,13 +52,20 @@ def ending_class(word: bytes) -> int:
     return zlib.crc32(word[-3:]) % ENDINGS
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+def _weights_of(inputs: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unscaled probabilities of a softmax and their sums by row; clipped so that neither overflows."""
+    x = inputs @ weights
+    x += bias
+    np.clip(x, -80, 80, out=x)
+    np.exp(x, out=x)
+    return x, x @ np.ones(x.shape[1], np.float32)
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _error(x: np.ndarray, sums: np.ndarray, rows: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Slope of the log loss at a softmax's inputs; reuses the memory of ``x``."""
+    x *= (1 / sums)[:, None]
+    x[rows, right] -= 1
+    return x
 
 
 class RecurrentNetwork:
@@ -79,62 +88,68 @@ class RecurrentNetwork:
         With a rate above 0 the weights learn from the window.
         """
         w = self.weights
-        entered = w["enter"][before] * (before >= 0)[:, :, None]
-        states, gates, news, olds = (np.empty((*codes.shape, HIDDEN), np.float32) for _ in range(4))
-        for t in range(len(codes)):
-            state = state * ~fresh[t][:, None]
-            olds[t] = state
-            a = entered[t] + state @ w["carry"]
-            gates[t], news[t] = _sigmoid(a[:, :HIDDEN]), np.tanh(a[:, HIDDEN:])
-            states[t] = state = state + gates[t] * (news[t] - state)
+        entered = w["enter"][before]
+        entered[before < 0] = 0
+        alive = (~fresh).astype(np.float32)[:, :, None]
+        gates, news, olds, states = (np.empty((*codes.shape, HIDDEN), np.float32) for _ in range(4))
+        for t, a in enumerate(entered):
+            np.multiply(state, alive[t], out=olds[t])
+            a += olds[t] @ w["carry"]
+            np.tanh(a, out=a)
+            np.multiply(a[:, :HIDDEN] + 1, 0.5, out=gates[t])
+            news[t] = a[:, HIDDEN:]
+            np.add(olds[t], gates[t] * (news[t] - olds[t]), out=states[t])
+            state = states[t]
         flat, target = states.reshape(-1, HIDDEN), codes.ravel()
-        real = np.flatnonzero(target >= 0)
-        classes = np.where(target < FREQUENT, target // CLASS_WORDS, target - FREQUENT + CLASSES)
-        log_class = _log_softmax(flat @ w["to_class"] + w["class_bias"])
-        out = np.zeros(len(target), np.float32)
-        out[real] = log_class[real, classes[real]]
-        change = {name: np.zeros_like(v) for name, v in w.items()} if rate else None
-        back = np.zeros_like(flat)
-        frequent = real[target[real] < FREQUENT]
-        frequent = frequent[np.argsort(classes[frequent], kind="stable")]
-        edges = np.searchsorted(classes[frequent], np.arange(CLASSES + 1))
-        for c in range(CLASSES):
-            mine = frequent[edges[c]:edges[c + 1]]
-            if not len(mine):
+        classes = np.where(target < FREQUENT, target // CLASS_WORDS, target - FREQUENT + CLASSES).astype(np.int16)
+        order = np.argsort(classes, kind="stable")
+        order = order[np.count_nonzero(target < 0):]
+        inputs, classes, words, rows = flat[order], classes[order], target[order] % CLASS_WORDS, np.arange(len(order))
+        x, sums = _weights_of(inputs, w["to_class"], w["class_bias"])
+        logs = np.log(x[rows, classes]) - np.log(sums)
+        change = {name: np.zeros_like(v) for name, v in w.items() if name != "enter"} if rate else {}
+        if rate:
+            error = _error(x, sums, rows, classes)
+            change["to_class"], change["class_bias"] = inputs.T @ error, error.sum(axis=0)
+            slopes = error @ w["to_class"].T
+        edges = np.searchsorted(classes, np.arange(CLASSES + 1))
+        for c, (a, b) in enumerate(zip(edges, edges[1:])):
+            if a == b:
                 continue
-            inputs, words = flat[mine], target[mine] % CLASS_WORDS
-            log_word = _log_softmax(inputs @ w["to_word"][c] + w["word_bias"][c])
-            out[mine] += log_word[np.arange(len(mine)), words]
+            x, sums = _weights_of(inputs[a:b], w["to_word"][c], w["word_bias"][c])
+            logs[a:b] += np.log(x[rows[:b - a], words[a:b]]) - np.log(sums)
             if rate:
-                error = np.exp(log_word)
-                error[np.arange(len(mine)), words] -= 1
-                change["to_word"][c] = inputs.T @ error
-                change["word_bias"][c] = error.sum(axis=0)
-                back[mine] = error @ w["to_word"][c].T
+                error = _error(x, sums, rows[:b - a], words[a:b])
+                change["to_word"][c], change["word_bias"][c] = inputs[a:b].T @ error, error.sum(axis=0)
+                slopes[a:b] += error @ w["to_word"][c].T
         if rate:
-            error = np.exp(log_class)
-            error[real, classes[real]] -= 1
-            error[target < 0] = 0
-            change["to_class"], change["class_bias"] = flat.T @ error, error.sum(axis=0)
-            back = (back + error @ w["to_class"].T).reshape(states.shape)
-            self._through_time(back, before, fresh, gates, news, olds, change)
-            self._descend(change, rate, max(1, len(real)))
+            back = np.zeros_like(flat)
+            back[order] = slopes
+            self._through_time(back.reshape(states.shape), before, alive, gates, news, olds, change)
+            self._descend(change, rate, max(1, len(order)))
+        out = np.zeros(len(target), np.float32)
+        out[order] = logs
         return out.reshape(codes.shape), state
 
-    def _through_time(self, back, before, fresh, gates, news, olds, change) -> None:
+    def _through_time(self, back, before, alive, gates, news, olds, change) -> None:
         """Carry the error back through the window's steps."""
-        carry = self.weights["carry"]
+        carry = np.ascontiguousarray(self.weights["carry"].T)
         into = np.empty((*before.shape, 2 * HIDDEN), np.float32)
+        stay = 1 - gates
+        to_gate, to_new = 2 * (news - olds) * gates * stay, gates * (1 - news * news)
         later = np.zeros_like(back[0])
         for t in range(len(before) - 1, -1, -1):
-            later = later + back[t]
-            into[t, :, :HIDDEN] = later * (news[t] - olds[t]) * gates[t] * (1 - gates[t])
-            into[t, :, HIDDEN:] = later * gates[t] * (1 - news[t] ** 2)
-            later = (later * (1 - gates[t]) + into[t] @ carry.T) * ~fresh[t][:, None]
+            later += back[t]
+            np.multiply(later, to_gate[t], out=into[t, :, :HIDDEN])
+            np.multiply(later, to_new[t], out=into[t, :, HIDDEN:])
+            later *= stay[t]
+            later += into[t] @ carry
+            later *= alive[t]
         into, words = into.reshape(-1, 2 * HIDDEN), before.ravel()
         change["carry"] = olds.reshape(-1, HIDDEN).T @ into
-        order = np.argsort(words, kind="stable")
-        order = order[np.searchsorted(words[order], 0):]
+        order = np.argsort(words.astype(np.int16), kind="stable")
+        order = order[np.count_nonzero(words < 0):]
+        change["enter"] = np.zeros_like(self.weights["enter"])
         if len(order):
             heads = np.flatnonzero(np.diff(words[order], prepend=-1))
             change["enter"][words[order][heads]] = np.add.reduceat(into[order], heads)
@@ -146,8 +161,14 @@ class RecurrentNetwork:
             self.weights[name] -= rate * slope / np.sqrt(self.past[name])
 
     def read(self, texts: list[np.ndarray], rate: float = 0.0) -> np.ndarray:
-        """Log-probability of each text's codes, texts side by side in lanes of equal length."""
+        """Log-probability of each text's codes, texts side by side in lanes of about equal length.
+
+        Lanes that have ended drop out, and the others' windows get longer, so a
+        very long text costs no padding.
+        """
         sizes = np.array([len(t) for t in texts], np.int64)
+        if not sizes.sum():
+            return np.zeros(len(texts))
         lanes = int(min(LANES, max(1, sizes.sum() // 64)))
         ends, queue = np.zeros(lanes, np.int64), [[] for _ in range(lanes)]
         order = np.argsort(-sizes, kind="stable")
@@ -155,22 +176,28 @@ class RecurrentNetwork:
             for lane, i in zip(np.argsort(ends, kind="stable"), order[first:first + lanes]):
                 queue[lane].append(i)
                 ends[lane] += sizes[i]
-        steps = -(-int(ends.max()) // WINDOW) * WINDOW if len(texts) else 0
-        codes, owner = np.full((lanes, steps), -1, np.int32), np.full((lanes, steps), len(texts), np.int32)
-        before, fresh = np.full((lanes, steps), -1, np.int32), np.zeros((lanes, steps), bool)
-        for lane, mine in enumerate(queue):
-            at = 0
-            for i in mine:
-                end = at + sizes[i]
-                codes[lane, at:end], owner[lane, at:end] = texts[i], i
-                before[lane, at + 1:end], fresh[lane, at] = texts[i][:-1], True
-                at = end
-        total, state = np.zeros(len(texts) + 1), np.zeros((lanes, HIDDEN), np.float32)
-        for t in range(0, steps, WINDOW):
-            cut = np.s_[:, t:t + WINDOW]
-            logs, state = self.window(before[cut].T, codes[cut].T, fresh[cut].T, state, rate)
-            total += np.bincount(owner[cut].T.ravel(), logs.ravel(), len(texts) + 1)
-        return total[:-1]
+        longest = np.argsort(-ends, kind="stable")
+        order, ends = np.array([i for lane in longest for i in queue[lane]]), ends[longest]
+        codes, owner = np.concatenate([texts[i] for i in order]), np.repeat(order, sizes[order])
+        fresh = np.diff(owner, prepend=-1) != 0
+        before = np.where(fresh, -1, np.roll(codes, 1))
+        starts, total = ends.cumsum() - ends, np.zeros(len(texts))
+        state, t = np.zeros((lanes, HIDDEN), np.float32), 0
+        while t < ends[0]:
+            active = int(np.count_nonzero(ends > t))
+            steps = min(WINDOW if rate else WINDOW * lanes // active, int(ends[0]) - t)
+            place = np.arange(t, t + steps)[:, None]
+            inside = place < ends[:active]
+            at = np.where(inside, starts[:active] + place, 0)
+            logs, state = self.window(np.where(inside, before[at], -1), np.where(inside, codes[at], -1),
+                                      fresh[at] & inside, state[:active], rate)
+            total += np.bincount(owner[at].ravel(), logs.ravel(), len(texts))
+            t += steps
+        return total
+
+    def learn(self, texts: list[np.ndarray], rate: float) -> None:
+        """Learn from all words of the texts; long ones are read in pieces, side by side."""
+        self.read([text[i:i + PIECE] for text in texts for i in range(0, len(text), PIECE)], rate)
 
 
 @dataclass
@@ -233,7 +260,7 @@ def _refined(train: DataFrame, start: RecurrentNetwork, vocabulary) -> Recurrent
             texts = texts_of(batch.column(0))
             for a, b in chunks(texts):
                 codes = [vocabulary.value.encode(tokens(t))[0] for t in texts[a:b]]
-                network.read(codes, rate=0.05)
+                network.learn(codes, 0.05)
                 seen += sum(map(len, codes))
         if seen:
             flat = np.concatenate([w.ravel() for w in network.weights.values()]).astype(np.float64) * seen
@@ -280,7 +307,7 @@ def score_documents(docs: DataFrame, train: DataFrame, key: str = "doc_id", text
     seed = [vocabulary.encode(tokens(row.text or ""))[0] for row in sample]
     windows = 1 + sum(map(len, seed)) // (WINDOW * LANES)
     for _ in range(max(2, min(40, 200 // windows)) if seed else 0):  # few texts are read more often
-        network.read(seed, 0.1)
+        network.learn(seed, 0.1)
     model = spark.sparkContext.broadcast(_refined(train, network, shared).weights)
     kind = docs.schema[key].dataType.simpleString()
 
