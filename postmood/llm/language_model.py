@@ -14,9 +14,10 @@ texts; their weighted mean is the model.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -213,16 +214,25 @@ class Vocabulary:
 
     def __post_init__(self) -> None:
         rare = [FREQUENT + ending_class(w) for w in list(self.words)[FREQUENT:]]
-        self.codes = np.array([*range(min(FREQUENT, len(self.words))), *rare], np.int32)
+        self.codes = np.array([*range(min(FREQUENT, len(self.words))), *rare] or [0], np.int32)
 
-    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Network codes and counts of words; counts of 0 for the words returned last."""
-        places = np.fromiter((self.words.get(w, -1) for w in words), np.int64, len(words))
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, dict[int, Counter]]:
+        """Texts as one row of words: each text's start, the words' network codes and counts.
+
+        Words beyond the most frequent have a count of 0 here and are returned
+        last, by text.
+        """
+        split = [tokens(text) for text in texts]
+        starts = np.cumsum([0, *map(len, split)])
+        words = list(chain.from_iterable(split))
+        places = np.fromiter(map(self.words.get, words, repeat(-1)), np.int64, len(words))
         missing = np.flatnonzero(places < 0)
-        codes, counts = self.codes[places], self.counts[places]
-        others = [words[i] for i in missing.tolist()]
-        codes[missing], counts[missing] = [FREQUENT + ending_class(w) for w in others], 0
-        return codes, counts, others
+        codes, counts, others = self.codes[places], self.counts[places], defaultdict(Counter)
+        rare = [words[i] for i in missing.tolist()]
+        codes[missing], counts[missing] = [FREQUENT + ending_class(w) for w in rare], 0
+        for text, word in zip((np.searchsorted(starts, missing, "right") - 1).tolist(), rare):
+            others[text][word] += 1
+        return starts[:-1], codes, counts, others
 
 
 def _count_vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
@@ -259,9 +269,9 @@ def _refined(train: DataFrame, start: RecurrentNetwork, vocabulary) -> Recurrent
         for batch in batches:
             texts = texts_of(batch.column(0))
             for a, b in chunks(texts):
-                codes = [vocabulary.value.encode(tokens(t))[0] for t in texts[a:b]]
-                network.learn(codes, 0.05)
-                seen += sum(map(len, codes))
+                starts, codes, _, _ = vocabulary.value.encode(texts[a:b])
+                network.learn(np.split(codes, starts[1:]), 0.05)
+                seen += len(codes)
         if seen:
             flat = np.concatenate([w.ravel() for w in network.weights.values()]).astype(np.float64) * seen
             yield pa.RecordBatch.from_arrays([pa.array([zlib.crc32(flat.tobytes()) % 8]), pa.array([float(seen)]),
@@ -304,7 +314,8 @@ def score_documents(docs: DataFrame, train: DataFrame, key: str = "doc_id", text
     shared = spark.sparkContext.broadcast(vocabulary)
     network = RecurrentNetwork()
     sample = train.withColumn("order", F.xxhash64("text")).orderBy("order").limit(SEED_TEXTS).select("text").collect()
-    seed = [vocabulary.encode(tokens(row.text or ""))[0] for row in sample]
+    starts, codes, _, _ = vocabulary.encode([row.text or "" for row in sample])
+    seed = np.split(codes, starts[1:]) if sample else []
     windows = 1 + sum(map(len, seed)) // (WINDOW * LANES)
     for _ in range(max(2, min(40, 200 // windows)) if seed else 0):  # few texts are read more often
         network.learn(seed, 0.1)
@@ -319,17 +330,16 @@ def score_documents(docs: DataFrame, train: DataFrame, key: str = "doc_id", text
         for batch in batches:
             texts = texts_of(batch.column(1))
             for a, b in chunks(texts):
-                coded = [known.encode(tokens(t)) for t in texts[a:b]]
-                scores = reader.read([codes for codes, _, _ in coded]) / np.log(10)
-                base = np.zeros(b - a)
-                for i, (codes, n, _) in enumerate(coded):
-                    logs, rare = np.log10(n + 1.0), codes >= FREQUENT
-                    base[i] = logs.sum() - every * len(codes)
-                    scores[i] += logs[rare].sum() - inside[codes[rare] - FREQUENT].sum()
+                starts, codes, counts, others = known.encode(texts[a:b])
+                add = lambda values: np.add.reduceat(values, starts)
+                sizes, logs, rare = np.diff(starts, append=len(codes)), np.log10(counts + 1.0), codes >= FREQUENT
+                within = np.where(rare, logs - inside[np.maximum(codes - FREQUENT, 0)], 0)
+                scores = reader.read(np.split(codes, starts[1:])) / np.log(10) + add(within)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(a, b - a), pa.array([len(c) for c, _, _ in coded], pa.int64()),
-                    pa.array([int((n > 0).sum()) for _, n, _ in coded], pa.int64()), pa.array(base), pa.array(scores),
-                    pa.array([list(Counter(w).items()) for _, _, w in coded], pa.map_(pa.string(), pa.int64()))],
+                    batch.column(0).slice(a, b - a), pa.array(sizes), pa.array(add((counts > 0).astype(np.int64))),
+                    pa.array(add(logs) - every * sizes), pa.array(scores),
+                    pa.array([list(others[i].items()) if i in others else [] for i in range(b - a)],
+                             pa.map_(pa.string(), pa.int64()))],
                     names=["key", "n_tokens", "n_known", "base_score", "score", "others"])
 
     scored = docs.select(F.col(key).alias("key"), text).mapInArrow(
