@@ -10,7 +10,7 @@ thresholds is evaluated on it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmood.functions.labels import NEGATIVE, NEUTRAL, POSITIVE
@@ -56,7 +56,8 @@ def kept_ratings(ratings: DataFrame) -> DataFrame:
     best = valid.groupBy("post_id", "annotator_id").agg(F.min("_packed").alias("_packed"))
     names = F.array(*[F.lit(x) for x in _ORDERED_LABELS])
     return best.select("post_id", "annotator_id",
-                       F.get(names, F.pmod(F.col("_packed"), F.lit(4)).cast("int")).alias("label"))
+                       F.get(names, F.pmod(F.col("_packed"), F.lit(4)).cast("int")).alias("label"),
+                       F.timestamp_micros(-F.shiftright("_packed", 2)).alias("rated_at"))
 
 
 def majority_labels(kept: DataFrame) -> DataFrame:
@@ -91,6 +92,22 @@ def annotator_agreement(ratings: DataFrame) -> DataFrame:
                         .alias("agree_share"))
 
 
+def rater_drift(ratings: DataFrame) -> DataFrame:
+    """Per rater and week (its Monday): agreement with the agreed labels, and its change.
+
+    The change is against the rater's latest earlier week with any agreement to
+    measure; agreed labels are formed over all weeks.
+    """
+    kept = kept_ratings(ratings)
+    majority = majority_labels(kept).select("post_id", F.col("label").alias("_majority"))
+    weeks = kept.join(majority, "post_id").groupBy(
+        "annotator_id", F.date_trunc("week", "rated_at").cast("date").alias("week")).agg(
+        F.count(F.lit(1)).alias("rated"), F.count("_majority").alias("scored"),
+        (F.count_if(F.col("label") == F.col("_majority")) / F.nullif(F.count("_majority"), F.lit(0))).alias("agree_share"))
+    earlier = Window.partitionBy("annotator_id").orderBy("week").rowsBetween(Window.unboundedPreceding, -1)
+    return weeks.withColumn("change", F.col("agree_share") - F.last("agree_share", ignorenulls=True).over(earlier))
+
+
 def labelled_posts(ratings: DataFrame, feed: DataFrame) -> DataFrame:
     """Posts with an agreed label that occur in the feed, with their earliest text."""
     agreed = rating_majority_labels(ratings).where(F.col("label").isNotNull()).select(

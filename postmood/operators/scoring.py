@@ -221,9 +221,10 @@ def keyed_contributions(base: DataFrame, lists: WordLists, key_col: str, text: C
                        F.coalesce(F.col("_v") * factor, F.lit(0.0)).alias("contribution"))
 
 
-def compound(sum_valence: Column, bangs: Column) -> Column:
-    """Normalise a valence sum into [-1, 1], after the emphasis of ``bangs`` '!'."""
+def compound(sum_valence: Column, bangs: Column, more: Column | None = None) -> Column:
+    """Normalise a valence sum into [-1, 1], after the emphasis of ``bangs`` '!' and ``more``."""
     emphasis = bangs * F.lit(EXCLAMATION_INCREMENT)
+    emphasis = emphasis if more is None else emphasis + more
     s = (F.when(sum_valence > 0, sum_valence + emphasis)
          .when(sum_valence < 0, sum_valence - emphasis).otherwise(sum_valence))
     score = F.round(s / F.sqrt(s * s + F.lit(NORMALIZATION_ALPHA)), SCORE_DECIMALS)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postmood.functions import text as X
 from postmood.operators import feed_reports as R
+from postmood.operators.idioms import compare_scores
 from postmood.operators.posts import encode_posts, published_fields
 from postmood.operators.rules import drop_retweets as _drop_retweets
 from postmood.operators.rules import match_rule as _match_rule
@@ -77,6 +78,12 @@ def score_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_texts(feed(spark, data_dir), lists(spark, data_dir))
 
 
+def idiom_adjusted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct text of posts and replies: its score by single words, and with idioms and special words."""
+    texts = feed(spark, data_dir).select("text").union(read_table(spark, data_dir, "replies").select("text"))
+    return compare_scores(texts, lists(spark, data_dir), read_table(spark, data_dir, "idioms"))
+
+
 def label_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct feed text: cleaned text, 32-bit score and label."""
     return R.text_labels(feed(spark, data_dir), lists(spark, data_dir))

@@ -20,6 +20,11 @@ def annotator_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.annotator_agreement(ratings(spark, data_dir))
 
 
+def rater_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rater's agreement with the majority by week, to catch raters whose care changes."""
+    return R.rater_drift(ratings(spark, data_dir))
+
+
 def lexicon_vs_ratings_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.lexicon_vs_ratings_confusion(ratings(spark, data_dir), feed(spark, data_dir),
                                           lists(spark, data_dir))
@@ -86,3 +91,17 @@ SELECT k.annotator_id, count(*) AS rated, count(maj.label) AS scored,
             THEN count(*) FILTER (WHERE k.label = maj.label) / count(maj.label) END AS agree_share
 FROM k JOIN maj USING (post_id) GROUP BY k.annotator_id
 """
+
+RATER_DRIFT_SQL = _KEPT + """,
+w AS (
+  SELECT post_id, annotator_id, CAST(date_trunc('week', timezone('UTC', max(rated_at))) AS DATE) AS week
+  FROM v WHERE label IS NOT NULL GROUP BY post_id, annotator_id),
+a AS (
+  SELECT k.annotator_id, w.week, count(*) AS rated, count(maj.label) AS scored,
+         CASE WHEN count(maj.label) > 0
+              THEN count(*) FILTER (WHERE k.label = maj.label) / count(maj.label) END AS agree_share
+  FROM k JOIN w USING (post_id, annotator_id) JOIN maj USING (post_id) GROUP BY k.annotator_id, w.week)
+SELECT *, agree_share - last_value(agree_share IGNORE NULLS) OVER (
+  PARTITION BY annotator_id ORDER BY week ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS change
+FROM a
+"""
