@@ -35,6 +35,8 @@ KNOWN_WORDS = 150_000
 #: Training texts that the weights start from, at most.
 SEED_TEXTS = 1_000
 WINDOW, LANES = 24, 192
+#: Characters of text read side by side; long runs keep all lanes busy beside a long text.
+RUN_CHARS = 5_000_000
 #: Words that the network learns from in one go; longer texts are cut for learning, not for scoring.
 PIECE = 1_000
 END = b""
@@ -108,7 +110,7 @@ class RecurrentNetwork:
         inputs, classes, words, rows = flat[order], classes[order], target[order] % CLASS_WORDS, np.arange(len(order))
         x, sums = _weights_of(inputs, w["to_class"], w["class_bias"])
         logs = np.log(x[rows, classes]) - np.log(sums)
-        change = {name: np.zeros_like(v) for name, v in w.items() if name != "enter"} if rate else {}
+        change = {name: np.zeros_like(w[name]) for name in ("to_word", "word_bias")} if rate else {}
         if rate:
             error = _error(x, sums, rows, classes)
             change["to_class"], change["class_bias"] = inputs.T @ error, error.sum(axis=0)
@@ -126,14 +128,16 @@ class RecurrentNetwork:
         if rate:
             back = np.zeros_like(flat)
             back[order] = slopes
-            self._through_time(back.reshape(states.shape), before, alive, gates, news, olds, change)
-            self._descend(change, rate, max(1, len(order)))
+            count = max(1, len(order))
+            self._through_time(back.reshape(states.shape), before, alive, gates, news, olds, rate, count)
+            for name, slope in change.items():
+                self._descend(name, slope, rate, count)
         out = np.zeros(len(target), np.float32)
         out[order] = logs
         return out.reshape(codes.shape), state
 
-    def _through_time(self, back, before, alive, gates, news, olds, change) -> None:
-        """Carry the error back through the window's steps."""
+    def _through_time(self, back, before, alive, gates, news, olds, rate: float, count: int) -> None:
+        """Carry the error back through the window's steps and learn from it."""
         carry = np.ascontiguousarray(self.weights["carry"].T)
         into = np.empty((*before.shape, 2 * HIDDEN), np.float32)
         stay = 1 - gates
@@ -147,19 +151,18 @@ class RecurrentNetwork:
             later += into[t] @ carry
             later *= alive[t]
         into, words = into.reshape(-1, 2 * HIDDEN), before.ravel()
-        change["carry"] = olds.reshape(-1, HIDDEN).T @ into
+        self._descend("carry", olds.reshape(-1, HIDDEN).T @ into, rate, count)
         order = np.argsort(words.astype(np.int16), kind="stable")
         order = order[np.count_nonzero(words < 0):]
-        change["enter"] = np.zeros_like(self.weights["enter"])
         if len(order):
             heads = np.flatnonzero(np.diff(words[order], prepend=-1))
-            change["enter"][words[order][heads]] = np.add.reduceat(into[order], heads)
+            self._descend("enter", np.add.reduceat(into[order], heads), rate, count, words[order][heads])
 
-    def _descend(self, change: dict[str, np.ndarray], rate: float, count: int) -> None:
-        for name, slope in change.items():
-            slope /= count ** 0.5
-            self.past[name] += slope * slope
-            self.weights[name] -= rate * slope / np.sqrt(self.past[name])
+    def _descend(self, name: str, slope: np.ndarray, rate: float, count: int, at=slice(None)) -> None:
+        """Move the weights in the rows ``at`` against their slope, less where they moved much before."""
+        slope = slope / count ** 0.5
+        self.past[name][at] += slope * slope
+        self.weights[name][at] -= rate * slope / np.sqrt(self.past[name][at])
 
     def read(self, texts: list[np.ndarray], rate: float = 0.0) -> np.ndarray:
         """Log-probability of each text's codes, texts side by side in lanes of about equal length.
@@ -268,7 +271,7 @@ def _refined(train: DataFrame, start: RecurrentNetwork, vocabulary) -> Recurrent
         network.past = {name: p.copy() for name, p in start.past.items()}
         for batch in batches:
             texts = texts_of(batch.column(0))
-            for a, b in chunks(texts):
+            for a, b in chunks(texts, RUN_CHARS):
                 starts, codes, _, _ = vocabulary.value.encode(texts[a:b])
                 network.learn(np.split(codes, starts[1:]), 0.05)
                 seen += len(codes)
@@ -329,7 +332,7 @@ def score_documents(docs: DataFrame, train: DataFrame, key: str = "doc_id", text
         inside = np.log10(known.class_sizes.sum(axis=1) + 1)
         for batch in batches:
             texts = texts_of(batch.column(1))
-            for a, b in chunks(texts):
+            for a, b in chunks(texts, RUN_CHARS):
                 starts, codes, counts, others = known.encode(texts[a:b])
                 add = lambda values: np.add.reduceat(values, starts)
                 sizes, logs, rare = np.diff(starts, append=len(codes)), np.log10(counts + 1.0), codes >= FREQUENT
