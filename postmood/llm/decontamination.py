@@ -5,12 +5,14 @@ word keeps its highest contribution within each block.  Every passage of every
 training text is a query: the sum of its words' block maxima bounds the score of
 all items of a block, and only blocks whose bound reaches the threshold are
 scored (block-max WAND).  Items that score high enough are then verified on the
-text itself: five-word runs of the question and of the answer must both occur.
+text itself: five-word runs of the question and of the answer must both occur, or
+in short ones all words but one.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -31,20 +33,29 @@ PART = 20_000
 BLOCK = 16
 PASSAGE = 128
 RUN = 5
+#: Words in a question or answer up to which one changed word would break more than a fifth of the runs.
+SHORT = 28
+WORDS = re.compile(r"[^\W_]+")
 
 
-def words_of(text: str) -> list[bytes]:
-    """Lower-case words between white space."""
-    return text.encode().lower().split()
+def words_of(text: str) -> list[str]:
+    """Lower-case words of letters and digits."""
+    return WORDS.findall(text.lower())
 
 
-def runs(words: list[bytes]) -> set[tuple]:
+def runs(words: list[str]) -> set[tuple]:
     """Distinct runs of five words, or the whole sequence if it is shorter."""
     if len(words) < RUN:
         return {tuple(words)} if words else set()
     return set(zip(*(words[i:] for i in range(RUN))))
 
 
+def most_equal(part: np.ndarray, words: np.ndarray) -> int:
+    """Most words of a part that stand in their places in one stretch of a text."""
+    places = len(words) - len(part) + 1
+    return int(sum(words[i:i + places] == word for i, word in enumerate(part)).max()) if places > 0 else 0
+
+
 def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """All positions of several ranges, one after another."""
     lengths = ends - starts
@@ -71,9 +82,9 @@ class BenchmarkIndex:
         texts = [words_of(text or "") for _, text in items]
         df = Counter(word for words in texts for word in set(words))
         self.ids = [i for i, _ in items]
-        self.parts = [(runs(w[:-(len(w) // 3)]), runs(w[-(len(w) // 3):])) if len(w) >= 3 * RUN
-                      else (runs(w), runs(w)) for w in texts]
         self.vocabulary = {word: i for i, word in enumerate(sorted(df))}
+        self.parts = [[(runs(part), self.codes(part)) for part in
+                       ((w[:-(len(w) // 3)], w[-(len(w) // 3):]) if len(w) >= 3 * RUN else (w, w))] for w in texts]
         mean = sum(map(len, texts)) / max(1, len(texts)) or 1
         word, item, impact = [], [], []
         for i, words in enumerate(texts):
@@ -95,6 +106,11 @@ class BenchmarkIndex:
         self.thresholds = np.where(own > 0, share * own, np.inf)
         self.least = np.minimum.reduceat(self.thresholds, np.arange(0, len(items), BLOCK))
 
+    def codes(self, words: list[str]) -> np.ndarray:
+        """Each word's number; words of no item share the one after the last."""
+        get, none = self.vocabulary.get, len(self.vocabulary)
+        return np.fromiter((get(w, none) for w in words), np.int64, len(words))
+
     def candidates(self, codes: np.ndarray) -> dict[int, float]:
         """Items that reach their threshold in a passage of a text, with their best score."""
         found: dict[int, float] = {}
@@ -114,20 +130,29 @@ class BenchmarkIndex:
                     found[item] = max(found.get(item, 0.0), float(scores[item]))
         return found
 
-    def overlaps(self, item: int, text_runs: set[tuple]) -> tuple[float, float]:
-        """Shares of the question's and of the answer's runs that a text contains."""
-        return tuple(len(part & text_runs) / max(1, len(part)) for part in self.parts[item])
+    def overlaps(self, item: int, text_runs: set[tuple], codes: np.ndarray) -> tuple[float, float]:
+        """Shares of the question's and of the answer's runs that a text contains.
+
+        If a text holds a short one with a single word changed, the share of equal words counts.
+        """
+        shares = []
+        for part, words in self.parts[item]:
+            share = len(part & text_runs) / max(1, len(part))
+            if share < 1 and RUN <= len(words) <= SHORT and most_equal(words, codes) == len(words) - 1:
+                share = max(share, 1 - 1 / len(words))
+            shares.append(share)
+        return tuple(shares)
 
     def search(self, texts: list[str]) -> list[tuple[int, int, float, float, float]]:
         """Row, item, best score and both overlaps of each text's candidates."""
-        found, get, none = [], self.vocabulary.get, len(self.vocabulary)
+        found = []
         for row, text in enumerate(texts):
             words = words_of(text)
-            codes = np.fromiter((get(w, none) for w in words), np.int64, len(words))
+            codes = self.codes(words)
             best = self.candidates(codes)
             if best:
                 text_runs = runs(words)
-                found += [(row, item, score, *self.overlaps(item, text_runs)) for item, score in best.items()]
+                found += [(row, item, score, *self.overlaps(item, text_runs, codes)) for item, score in best.items()]
         return found
 
 
@@ -148,8 +173,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.6, over
 
     An item is retrieved for a passage that reaches ``share`` of the item's own
     score, and reported if the text holds at least ``overlap`` of the five-word
-    runs of its question (first two thirds) and of its answer (the rest).  Null
-    and empty texts and items match nothing; repeated rows are each reported.
+    runs of its question (first two thirds) and of its answer (the rest); in short
+    ones a single word may differ.  Signs and case don't count.  Null and empty
+    texts and items match nothing; repeated rows are each reported.
     Overlapping passages of 128 words cover the whole text.
     """
     spark = docs.sparkSession

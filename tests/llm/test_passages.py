@@ -105,6 +105,21 @@ def test_benchmark_items_are_found_whole_and_nothing_else(spark, docs):
     assert kept.columns == docs.columns and {row.doc_id for row in kept.collect()} == by_id(docs).keys() - holders
 
 
+def leaks(text: str, item: str) -> bool:
+    """Whether an item is found in a text, among other items made up for the test."""
+    items = [(1, item), *((i, " ".join(f"word{i}x{k}" for k in range(20))) for i in range(2, 9))]
+    return any(min(row[3:]) >= 0.8 for row in decontamination.BenchmarkIndex(items, 0.6).search([text]))
+
+
+def test_benchmark_items_are_found_despite_signs_case_and_a_changed_word():
+    item = "which river flows past the old stone mill near señora Óscar before it reaches the wide northern sea"
+    words = item.split()
+    for text in (item + ".!!", item.upper(), item.replace("northern", "(northern)"), item.replace("wide", "cold")):
+        assert leaks(f"Some text before: {text} and some after", item)
+    assert not leaks(" ".join(words[:12] + ["but", "nobody", "knows", "where", "it", "ends"]), item)
+    assert not leaks(" ".join(words[:-4] + ["a", "lake", "far", "away"]), item)
+
+
 def test_fingerprints_follow_edits(docs):
     texts = by_id(docs)
     order = sorted(texts, reverse=True)
