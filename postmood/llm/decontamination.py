@@ -1,12 +1,13 @@
 """Benchmark decontamination: find training texts that contain test items.
 
-A BM25 inverted index of the test items is split into blocks of items, and each
-word keeps its highest contribution within each block.  Every passage of every
-training text is a query: the sum of its words' block maxima bounds the score of
-all items of a block, and only blocks whose bound reaches the threshold are
-scored (block-max WAND).  Items that score high enough are then verified on the
-text itself: five-word runs of the question and of the answer must both occur, or
-in short ones all words but one.
+Long test items are cut into pieces that a passage can hold whole.  A BM25
+inverted index of the pieces is split into blocks, and each word keeps its highest
+contribution within each block.  Every passage of every training text is a query:
+the sum of its words' block maxima bounds the score of all pieces of a block, and
+only blocks whose bound reaches the threshold are scored (block-max WAND).  Items
+of which a piece scores high enough are then verified on the text itself:
+five-word runs of the question and of the answer must both occur, or in short ones
+all words but one.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -32,18 +34,25 @@ K1, B = 1.2, 0.75
 PART = 20_000
 BLOCK = 16
 PASSAGE = 128
+#: Words in a piece of an item, at most; as passages start every 64 words, one of them holds all of it.
+PIECE = PASSAGE // 2
 RUN = 5
 #: Words in a question or answer up to which one changed word would break more than a fifth of the runs.
 SHORT = 28
-WORDS = re.compile(r"[^\W_]+")
+#: Signs beyond ASCII, and a table that blanks those within.
+FOREIGN_SIGN = re.compile(r"[^\x00-\x7f\w]")
+PLAIN = bytes(i if i > 127 or chr(i).isalnum() else 32 for i in range(256))
 
 
-def words_of(text: str) -> list[str]:
+def words_of(text: str) -> list[bytes]:
     """Lower-case words of letters and digits."""
-    return WORDS.findall(text.lower())
+    text = text.lower()
+    if not text.isascii():
+        text = FOREIGN_SIGN.sub(" ", text)
+    return text.encode().translate(PLAIN).split()
 
 
-def runs(words: list[str]) -> set[tuple]:
+def runs(words: list[bytes]) -> set[tuple]:
     """Distinct runs of five words, or the whole sequence if it is shorter."""
     if len(words) < RUN:
         return {tuple(words)} if words else set()
@@ -63,7 +72,7 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 class Postings:
-    """For each word, the places (items or blocks) where it scores, and how much."""
+    """For each word, the places (pieces or blocks) where it scores, and how much."""
 
     def __init__(self, words: int, word: np.ndarray, place: np.ndarray, impact: np.ndarray) -> None:
         order = np.argsort(word, kind="stable")
@@ -76,43 +85,45 @@ class Postings:
 
 
 class BenchmarkIndex:
-    """BM25 postings of test items, with each word's maximum in each block of items."""
+    """BM25 postings of test items' pieces, with each word's maximum in each block of them."""
 
     def __init__(self, items: list[tuple], share: float) -> None:
         texts = [words_of(text or "") for _, text in items]
-        df = Counter(word for words in texts for word in set(words))
+        pieces = [(i, words[len(words) * k // n:len(words) * (k + 1) // n]) for i, words in enumerate(texts)
+                  for n in [-(-len(words) // PIECE)] for k in range(n)]
+        self.owner = np.array([i for i, _ in pieces], np.int64)
+        df = Counter(word for _, words in pieces for word in set(words))
         self.ids = [i for i, _ in items]
         self.vocabulary = {word: i for i, word in enumerate(sorted(df))}
         self.parts = [[(runs(part), self.codes(part)) for part in
                        ((w[:-(len(w) // 3)], w[-(len(w) // 3):]) if len(w) >= 3 * RUN else (w, w))] for w in texts]
-        mean = sum(map(len, texts)) / max(1, len(texts)) or 1
-        word, item, impact = [], [], []
-        for i, words in enumerate(texts):
+        mean = sum(map(len, texts)) / max(1, len(pieces)) or 1
+        word, piece, impact = [], [], []
+        for i, (_, words) in enumerate(pieces):
             for w, tf in Counter(words).items():
-                idf = math.log(1 + (len(items) - df[w] + 0.5) / (df[w] + 0.5))
+                idf = math.log(1 + (len(pieces) - df[w] + 0.5) / (df[w] + 0.5))
                 word.append(self.vocabulary[w])
-                item.append(i)
+                piece.append(i)
                 impact.append(idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * len(words) / mean)))
-        word, item, impact = np.array(word, np.int64), np.array(item, np.int64), np.array(impact)
+        word, piece, impact = np.array(word, np.int64), np.array(piece, np.int64), np.array(impact, np.float64)
         n = len(self.vocabulary)
-        self.items = Postings(n, word, item, impact)
-        blocks, inverse = np.unique(word << 32 | item // BLOCK, return_inverse=True)
+        self.pieces = Postings(n, word, piece, impact)
+        blocks, inverse = np.unique(word << 32 | piece // BLOCK, return_inverse=True)
         best = np.zeros(len(blocks))
         np.maximum.at(best, inverse, impact)
         self.blocks = Postings(n, blocks >> 32, blocks & 0xFFFFFFFF, best)
         self.most = np.zeros(n + 1)  # the last place stands for words of no item
         np.maximum.at(self.most, word, impact)
-        own = np.bincount(item, impact, len(items))
+        own = np.bincount(piece, impact, len(pieces))
         self.thresholds = np.where(own > 0, share * own, np.inf)
-        self.least = np.minimum.reduceat(self.thresholds, np.arange(0, len(items), BLOCK))
+        self.least = np.minimum.reduceat(self.thresholds, np.arange(0, len(pieces), BLOCK)) if pieces else np.full(1, np.inf)
 
-    def codes(self, words: list[str]) -> np.ndarray:
+    def codes(self, words: list[bytes]) -> np.ndarray:
         """Each word's number; words of no item share the one after the last."""
-        get, none = self.vocabulary.get, len(self.vocabulary)
-        return np.fromiter((get(w, none) for w in words), np.int64, len(words))
+        return np.fromiter(map(self.vocabulary.get, words, repeat(len(self.vocabulary))), np.int64, len(words))
 
     def candidates(self, codes: np.ndarray) -> dict[int, float]:
-        """Items that reach their threshold in a passage of a text, with their best score."""
+        """Items of which a piece reaches its threshold in a passage of a text, with their best score."""
         found: dict[int, float] = {}
         sums = np.concatenate([[0.0], self.most[codes].cumsum()])
         starts = np.arange(0, max(1, len(codes) - PASSAGE // 2), PASSAGE // 2)
@@ -124,10 +135,11 @@ class BenchmarkIndex:
                 continue
             promising = self.blocks.add_up(words, len(self.least)) >= self.least
             if promising.any():
-                scores = self.items.add_up(words, len(self.ids))
+                scores = self.pieces.add_up(words, len(self.owner))
                 reached = (scores >= self.thresholds) & promising.repeat(BLOCK)[:len(scores)]
-                for item in np.flatnonzero(reached).tolist():
-                    found[item] = max(found.get(item, 0.0), float(scores[item]))
+                for piece in np.flatnonzero(reached).tolist():
+                    item = int(self.owner[piece])
+                    found[item] = max(found.get(item, 0.0), float(scores[piece]))
         return found
 
     def overlaps(self, item: int, text_runs: set[tuple], codes: np.ndarray) -> tuple[float, float]:
@@ -171,8 +183,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.6, over
                  item_text: str = "text") -> DataFrame:
     """Training texts that contain test items: key, item, BM25 score and overlaps.
 
-    An item is retrieved for a passage that reaches ``share`` of the item's own
-    score, and reported if the text holds at least ``overlap`` of the five-word
+    An item is retrieved for a passage that reaches ``share`` of the own score of
+    the item or, if it is long, of one of its pieces, and reported if the text holds at least ``overlap`` of the five-word
     runs of its question (first two thirds) and of its answer (the rest); in short
     ones a single word may differ.  Signs and case don't count.  Null and empty
     texts and items match nothing; repeated rows are each reported.

@@ -120,6 +120,15 @@ def test_benchmark_items_are_found_despite_signs_case_and_a_changed_word():
     assert not leaks(" ".join(words[:-4] + ["a", "lake", "far", "away"]), item)
 
 
+def test_long_benchmark_items_are_found():
+    draw = random.Random(8)
+    words = ["".join(draw.choices("aeioumnrst", k=7)) for _ in range(900)]
+    for n in (64, 65, 300, 900):
+        item = " ".join(words[:n])
+        assert leaks("a few words before " * 9 + item + " and after" * 40, item)
+        assert not leaks("a few words before " * 9 + " ".join(words[:n // 2]) + " and after" * 40, item)
+
+
 def test_fingerprints_follow_edits(docs):
     texts = by_id(docs)
     order = sorted(texts, reverse=True)
