@@ -34,27 +34,28 @@ WORDS = re.compile(r"[^\W_]+")
 CHAIN = 2
 #: Hashes in a fingerprint; sets up to this size are compared exactly.
 KEPT = 128
-#: Below so many characters every word starts a chain, since common words are few.
-SHORT = 1_200
+#: Words after a common one until others start chains too, as in tables, lists and code.
+REACH = 20
 
 
 def spot_hashes(text: str) -> np.ndarray:
     """Distinct hashes of a text's chains, in order; a text without words has none.
 
-    Texts with hardly any common word (tables, lists, code) start a chain at
-    every word, as short texts do.
+    A chain starts at each common word, and at each word that has none among the
+    ``REACH`` words before it.  So an edit changes only the chains around it,
+    whatever the length of the text.
     """
     words = WORDS.findall(text.lower())
     content = [word for word in words if word not in ANCHORS]
-    if len(text) < SHORT or 20 * (len(words) - len(content)) < len(words):
-        chains = {" ".join(words[i:i + CHAIN + 1]) for i in range(max(1, len(words) - CHAIN))} if words else set()
-    else:
-        chains, at = set(), 0
-        for word in words:
-            if word in ANCHORS:
-                chains.add(f"{word} {' '.join(content[at:at + CHAIN])}")
-            else:
-                at += 1
+    chains, at, last = set(), 0, -REACH - 1
+    for i, word in enumerate(words):
+        if word in ANCHORS:
+            chains.add(f"{word} {' '.join(content[at:at + CHAIN])}")
+            last = i
+        else:
+            at += 1
+            if i - last > REACH and (i + CHAIN < len(words) or not i):
+                chains.add(" ".join(words[i:i + CHAIN + 1]))
     return np.sort(np.fromiter(map(xxhash.xxh32_intdigest, chains), np.uint32, len(chains)))
 
 

@@ -143,6 +143,17 @@ def test_fingerprints_follow_edits(docs):
             spotsigs.fingerprint(text), spotsigs.fingerprint(edited))
 
 
+def test_likeness_does_not_depend_on_text_length():
+    draw = random.Random(6)
+    words = [draw.choice(["the", "of", "and"]) if i % 4 == 0 else "".join(draw.choices("aeioumnrst", k=6)) for i in range(400)]
+    for n in range(20, 400, 20):
+        text = " ".join(words[:n])
+        assert spotsigs.likeness(spotsigs.fingerprint(text), spotsigs.fingerprint(f"{text} {words[n]}")) > 0.7
+    table = [word for i, word in enumerate(words) if i % 4]
+    one = spotsigs.fingerprint(" ".join(table))
+    assert spotsigs.likeness(one, spotsigs.fingerprint(" ".join([*table[:90], "the", *table[90:]]))) > 0.7
+
+
 def test_similar_fingerprints_match_all_pairs(spark, docs):
     prints = {i: spotsigs.fingerprint(t) for i, t in by_id(docs).items()}
     first = {}
