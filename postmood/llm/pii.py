@@ -62,6 +62,9 @@ def pattern_spans(text: str) -> list[Span]:
 
 TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|\s+|.", re.DOTALL)
 SIGNAL = re.compile("[0-9@]+")
+#: The words beside an at sign that has white space around it.
+WORD_BEFORE = re.compile(r"[^ \n\t]+[ \n\t]{1,3}\Z")
+WORD_AFTER = re.compile(r"[ \n\t]{1,3}[^ \n\t]+")
 #: Tokens in one segment, at most.
 LONGEST = 14
 FEATURES = 1 << 14
@@ -71,7 +74,10 @@ MARGIN = 3.0
 
 
 def zones(text: str) -> Iterator[tuple[int, int]]:
-    """Stretches around digits and at signs that can hold personal data."""
+    """Stretches around digits and at signs that can hold personal data.
+
+    They end at white space, but take in the words on both sides of an at sign.
+    """
     start = end = -1
     for signal in SIGNAL.finditer(text):
         a, b = signal.span()
@@ -79,8 +85,12 @@ def zones(text: str) -> Iterator[tuple[int, int]]:
             continue
         left = max((text.rfind(c, max(0, a - REACH), a) for c in " \n\t"), default=-1) + 1 or max(0, a - REACH)
         right = min((at for c in " \n\t" if (at := text.find(c, b, b + REACH)) >= 0), default=min(len(text), b + REACH))
+        if text[left] == "@" and (word := WORD_BEFORE.search(text[max(0, left - REACH):left])):
+            left -= len(word[0])
+        if text[right - 1] == "@" and (word := WORD_AFTER.match(text, right, right + REACH)):
+            right = word.end()
         if start >= 0 and left <= end + 1:
-            end = right
+            start, end = min(start, left), right
             continue
         if start >= 0 and _promising(text[start:end]):
             yield start, end
@@ -94,6 +104,9 @@ def _promising(zone: str) -> bool:
 
 
 def _shape(text: str) -> str:
+    """Letters and digits by their kind; around at signs only where words stand."""
+    if "@" in text:
+        return re.sub(r"[\w.%+-]+", "a", text)
     return re.sub(r"[^\W\d_]+", "a", re.sub("[0-9]+", lambda m: f"9{min(len(m[0]), 5)}", text))
 
 
@@ -108,18 +121,18 @@ def segments(zone: str) -> tuple[int, list[tuple[int, int, int, int]], np.ndarra
         for j in range(i + 1, min(len(tokens), i + LONGEST) + 1):
             end = tokens[j - 1][1]
             text = zone[start:end]
-            if not zone[end - 1].isalnum() or not ("@" in text or len(text) >= 7):
+            if not zone[end - 1].isalnum() or not ("." in text.rpartition("@")[2] if "@" in text else len(text) >= 7):
                 continue
-            digits = NO_DIGIT.sub("", text)
+            digits = "" if "@" in text else NO_DIGIT.sub("", text)
             right = zone[end] if end < len(zone) else " "
             named = (f"s{_shape(text)}", f"n{len(digits)}", f"l{left if not left.isalnum() else 'a'}",
                      f"r{right if not right.isalnum() else 'a'}{zone[end + 1:end + 2].isalnum()}",
                      f"c{13 <= len(digits) <= 19 and luhn(digits)}{digits == text}", f"@{text.count('@')}{'.' in text}",
                      f"p{text.count('.')}{valid(1, text) if re.fullmatch('[0-9]+([.][0-9]+){3}', text) else ''}",
-                     f"g{len(re.findall('[0-9]+', text))}{any(c.isalpha() for c in text)}", "bias")
+                     f"g{len(re.findall('[0-9]+', text)) if digits else 0}{any(c.isalpha() for c in text)}", "bias")
             found.append((i, j, start, end))
             features.append([zlib.crc32(name.encode()) % FEATURES for name in named])
-    return len(tokens), found, np.array(features, np.int64).reshape(len(found), -1)
+    return len(tokens), found, np.array(features, np.int64)
 
 
 class SegmentField:
@@ -200,8 +213,11 @@ def _rewritten(zone: str, spans: list[Span]) -> Iterator[tuple[str, list[Span]]]
         return
     kind, start, end = spans[0]
     text = zone[start:end]
-    other = {3: re.sub(r"^\+[0-9]+[ .-]*", "", text), 0: re.sub("@", " @ ", text)}.get(kind, text)
-    if other != text and len(NO_DIGIT.sub("", other)) >= 9 or kind == 0:
+    others = {3: [re.sub(r"^\+[0-9]+[ .-]*", "", text)],
+              0: [name.replace("@", at) for name in (text, DIGIT.sub("x", text)) for at in (" @ ", "@ ", " @")]}
+    for other in others.get(kind, ()):
+        if kind == 3 and (other == text or len(NO_DIGIT.sub("", other)) < 9):
+            continue
         yield zone[:start] + other + zone[end:], [(kind, start, start + len(other))]
 
 

@@ -137,3 +137,16 @@ def test_personal_data(spark):
         assert set(base.split(",")) - {""} <= set(row.spans.split(","))
     masked = [row.text for row in docs.withColumn("text", pii.masked(field, docs.text)).orderBy("doc_id").limit(len(short)).collect()]
     assert masked[0] == "mail <EMAIL> now" and masked[3] == "card <CARD>." and masked[-1] is None
+
+
+def test_addresses_with_spaces_are_found_in_whole_texts(spark):
+    draw = random.Random(3)  # all addresses are invented
+    name = lambda: "".join(draw.choices("aeioumnrst", k=6))
+    docs = spark.createDataFrame([(i, f"{name()} wrote from {name()}.{i}@mail{i % 9}.example.com on day {name()}") for i in range(200)],
+                                 "doc_id long, text string")
+    field = pii.learn_field(docs)
+    for address in ("john.doe @ example.com", "maria77 @ mail.example.org", "anna @example.net"):
+        text = f"Please write to {address} before noon"
+        assert [text[a:b] for _, a, b in pii.find_spans(text, field)[1]] == [address]
+    for text in ("let us meet @ noon", "a lone @", "@", "follow @someone there"):
+        assert pii.find_spans(text, field)[1] == []
