@@ -28,6 +28,8 @@ TRIGGER = 8
 #: Bytes of phrases in a bucket, about; bounds what a task holds at a time.
 BUCKET_BYTES = 8_000_000
 _PLACE = np.uint64((1 << 24) - 1)
+#: Bytes of a text that are parsed at a time, at most; two such pieces have fewer places than ``_PLACE`` holds.
+PIECE_BYTES = 1 << 22
 
 
 def _eights(data: np.ndarray) -> np.ndarray:
@@ -61,6 +63,23 @@ def gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     return data[np.arange(len(shift)) + shift]
 
 
+def pieces(texts: list[bytes], length: int) -> Iterator[list[tuple[int, int, bytes]]]:
+    """Runs of pieces with each one's text and place in it; long texts are cut.
+
+    Pieces of a text overlap so that every string of ``length`` bytes lies in just one.
+    """
+    run, size = [], 0
+    for number, text in enumerate(texts):
+        for place in range(0, max(1, len(text) - length + 1), PIECE_BYTES):
+            run.append((number, place, text[place:place + PIECE_BYTES + length - 1]))
+            size += len(run[-1][2])
+            if size >= PIECE_BYTES:
+                yield run
+                run, size = [], 0
+    if run:
+        yield run
+
+
 def phrases(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """Triggers of all strings of ``length`` bytes in some texts.
 
@@ -135,12 +154,14 @@ def _bucketed(docs: DataFrame, length: int, buckets: int) -> DataFrame:
         for batch in batches:
             texts, ids = texts_of(batch.column(1)), batch.column(0).to_numpy()
             for start, end in chunks(texts):
-                yield _pack_phrases([t.encode() for t in texts[start:end]], ids[start:end], length, buckets)
+                for together in pieces([t.encode() for t in texts[start:end]], length):
+                    number, places, parts = zip(*together)
+                    yield _pack_phrases(list(parts), ids[start:end][list(number)], np.array(places), length, buckets)
 
     return docs.mapInArrow(run, "bucket long, packed binary")
 
 
-def _pack_phrases(texts: list[bytes], ids: np.ndarray, length: int, buckets: int) -> pa.RecordBatch:
+def _pack_phrases(texts: list[bytes], ids: np.ndarray, offsets: np.ndarray, length: int, buckets: int) -> pa.RecordBatch:
     data, trigger, text, place, count = phrases(texts, length)
     order = np.argsort(trigger)  # equal phrases side by side pack best
     bucket = (trigger[order] >> np.uint64(24)) % np.uint64(buckets)
@@ -152,7 +173,7 @@ def _pack_phrases(texts: list[bytes], ids: np.ndarray, length: int, buckets: int
     for a, b in zip(heads, [*heads[1:], len(bucket)]):
         mine = order[a:b]
         bytes_ = gather(data, begin[text[mine]] + place[mine], count[mine] + length - 1)
-        packed.append(_packed(ids[text[mine]].astype(np.int64), place[mine].astype(np.int64),
+        packed.append(_packed(ids[text[mine]].astype(np.int64), (offsets[text[mine]] + place[mine]).astype(np.int64),
                               count[mine].astype(np.uint8), bytes_))
     return pa.RecordBatch.from_arrays([pa.array(bucket[heads].astype(np.int64) if len(bucket) else [], pa.int64()),
                                        pa.array(packed, pa.binary())], names=["bucket", "packed"])

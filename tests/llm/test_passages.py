@@ -53,6 +53,14 @@ def test_repeats_match_brute_force(docs):
         assert sum(span.end - span.start for span in row.removed) == gone.sum()
 
 
+def test_repeats_are_found_anywhere_in_a_very_long_text(spark):
+    made = np.random.default_rng(5).integers(97, 123, 17_500_000, np.uint8).tobytes().decode()
+    copied = [made[at:at + 80] for at in (5, (1 << 22) - 40, (1 << 24) - 40, 17_400_000)]
+    long = spark.createDataFrame([(1, made), *((i, f"<{text}>") for i, text in enumerate(copied, 2))], "doc_id long, text string")
+    rows = {row.doc_id: row.kept for row in repeats.remove_repeats(long).where("doc_id > 1").collect()}
+    assert rows == {i: b"<>" for i in range(2, 6)}
+
+
 def ngrams(text: str, n: int) -> set:
     words = text.encode().lower().split()
     return set(zip(*(words[i:] for i in range(n)))) if len(words) >= n else {tuple(words)} - {()}
