@@ -31,6 +31,8 @@ COMMON = 1_500_000
 PAIRED = 24
 #: N-grams on one side of a block.
 BLOCK_NGRAMS = 400_000
+#: Documents on one side of a block; a task holds a few matrices of twice as many rows and columns.
+BLOCK_DOCS = 2_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -183,7 +185,8 @@ def _candidate_edges(sets: DataFrame, limit: Threshold) -> DataFrame:
 def _blocks(groups: DataFrame, limit: Threshold) -> DataFrame:
     """Deal each group's sets, in order of size, to pairs of blocks whose sizes can match."""
     in_order = Window.partitionBy("component").orderBy("n", "id").rowsBetween(Window.unboundedPreceding, -1)
-    placed = groups.withColumn("block", F.floor(F.coalesce(F.sum("n").over(in_order), F.lit(0)) / BLOCK_NGRAMS))
+    weight = F.col("n") / BLOCK_NGRAMS + F.lit(1 / BLOCK_DOCS)  # a block is full by n-grams and documents together
+    placed = groups.withColumn("block", F.floor(F.coalesce(F.sum(weight).over(in_order), F.lit(0.0))))
     spans = placed.groupBy("component", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     a, b = spans.alias("a"), spans.alias("b")
     pairs = (a.join(b, F.expr("a.component = b.component and a.block <= b.block"))

@@ -86,6 +86,13 @@ def test_ngram_blocks_keep_groups_together(docs, monkeypatch):
     assert set(ngram_join.near_duplicates(docs).collect()) == whole
 
 
+def test_blocks_hold_few_documents_however_short(spark, monkeypatch):
+    sizes, links = spark.range(900).selectExpr("id", "0L as component", "10L as n"), ngram_join.Threshold(90)
+    monkeypatch.setattr(ngram_join, "BLOCK_DOCS", 100)
+    blocks = ngram_join._blocks(sizes, links).groupBy("first", "second").count().collect()
+    assert len(blocks) > 9 and max(row["count"] for row in blocks) <= 202
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(99, 98), (98, 99), (5, 5)], "u long, v long")
     got = {row.node: row.component for row in connected_components(edges).collect()}
