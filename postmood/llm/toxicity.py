@@ -44,6 +44,8 @@ WORDS = re.compile(r"[^\W\d_]+")
 #: Labelled texts that the lexicon is learned from, at most.
 SAMPLE = 12_000
 STEM_LENGTHS = range(4, 10)
+#: Words too short for a stem stand in the lexicon whole, with a space at their end.
+WHOLE_LENGTHS = range(2, 4)
 LEXICON_SIZE = 2_000
 
 
@@ -76,20 +78,22 @@ class ToxicityModel:
         if self._automaton is None:
             self._automaton = found = ahocorasick.Automaton()
             for stem in self.weights:
-                found.add_word(stem, (stem, len(stem), 0))
+                found.add_word(stem.rstrip(), (stem, len(stem.rstrip()), 0))
             for before, stem in self.exceptions:
-                found.add_word(f"{before} {stem}", (stem, len(stem), len(before) + 1))
+                found.add_word(f"{before} {stem.rstrip()}", (stem, len(stem.rstrip()), len(before) + 1))
             found.make_automaton()
         return self._automaton
 
     def hits(self, text: str) -> list[tuple[int, str]]:
-        """Start and stem of each word that begins with a stem; the heaviest stem of a word counts."""
+        """Start and stem of each word that begins with a stem or is a short one; the heaviest stem of a word counts."""
         if not self.weights:
             return []
         best: dict[int, str] = {}
         excepted: set[int] = set()
         for end, (stem, length, exception) in self.automaton.iter(text):
             start = end - length + 1
+            if stem[-1] == " " and text[end + 1:end + 2].isalpha():
+                continue
             if exception:
                 if start == exception or not text[start - exception - 1].isalpha():
                     excepted.add(start)
@@ -123,6 +127,7 @@ def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 family = min(zlib.crc32(f"{a} {b}".encode()) for a, b in zip(words, [*words[1:], ""]))
                 seen.update((word[:n], toxic, family) for word in set(words)
                             for n in STEM_LENGTHS if len(word) >= n)
+                seen.update((f"{word} ", toxic, family) for word in set(words) if len(word) in WHOLE_LENGTHS)
         columns = list(zip(*seen)) or [(), (), ()]
         yield pa.RecordBatch.from_arrays(
             [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int32()),

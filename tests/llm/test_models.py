@@ -64,6 +64,14 @@ def test_toxicity_on_held_out_texts(texts):
     assert toxicity.learn_toxicity(texts, texts.where("false").select("doc_id", "toxic")).score("anything") < 0.7
 
 
+def test_short_toxic_words_are_learned(texts):
+    short = texts.withColumn("text", F.regexp_replace("text", "blorpface|blorpish|snargle", "zug"))  # an invented insult
+    model = toxicity.learn_toxicity(short, short.where("doc_id % 3 != 1").select("doc_id", "toxic"))
+    scored = short.where("doc_id % 3 = 1").withColumn("score", toxicity.toxicity(model, short.text)).collect()
+    assert [row for row in scored if (row.score >= 0.7) != bool(row.toxic)] == []
+    assert model.hits("zug, zugs and azug") == [(0, "zug ")]
+
+
 def test_exception_phrases_cover_their_hits():
     model = toxicity.ToxicityModel({"trash": 3.0}, {("white", "trash")})
     assert [stem for _, stem in model.hits("trash talk, unwhite trash, white trash, rubtrash")] == ["trash", "trash"]
