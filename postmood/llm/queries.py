@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postmood.llm import bpe, decontamination, language_model, ngram_join, pii, repeats, spotsigs, toxicity, url_filter, warc
+from postmood.llm import (bpe, decontamination, language_model, ngram_join, pii, ranked_search, repeats, spotsigs, toxicity,
+                          url_filter, vector_search, warc, whitening)
 from postmood.llm.common import read_landed
 
 #: Hosts and paths whose verdict is known.
@@ -87,3 +88,18 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold_of("doc_id", 7) == 2
     scored = language_model.score_documents(docs, docs.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def find_like_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products among all embeddings for every hundredth one."""
+    return vector_search.highest_scores(read_landed(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by weighted terms."""
+    return ranked_search.rank_documents(read_landed(spark, data_dir, "documents"), read_landed(spark, data_dir, "benchmark"))
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's place on the eight widest axes of all embeddings, in standard deviations."""
+    return whitening.whiten(read_landed(spark, data_dir, "embeddings"))
