@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postmood.functions.dates import format_created_at
 from postmood.schemas import DECODED
@@ -24,17 +25,28 @@ def payload_text(value: Column | str) -> Column:
     return _col(value).cast("string")
 
 
+# Where the parser leaves a text that it can't read, and its strict settings.
+_BROKEN = "_broken"
+_PARSED = T.StructType([*DECODED.fields, T.StructField(_BROKEN, T.StringType())])
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _BROKEN}
+
+
+def _parsed(text: Column) -> Column:
+    """The fields of a JSON text, read by the letter of the standard."""
+    return F.from_json(text, _PARSED, _STRICT)
+
+
 def is_json_object(value: Column | str) -> Column:
     """True when the value is exactly one JSON object, with nothing before or after it.
 
-    The text is read as the first element of an array with one more: anything
-    but a single complete value then gives another length or no array.  Null
-    values, empty text, truncated JSON, arrays and bare scalars give false; an
-    object may repeat a key.
+    The strict parser rejects single quotes, raw line breaks in strings, ``NaN`` and
+    truncated text, but stops after the first value.  So the text is also read
+    as the first element of an array with one more: anything but a single value
+    then gives another length or no array.  An object may repeat a key.
     """
     text = payload_text(value)
     length = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    return F.coalesce(text.rlike(r"^\s*\{") & (length == 2), F.lit(False))
+    return F.coalesce(text.rlike(r"^\s*\{") & (length == 2) & _parsed(text)[_BROKEN].isNull(), F.lit(False))
 
 
 # Strings of a JSON text, and the stretches between them.
@@ -57,14 +69,22 @@ def decode_payload(value: Column | str) -> Column:
     a struct of nulls.
     """
     text = payload_text(value)
-    plain = F.from_json(text, DECODED)
-    exact = F.from_json(_numbers_as_text(text), DECODED)
+    parsed, exact = _parsed(text), _parsed(_numbers_as_text(text))
     # An object or array in a field comes back as its own text, numbers unquoted.
+    plain = F.struct(*[parsed[f.name].alias(f.name) for f in DECODED.fields])
     fields = F.struct(*[F.when(plain[f.name].rlike(r"^[\[{]"), plain[f.name]).otherwise(exact[f.name])
                         .alias(f.name) for f in DECODED.fields])
     nulls = F.struct(*[F.lit(None).cast("string").alias(f.name) for f in DECODED.fields])
-    decimals = text.rlike(r":\s*-?[0-9]+[.eE]")
-    return F.when(is_json_object(value), F.when(decimals, fields).otherwise(plain)).otherwise(nulls)
+    # The parser would write 1.50 as 1.5 and -0 as 0.
+    rewritten = text.rlike(r":\s*(-?[0-9]+[.eE]|-0)")
+    return F.when(is_json_object(value), F.when(rewritten, fields).otherwise(plain)).otherwise(nulls)
+
+
+def author_of(value: Column | str) -> Column:
+    """The payload's ``author_id`` as text, whether written as a string or a number; null if there is none."""
+    text = payload_text(value)
+    author = F.from_json(text, T.StructType([T.StructField("author_id", T.StringType())]), _STRICT)["author_id"]
+    return F.when(is_json_object(value), author)
 
 
 def shape_payload(id_col: Column | str = "id", created_at: Column | str = "created_at",

@@ -39,7 +39,7 @@ def normalise_label(label: Column) -> Column:
 
 
 # Labels in code-point order, so a label's index orders like the label itself.
-_ORDERED_LABELS = sorted(set(LABEL_SPELLINGS.values()))
+ORDERED_LABELS = sorted(set(LABEL_SPELLINGS.values()))
 
 
 def kept_ratings(ratings: DataFrame) -> DataFrame:
@@ -49,12 +49,12 @@ def kept_ratings(ratings: DataFrame) -> DataFrame:
     minimum per (post, rater) is a fixed-width hash aggregation.
     """
     label = normalise_label(F.col("label"))
-    code = F.array_position(F.array(*[F.lit(x) for x in _ORDERED_LABELS]), label) - 1
+    code = F.array_position(F.array(*[F.lit(x) for x in ORDERED_LABELS]), label) - 1
     packed = -F.unix_micros("rated_at") * 4 + code
     valid = ratings.where(label.isNotNull()).select("post_id", "annotator_id",
                                                     packed.alias("_packed"))
     best = valid.groupBy("post_id", "annotator_id").agg(F.min("_packed").alias("_packed"))
-    names = F.array(*[F.lit(x) for x in _ORDERED_LABELS])
+    names = F.array(*[F.lit(x) for x in ORDERED_LABELS])
     return best.select("post_id", "annotator_id",
                        F.get(names, F.pmod(F.col("_packed"), F.lit(4)).cast("int")).alias("label"),
                        F.timestamp_micros(-F.shiftright("_packed", 2)).alias("rated_at"))

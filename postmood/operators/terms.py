@@ -46,7 +46,8 @@ def words(text: Column) -> Column:
                     lambda w: w != F.lit(""))
 
 
-def _stop_set(stopwords: DataFrame) -> DataFrame:
+def stop_set(stopwords: DataFrame) -> DataFrame:
+    """Lower-case stop words, to be left out by an anti-join."""
     return bounded_broadcast(stopwords.select(F.lower("token").alias("_stop")).distinct())
 
 
@@ -69,7 +70,7 @@ def spelling_counts(counts: DataFrame, stopwords: DataFrame,
     occurrences = counts.select(*by, "_rows", F.explode(words(F.col("_text"))).alias("spelling"))
     occurrences = (occurrences.withColumn("word", F.lower("spelling"))
                    .where(~F.col("word").rlike(ALL_DIGITS)))
-    kept = occurrences.join(_stop_set(stopwords), F.col("word") == F.col("_stop"), "left_anti")
+    kept = occurrences.join(stop_set(stopwords), F.col("word") == F.col("_stop"), "left_anti")
     return kept.groupBy(*by, "word", "spelling").agg(F.sum("_rows").alias("n"))
 
 
@@ -148,7 +149,7 @@ def collocations(texts: DataFrame, stopwords: DataFrame, threshold: float = COLL
              .where(F.col("b").isNotNull()))
     # Stop words are in most pairs: those go before anything is counted or shuffled.
     for side in ("a", "b"):
-        pairs = pairs.join(_stop_set(stopwords), F.col(side) == F.col("_stop"), "left_anti")
+        pairs = pairs.join(stop_set(stopwords), F.col(side) == F.col("_stop"), "left_anti")
     pair_counts = pairs.groupBy("a", "b").agg(F.sum("_rows").alias("c"))
     # Pairs with an all-digit word have no group and drop out here.
     mapped = (pair_counts

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postmood.operators.store_jobs import LOAD_LOG, erase_author, load_dates
 from postmood.operators.posts import store_rows_from_feed
 from postmood.operators.topic_reports import malformed_messages
 from postmood.plans.inputs import feed, lists, messages
-from postmood.session import work_dir
+from postmood.session import new_run_dir, work_dir
 from postmood.sources.store import read_batches, read_store, write_batch
 
 QUARANTINE = T.StructType([
@@ -48,3 +49,21 @@ def quarantine_malformed_messages(spark: SparkSession, data_dir: str) -> DataFra
     target = output_path(spark, data_dir, "quarantine")
     write_batch(malformed_messages(messages(spark, data_dir)), target, 0)
     return read_batches(spark, target, QUARANTINE)
+
+
+def nightly_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every date of the topic that the kept store lacks, and return the log of loads.
+
+    The store and its log stay under the working folder, one pair per input folder.
+    """
+    store, log = (output_path(spark, data_dir, name) for name in ("store-nightly", "load-log"))
+    load_dates(messages(spark, data_dir), lists(spark, data_dir), store, log)
+    return read_batches(spark, log, LOAD_LOG).drop("digest")
+
+
+def erase_author_from_store(spark: SparkSession, data_dir: str, author: str = "1000000000000000007") -> DataFrame:
+    """Load a store, erase one author from it and return what is left."""
+    run = new_run_dir(spark, "erasure")
+    load_dates(messages(spark, data_dir), lists(spark, data_dir), f"{run}/store", f"{run}/log")
+    erase_author(messages(spark, data_dir), f"{run}/store", author)
+    return read_store(spark, f"{run}/store")

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from postmood.operators import classifier as C
 from postmood.operators import ratings as R
 from postmood.operators.feed_reports import earliest_texts
+from postmood.operators.rater_trust import reliability_weighted_labels as weighted_labels
 from postmood.plans.inputs import feed, lists, ratings
 from postmood.session import new_run_dir
+from postmood.sources.store import write_batch
 
 
 def rating_majority_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +27,13 @@ def rater_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rater_drift(ratings(spark, data_dir))
 
 
+def reliability_weighted_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agreed labels that trust careful raters more; each rater's chances go to a table of their own."""
+    labels, chances = weighted_labels(ratings(spark, data_dir))
+    write_batch(chances, new_run_dir(spark, "rater-chances"), 0)
+    return labels
+
+
 def lexicon_vs_ratings_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.lexicon_vs_ratings_confusion(ratings(spark, data_dir), feed(spark, data_dir),
                                           lists(spark, data_dir))

@@ -9,6 +9,7 @@ from postmood.operators import lexicon_reports as L
 from postmood.operators import reports as R
 from postmood.operators import terms as T
 from postmood.operators.enrich import enrich
+from postmood.operators.trends import trending_terms as rising_terms
 from postmood.functions.dates import month_day
 from postmood.plans.inputs import lists, stored_counts, stored_messages, stored_posts, stored_texts
 from postmood.schemas import ENRICHED_COLUMNS
@@ -154,3 +155,8 @@ def explain_post_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which hashtags carry which mood: posts, mean score and label shares per tag."""
     return L.hashtag_sentiment(stored_posts(spark, data_dir))
+
+
+def trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten terms of each day that rose most against the week before."""
+    return rising_terms(stored_texts(spark, data_dir), read_table(spark, data_dir, "stopwords"))

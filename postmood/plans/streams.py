@@ -18,13 +18,14 @@ from postmood.operators.terms import top_terms
 from postmood.plans.inputs import lists
 from postmood.session import ensure_utc, new_run_dir
 from postmood.sources.store import read_store as _read_store
-from postmood.sources.streams import read_feed_stream, read_topic_stream
+from postmood.sources.streams import read_feed_stream, read_rating_stream, read_topic_stream
 from postmood.sources.tables import read_table
 from postmood.streaming import continuous as S
 from postmood.streaming import results
 
 FEED_FILE = "feed_posts.parquet"
 TOPIC_FILE = "topic_messages.parquet"
+RATING_FILE = "rated_posts.parquet"
 PAYLOAD = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("created_at", T.StringType()),
     T.StructField("text", T.StringType()), T.StructField("author_id", T.StringType()),
@@ -115,6 +116,16 @@ def stream_author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.author_sessions(spark, f"{run}/posts")
 
 
+def live_scorer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often raters agree with the scorer, per rating date, kept by streams of ratings and posts."""
+    ensure_utc(spark)
+    run, ratings = new_run_dir(spark, "accuracy"), read_rating_stream(spark, data_dir, RATING_FILE)
+    S.run_to_end(S.rating_stream(ratings, f"{run}/ratings", f"{run}/ratings-checkpoint"))
+    S.run_to_end(S.rated_posts_stream(ratings, _feed(spark, data_dir), lists(spark, data_dir), f"{run}/matched",
+                                      f"{run}/matched-checkpoint"))
+    return results.scorer_accuracy(spark, f"{run}/ratings", f"{run}/matched")
+
+
 def partition_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "progress")
     S.run_to_end(S.partition_progress_stream(_topic(spark, data_dir), f"{run}/progress",

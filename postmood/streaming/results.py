@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postmood.operators.reports import merge_daily_partials
+from postmood.schemas import RATING
 from postmood.sources.store import read_batches
-from postmood.streaming.continuous import DAILY_PARTIALS, HOURLY_PARTIALS
+from postmood.streaming.continuous import DAILY_PARTIALS, HOURLY_PARTIALS, RATED_DELIVERIES
 
 FIRST_MESSAGES = T.StructType([
     T.StructField("id", T.StringType()), T.StructField("timestamp", T.TimestampType()),
@@ -44,6 +45,22 @@ def hourly_windows(spark: SparkSession, target: str) -> DataFrame:
             .agg(F.sum("n").cast("long").alias("n")))
 
 
+def scorer_accuracy(spark: SparkSession, ratings: str, deliveries: str) -> DataFrame:
+    """Per rating date: valid ratings, those whose post has arrived, and how many of these agree with the scorer.
+
+    Equal rows of ratings count once.  A post's label is that of its earliest
+    delivery (ties: smallest text) among all that have arrived.
+    """
+    rated_on = F.to_date("rated_at").alias("rated_on")
+    counted = read_batches(spark, ratings, RATING).distinct().groupBy(rated_on).agg(F.count(F.lit(1)).alias("ratings"))
+    judged = read_batches(spark, deliveries, RATED_DELIVERIES).groupBy(*RATING.names).agg(
+        F.min_by("agrees", F.struct("received_at", "text")).alias("agrees"))
+    matched = judged.groupBy(rated_on).agg(F.count(F.lit(1)).alias("matched"),
+                                           F.avg(F.col("agrees").cast("double")).alias("agree_share"))
+    return counted.join(matched, "rated_on", "left").select(
+        "rated_on", "ratings", F.coalesce("matched", F.lit(0)).alias("matched"), "agree_share")
+
+
 def first_messages(spark: SparkSession, target: str) -> DataFrame:
     """Per post id, its earliest message over every update written."""
     rows = read_batches(spark, target, FIRST_MESSAGES)

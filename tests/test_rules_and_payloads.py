@@ -46,6 +46,12 @@ def test_decoder_cases(spark):
         (b"null", (None, None, None)),
         (None, (None, None, None)),
         (b'{"id": 1, "text": ', (None, None, None)),
+        (b"{'id': 1, 'text': 'x'}", (None, None, None)),
+        (b'{"id": 1, "text": "two\nlines"}', (None, None, None)),
+        (b'{"id": 1, "other": NaN}', (None, None, None)),
+        (b'{"id": 1} {}', (None, None, None)),
+        (b'{"id": -0, "text": "-0"}', ("-0", None, "-0")),
+        (b'{"id": 1.50, "text": "two\\nlines"}', ("1.50", None, "two\nlines")),
     ]
     df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(values)], "i int, value binary")
     out = df.select("i", decode_payload("value").alias("p"), is_json_object("value").alias("o"))
@@ -56,8 +62,7 @@ def test_decoder_cases(spark):
             assert json.loads(decoded[2]) == json.loads(expected[2])
             decoded = decoded[:2] + (expected[2],)
         assert decoded == expected, i
-    assert [got[i][1] for i in range(len(values))] == [True, True, True, True, False, False, False,
-                                                       False, False, False]
+    assert [got[i][1] for i in range(len(values))] == [True] * 4 + [False] * 10 + [True] * 2
 
 
 def test_encode_round_trip_keeps_every_digit(spark):
