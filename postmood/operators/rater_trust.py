@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postmood.operators.lookup import bounded_broadcast
+from postmood.operators.lookup import MAX_BROADCAST_ROWS
 from postmood.operators.materialize import checkpointed
 from postmood.operators.ratings import ORDERED_LABELS, kept_ratings
 
@@ -47,8 +47,9 @@ def _chances(kept: DataFrame, posts: DataFrame) -> DataFrame:
 
 def _probabilities(kept: DataFrame, chances: DataFrame) -> DataFrame:
     """Per post, each label's probability given its raters' chances."""
-    frequency = chances.agg(*_each(lambda a: F.sum(f"p{a}"))).first() or ()
-    weighed = kept.join(bounded_broadcast(chances.select("annotator_id", "chance")), "annotator_id")
+    *frequency, raters = chances.agg(*_each(lambda a: F.sum(f"p{a}")), F.count(F.lit(1))).first()
+    chances = chances.select("annotator_id", "chance")
+    weighed = kept.join(F.broadcast(chances) if raters <= MAX_BROADCAST_ROWS else chances, "annotator_id")
     logs = weighed.groupBy("post_id").agg(
         F.count(F.lit(1)).alias("raters"),
         *_each(lambda a: F.sum(F.log(F.get(F.get("chance", F.col("given")), F.lit(a))))))

@@ -60,6 +60,8 @@ def write_batches(df: DataFrame, target: str, fmt: str = "parquet", writer: Colu
 
 def _write(df: DataFrame, folder: str, fmt: str, *parts: str) -> str:
     attempt = _attempt_id()
+    if parts:  # few files per batch, and several tasks for a large one
+        df = df.hint("rebalance", *parts)
     df.write.mode("errorifexists").format(fmt).partitionBy(*parts).save(f"{folder}/attempt={attempt}")
     _WRITTEN.add(attempt)
     return f"{folder}/attempt={attempt}"
@@ -76,15 +78,15 @@ def _find(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in found or ()]
 
 
-def _attempts(spark: SparkSession, target: str) -> dict[str, list[str]]:
+def _attempts(spark: SparkSession, target: str, batch_id: int | str = "*") -> dict[str, list[str]]:
     """Folders of the committed attempts of every batch ('writer=w/batch_id=n'), oldest first.
 
     Attempts are found by their commit markers, not by their rows, so an empty
     attempt replaces an earlier one like any other.
     """
-    single = [path.rpartition("/")[0] for path in _find(spark, f"{target}/writer=*/batch_id=*/attempt=*/_SUCCESS")]
+    single = [path.rpartition("/")[0] for path in _find(spark, f"{target}/writer=*/batch_id={batch_id}/attempt=*/_SUCCESS")]
     joint = {path.rpartition("/")[0] for path in _find(spark, f"{target}/attempt=*/_SUCCESS")}
-    parts = [path for path in _find(spark, f"{target}/attempt=*/writer=*/batch_id=*") if path.rsplit("/", 2)[0] in joint]
+    parts = [path for path in _find(spark, f"{target}/attempt=*/writer=*/batch_id={batch_id}") if path.rsplit("/", 2)[0] in joint]
     out: dict[str, list[str]] = {}
     for path in sorted(single + parts, key=_attempt_of):
         out.setdefault(batch_key(path), []).append(path)
@@ -96,9 +98,23 @@ def batch_key(path: str) -> str:
     return "/".join(re.search(f"{name}=[^/]*", path)[0] for name in ("writer", "batch_id"))
 
 
-def latest_attempts(spark: SparkSession, target: str) -> list[str]:
-    """Folders of the latest committed attempt of every batch."""
-    return [paths[-1] for _, paths in sorted(_attempts(spark, target).items())]
+def latest_attempts(spark: SparkSession, target: str, batch_id: int | str = "*") -> list[str]:
+    """Folders of the latest committed attempt of every batch, or of one."""
+    return [paths[-1] for _, paths in sorted(_attempts(spark, target, batch_id).items())]
+
+
+def _delete_own(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Delete the attempts among ``paths`` that this process wrote; returns the others."""
+    for path in paths:
+        if _attempt_of(path) in _WRITTEN:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    return [path for path in paths if _attempt_of(path) not in _WRITTEN]
+
+
+def remove_batch(spark: SparkSession, target: str, batch_id: int) -> list[str]:
+    """Delete a batch that is no longer needed, as far as this process wrote it; returns what is left of it."""
+    return _delete_own(spark, [path for paths in _attempts(spark, target, batch_id).values() for path in paths])
 
 
 def remove_replaced(spark: SparkSession, target: str) -> list[str]:
@@ -111,14 +127,7 @@ def remove_replaced(spark: SparkSession, target: str) -> list[str]:
             for path in _find(spark, f"{target}/{pattern}attempt=*/_SUCCESS")}
     left = [path for pattern in ("", "writer=*/batch_id=*/")
             for path in _find(spark, f"{target}/{pattern}attempt=*") if path not in done]
-    for paths in _attempts(spark, target).values():
-        for path in paths[:-1]:
-            if _attempt_of(path) in _WRITTEN:
-                folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-                folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-            else:
-                left.append(path)
-    return left
+    return left + _delete_own(spark, [path for paths in _attempts(spark, target).values() for path in paths[:-1]])
 
 
 def create_store(spark: SparkSession, target: str, schema: T.StructType = STORED, fmt: str = "parquet") -> None:
@@ -127,13 +136,13 @@ def create_store(spark: SparkSession, target: str, schema: T.StructType = STORED
 
 
 def read_batches(spark: SparkSession, target: str, schema: T.StructType = STORED,
-                 fmt: str = "parquet", locate: bool = False) -> DataFrame:
-    """All rows of the latest attempt of every batch, with the given schema.
+                 fmt: str = "parquet", locate: bool = False, batch_id: int | str = "*") -> DataFrame:
+    """All rows of the latest attempt of every batch (or of one), with the given schema.
 
     Only those attempts are listed and read.  A store that does not exist yet
     reads as empty.  With ``locate``, ``writer`` and ``batch_id`` say where each row is kept.
     """
-    folders = latest_attempts(spark, target)
+    folders = latest_attempts(spark, target, batch_id)
     rows = spark.read.schema(schema).format(fmt).load(folders) if folders else spark.createDataFrame([], schema)
     if not locate:
         return rows

@@ -14,11 +14,12 @@ from postmood.operators.posts import published_fields
 from postmood.operators.rules import select_posts
 from postmood.plans.streams import read_published
 from postmood.schemas import ENRICHED_COLUMNS, FEED, MESSAGE
-from postmood.sources.store import read_store, write_batch
+from postmood.sources.store import read_batches, read_store, write_batch
 from postmood.sources.streams import read_feed_stream, read_topic_stream
 from postmood.sources.tables import read_table, word_lists
 from postmood.streaming import continuous as S
 from postmood.streaming import results
+from postmood.streaming.offsets import RANGES, remember, unseen_messages
 
 
 def _split(df, folder, parts=3, order="offset"):
@@ -146,3 +147,29 @@ def test_feed_stream_reads_landed_json(spark, sf_small, tmp_path):
     got = sorted(read_published(spark, topic).collect(), key=repr)
     expected = sorted(published_fields(select_posts(feed)).collect(), key=repr)
     assert got == expected
+
+
+def test_late_copies_are_dropped_and_state_follows_the_gaps(spark, sf_small, tmp_path):
+    # Made-up messages: offsets with gaps, arriving out of order, and copies within and across files.
+    arrivals = [[0, 1, 2, 5], [3, 2, 2, 9], [0, 4, 100_000, 99_999], [5, 9, 100_001]]
+    landing, store, chk = (str(tmp_path / name) for name in ("in", "store", "chk"))
+    words = word_lists(spark, sf_small)
+    for i, offsets in enumerate(arrivals):
+        rows = [(None, b'{"id": %d}' % offset, "social_posts", part, offset, None, 0) for offset in offsets for part in (0, 1)]
+        spark.createDataFrame(rows, MESSAGE).coalesce(1).write.parquet(f"{landing}/f{i}")
+        S.run_to_end(S.enrich_stream(read_topic_stream(spark, landing + "/*"), words, store, chk))  # a restart each time
+        seen = {offset for part in arrivals[:i + 1] for offset in part}
+        got = [row._id for row in read_store(spark, store, keep_id=True).collect()]
+        assert sorted(got) == sorted(f"social_posts/{part}/{offset}" for offset in seen for part in (0, 1))
+    ranges = read_batches(spark, f"{chk}/seen", RANGES, batch_id=len(arrivals) - 1).where("partition = 1").orderBy("first")
+    assert [(row.first, row.last) for row in ranges.select("first", "last").toPandas().itertuples()] == [
+        (0, 5), (9, 9), (99_999, 100_001)]
+
+
+def test_replayed_batch_sees_the_state_before_it(spark, tmp_path):
+    folder = str(tmp_path / "seen")
+    batch = spark.createDataFrame([(None, None, "t", 0, offset, None, 0) for offset in (1, 2, 2)], MESSAGE)
+    for _ in range(2):
+        assert unseen_messages(batch, 0, folder).count() == 2
+        remember(batch, 0, folder)
+    assert unseen_messages(batch, 1, folder).count() == 0
