@@ -13,6 +13,11 @@ whole-stage code generation with no Python in the plan.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+from itertools import groupby
+from os.path import commonprefix
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -93,3 +98,19 @@ def clean_text(c: Column | str) -> Column:
 def split_whitespace(c: Column | str) -> Column:
     """Split on runs of whitespace into non-empty tokens (like Python's str.split())."""
     return F.filter(F.split(_col(c), f"[{WHITESPACE}]+"), lambda t: t != F.lit(""))
+
+
+def longest_of(words: Iterable[str]) -> str:
+    """Pattern that matches the longest of some words that fits.
+
+    Words that begin alike share that part of the pattern, so a search tries few
+    branches at each place, however long the list is.
+    """
+    branches = []
+    for _, alike in groupby(sorted(set(words) - {""}), key=lambda word: word[0]):
+        alike = list(alike)
+        start = commonprefix(alike)
+        longer = [word[len(start):] for word in alike if word != start]
+        more = longest_of(longer) if longer else ""
+        branches.append(re.escape(start) + (f"{more}?" if more and start in alike else more))
+    return f"(?:{'|'.join(branches)})"

@@ -1,81 +1,51 @@
 """A sentiment classifier learned from human majority labels (Spark ML).
 
-Features come from the text alone, through the lexicon scorer: the compound
-scores of the raw and of the cleaned text (the raw text still carries the
-negations and '!' that cleaning removes), the positive and negative valence
-sums, the number of lexicon hits and indicators of the lexicon labels.  A
-multinomial logistic regression learns how these map to what people say,
-in effect re-learning the thresholds and weighting that the fixed rules
-get wrong.  (Hashed word counts were tried as extra features; with a few
-thousand rated posts they overfit and lowered held-out accuracy.)
-Training, saving, loading and
-prediction are Spark ML stages, so the model scores any number of posts in
-parallel.
+Naive Bayes over the words of the text, emoji and the signs '!' and '?'
+included.  It needs no word list, so it also judges posts in languages that the
+lexicon doesn't know.  Only words that a small share of the posts holds count:
+rarer ones say little, and the model stays small whatever the number of posts.
+
+Training, saving, loading and prediction are Spark ML stages, so the model
+labels any number of posts in parallel.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postmood.functions.labels import DEFAULT_THRESHOLD
-from postmood.functions.text import clean_text
 from postmood.operators.materialize import checkpointed
-from postmood.operators.scoring import score_components
-from postmood.sources.tables import WordLists
-
-TREES = 200
-MAX_DEPTH = 4
-SEED = 1
-DENSE = ["raw_score", "raw_positive", "raw_negative", "raw_hits",
-         "clean_score", "clean_positive", "clean_negative", "clean_hits",
-         "raw_pos", "raw_neg", "clean_pos", "clean_neg"]
-
-
-def text_features(df: DataFrame, lists: WordLists) -> DataFrame:
-    """Add the model's input columns, all derived from ``text``."""
-    prepared = df.withColumn("_clean", clean_text(F.col("text")))
-    raw = score_components(prepared, lists, "text", "raw_").withColumnRenamed("text", "_raw_text")
-    clean = score_components(prepared, lists, "_clean", "clean_")
-    out = (prepared.join(raw, F.col("text").eqNullSafe(F.col("_raw_text")), "left")
-           .drop("_raw_text").join(clean, "_clean", "left"))
-    for name in ("raw", "clean"):
-        for part in ("score", "positive", "negative", "hits"):
-            col = f"{name}_{part}"
-            out = out.withColumn(col, F.coalesce(F.col(col).cast("double"), F.lit(0.0)))
-        score = F.col(f"{name}_score").cast("float")
-        out = (out.withColumn(f"{name}_pos", (score >= DEFAULT_THRESHOLD).cast("double"))
-               .withColumn(f"{name}_neg", (score <= -DEFAULT_THRESHOLD).cast("double")))
-    return out
-
-
-def build_pipeline() -> Pipeline:
-    indexer = StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=DENSE, outputCol="features")
-    model = RandomForestClassifier(featuresCol="features", labelCol="label_index",
-                                   predictionCol="_prediction", numTrees=TREES,
-                                   maxDepth=MAX_DEPTH, seed=SEED)
-    return Pipeline(stages=[indexer, assembler, model])
+
+#: Share of the posts that must hold a word before it counts.
+MIN_SHARE = 0.002
+#: A word, or a single sign that carries mood: '!', '?' or a symbol such as an emoji.
+MOOD_TOKEN = r"[\p{L}\p{M}\p{N}_']+|[!?]|\p{S}"
 
 
-def train(labelled: DataFrame, lists: WordLists) -> PipelineModel:
-    """Fit the pipeline on posts with columns (text, label)."""
-    # Every pipeline stage scans the training set; materialise it once.
-    fitted = build_pipeline().fit(checkpointed(text_features(labelled, lists)))
-    labels = fitted.stages[0].labels
-    decoder = IndexToString(inputCol="_prediction", outputCol="predicted", labels=labels)
-    return PipelineModel(stages=fitted.stages + [decoder])
+def mood_tokens(text: Column) -> Column:
+    """Lower-case words and telling signs of a text, after an empty one that every text has."""
+    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(MOOD_TOKEN), F.lit(0))
+    return F.concat(F.array(F.lit("")), F.transform(found, F.lower))
+
+
+def train(labelled: DataFrame) -> PipelineModel:
+    """Fit the model on posts with columns (text, label)."""
+    indexer = StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="keep")
+    words = CountVectorizer(inputCol="tokens", outputCol="features", minDF=MIN_SHARE, binary=True)
+    bayes = NaiveBayes(labelCol="label_index", predictionCol="_prediction")
+    # Every stage reads the training posts; they are prepared once.
+    posts = checkpointed(labelled.select("label", mood_tokens(F.col("text")).alias("tokens")))
+    fitted = Pipeline(stages=[indexer, words, bayes]).fit(posts)
+    decoder = IndexToString(inputCol="_prediction", outputCol="predicted", labels=fitted.stages[0].labels)
+    return PipelineModel(stages=[*fitted.stages[1:], decoder])
 
 
-def predict(model: PipelineModel, posts: DataFrame, lists: WordLists) -> DataFrame:
+def predict(model: PipelineModel, posts: DataFrame) -> DataFrame:
     """Add ``predicted`` to posts with a ``text`` column."""
-    featured = text_features(posts, lists)
-    if "label" not in featured.columns:
-        featured = featured.withColumn("label", F.lit(None).cast("string"))
-    return model.transform(featured)
+    return model.transform(posts.withColumn("tokens", mood_tokens(F.col("text"))))
 
 
 def save(model: PipelineModel, path: str) -> str:

@@ -15,29 +15,25 @@ whose mood their words don't show, and treats a few words specially:
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postmood.functions.labels import label_sentiment
+from postmood.functions.text import longest_of
 from postmood.operators import scoring as S
-from postmood.operators.lookup import bounded_broadcast, collect_bounded
+from postmood.operators.lookup import MAX_BROADCAST_ROWS, bounded_broadcast, collect_bounded
 from postmood.operators.materialize import checkpointed
 from postmood.sources.tables import WordLists
 
 QUESTION_INCREMENT, MANY_QUESTIONS = 0.18, 0.96
-#: Phrases that one pattern may hold; a longer list is an error, not cut.
-MAX_PHRASES = 10_000
 
 
 def joined_phrases(toks: Column, phrases: list[str]) -> Column:
     """Tokens with each run that spells a phrase, in any case, joined by spaces."""
     if not phrases:
         return toks
-    longest_first = sorted((p.split() for p in phrases), key=lambda words: (-len(words), words))
-    spelled = "|".join("\n".join(map(re.escape, words)) for words in longest_first)
-    found = F.regexp_extract_all(F.array_join(toks, "\n"), F.lit(rf"(?iu)(?:{spelled})(?=\n|\z)|[^\n]+"), F.lit(0))
+    spelled = longest_of("\n".join(phrase.split()) for phrase in phrases)
+    found = F.regexp_extract_all(F.array_join(toks, "\n"), F.lit(rf"(?iu){spelled}(?=\n|\z)|[^\n]+"), F.lit(0))
     return F.transform(found, lambda token: F.translate(token, "\n", " "))
 
 
@@ -54,7 +50,7 @@ def adjusted_scores(texts: DataFrame, lists: WordLists, idioms: DataFrame) -> Da
         "w", F.coalesce("idiom", "valence").alias("lex"), "role", "weight")
     words = checkpointed(words)
     phrases = collect_bounded(valued.select("w").union(lists.word_roles.select(F.lower("token")))
-                              .where("w like '% %'").distinct(), MAX_PHRASES)
+                              .where("w like '% %'").distinct(), MAX_BROADCAST_ROWS)
     words, replace_emoji = bounded_broadcast(words), S.emoji_replacer(lists.emoji_names)
 
     text = F.col("text")

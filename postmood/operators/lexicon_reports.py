@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postmood.functions.labels import POSITIVE
 from postmood.functions.text import split_whitespace
-from postmood.operators.lookup import bounded_broadcast, collect_bounded
+from postmood.operators.lookup import bounded_broadcast
 from postmood.operators.reports import WEIGHT
-from postmood.operators.scoring import MAX_EMOJI_ROWS, token_contributions
+from postmood.operators.scoring import token_contributions
 from postmood.operators.topk import top_k_per_group
 from postmood.sources.tables import WordLists
 
@@ -32,22 +34,19 @@ def lexicon_hits_by_label(e: DataFrame, lexicon: DataFrame, k: int = TOP_HITS_PE
 def emoji_sentiment_usage(e: DataFrame, emoji_names: DataFrame) -> DataFrame:
     """Per emoji found in cleaned text: posts using it, their mean score and positive share.
 
-    The emoji list is a fixed-size dictionary (size-checked); each symbol
-    becomes one ``contains`` test, so no pairing of posts with symbols is
-    materialised.
+    Every stretch of a text that begins like a symbol and is as long as one is looked
+    up in the list, so a symbol within a longer one counts too.
     """
-    rows = collect_bounded(emoji_names.select("symbol").where(F.col("symbol").isNotNull())
-                           .distinct(), MAX_EMOJI_ROWS)
-    symbols = sorted(r["symbol"] for r in rows if r["symbol"])
-    if not symbols:
-        return e.sparkSession.createDataFrame(
-            [], "symbol string, posts bigint, mean_polarity double, positive_share double")
-    text = F.col("processed_text")
-    found = F.filter(F.array(*[F.when(text.contains(s), F.lit(s)) for s in symbols]),
-                     lambda x: x.isNotNull())
+    known = emoji_names.select("symbol").where("length(symbol) > 0").distinct()
+    shape = known.agg(F.sort_array(F.collect_set(F.length("symbol"))).alias("sizes"),
+                      F.sort_array(F.collect_set(F.substring("symbol", 1, 1))).alias("starts")).first()
+    text, starts = F.col("processed_text"), "".join(map(re.escape, shape.starts))
+    found = F.array_distinct(F.concat(F.array().cast("array<string>"), *[
+        F.regexp_extract_all(text, F.lit(rf"(?s)(?=([{starts}].{{{size - 1}}}))"), F.lit(1)) for size in shape.sizes]))
     weight = F.col(WEIGHT) if WEIGHT in e.columns else F.lit(1)
     uses = e.where(text.isNotNull()).select(F.explode(found).alias("symbol"), "polarity",
                                             "sentiment", weight.alias("_w"))
+    uses = uses.join(bounded_broadcast(known), "symbol", "left_semi")
     w = F.col("_w")
     return uses.groupBy("symbol").agg(
         F.sum(w).cast("long").alias("posts"),

@@ -27,13 +27,16 @@ hits (plus one row per text) travel past the first join.
 
 from __future__ import annotations
 
+import json
+import re
 import weakref
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postmood.functions.text import split_whitespace
-from postmood.operators.lookup import bounded_broadcast, collect_bounded
+from postmood.functions.text import longest_of, split_whitespace
+from postmood.operators.lookup import MAX_BROADCAST_ROWS, bounded_broadcast, collect_bounded
 from postmood.operators.materialize import checkpointed
 from postmood.sources.tables import WordLists
 
@@ -53,9 +56,6 @@ ROLE_BOOSTER, ROLE_DAMPENER, ROLE_NEGATOR = "booster", "dampener", "negator"
 # Python's string.punctuation: the ASCII punctuation stripped from token ends.
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
-# Most emoji descriptions a scorer will inline into its replace chain.
-MAX_EMOJI_ROWS = 10_000
-
 
 def strip_token_punctuation(token: Column) -> Column:
     """Strip ASCII punctuation from both ends unless <= 2 characters would remain."""
@@ -83,29 +83,32 @@ def tokens(text: Column) -> Column:
     return F.transform(split_whitespace(text), strip_token_punctuation)
 
 
-def emoji_replacer(emoji_names: DataFrame, max_rows: int = MAX_EMOJI_ROWS):
+def emoji_replacer(emoji_names: DataFrame):
     """Return a function replacing each emoji symbol with ' description '.
 
-    The emoji list is a fixed-size dictionary; its size is checked before it
-    is inlined as a chain of ``replace`` calls.  Longer symbols go first so a
-    multi-code-point emoji wins over a symbol it contains.  Texts without any
-    character at or above the smallest symbol's first code point skip the
-    chain entirely.
+    Where symbols overlap, the leftmost and then the longest wins, so an emoji of
+    several code points wins over a symbol it begins with.  The list goes into the
+    expression as one pattern and one map from a symbol's first character to the
+    symbols that begin with it; its size is checked like that of any lookup table.
     """
     rows = collect_bounded(
         emoji_names.select("symbol", "description")
-        .where(F.col("symbol").isNotNull() & (F.length("symbol") > 0)), max_rows)
-    rows = sorted(rows, key=lambda r: (-len(r["symbol"]), r["symbol"]))
+        .where(F.col("symbol").isNotNull() & (F.length("symbol") > 0)), MAX_BROADCAST_ROWS)
     if not rows:
         return lambda c: c
-    lowest = min(ord(r["symbol"][0]) for r in rows)
-    gate = rf"[\x{{{lowest:x}}}-\x{{10ffff}}]"
+    named = defaultdict(dict)
+    for row in rows:
+        named[row.symbol[0]][row.symbol] = f" {row.description or ''} "
+    starts = "".join(map(re.escape, sorted(named)))
+    pieces = F.lit(rf"[^{starts}]+|{longest_of(row.symbol for row in rows)}|[{starts}]")
+    names = F.from_json(F.lit(json.dumps(named)), "map<string,map<string,string>>")
+
+    def spoken(piece: Column) -> Column:
+        return F.coalesce(F.try_element_at(F.try_element_at(names, F.substring(piece, 1, 1)), piece), piece)
 
     def apply(c: Column) -> Column:
-        out = c
-        for r in rows:
-            out = F.replace(out, F.lit(r["symbol"]), F.lit(f" {r['description'] or ''} "))
-        return F.when(c.rlike(gate), out).otherwise(c)
+        found = F.transform(F.regexp_extract_all(c, pieces, F.lit(0)), spoken)
+        return F.when(c.rlike(f"[{starts}]"), F.array_join(found, "")).otherwise(c)
 
     return apply
 
@@ -231,19 +234,6 @@ def compound(sum_valence: Column, bangs: Column, more: Column | None = None) ->
     return F.when(F.coalesce(sum_valence, F.lit(0.0)) == 0, F.lit(0.0)).otherwise(score)
 
 
-def score_components(df: DataFrame, lists: WordLists, text_col: str = "text",
-                     prefix: str = "") -> DataFrame:
-    """Per distinct text: compound score, positive and negative valence sums, hit count."""
-    contributions = token_contributions(df, lists, text_col)
-    c = F.col("contribution")
-    sums = contributions.groupBy(text_col, "_bangs").agg(
-        F.sum(c).alias("_s"), F.sum(F.when(c > 0, c).otherwise(0.0)).alias(f"{prefix}positive"),
-        F.sum(F.when(c < 0, c).otherwise(0.0)).alias(f"{prefix}negative"),
-        F.count("valence").alias(f"{prefix}hits"))
-    return sums.select(F.col(text_col), compound(F.col("_s"), F.col("_bangs")).alias(f"{prefix}score"),
-                       f"{prefix}positive", f"{prefix}negative", f"{prefix}hits")
-
-
 def score_texts(df: DataFrame, lists: WordLists, text_col: str = "text",
                 out_col: str = "polarity") -> DataFrame:
     """Score each distinct non-null value of ``text_col``.

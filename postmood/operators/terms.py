@@ -36,6 +36,8 @@ ALL_DIGITS = r"^\p{Nd}+$"
 COLLOCATION_THRESHOLD = 30.0
 TOP_TERMS = 200
 TOP_TERMS_PER_LABEL = 50
+#: Items that a frequent-item sketch tracks (its error is about 3 in that many), and spellings read from one.
+SKETCH_ITEMS, SKETCH_SPELLINGS = 20_000, 10_000
 _FLOOR = 1e-10
 
 
@@ -188,12 +190,22 @@ def top_terms(texts: DataFrame, stopwords: DataFrame, k: int = TOP_TERMS,
 
 def approx_top_terms(texts: DataFrame, stopwords: DataFrame, k: int = TOP_TERMS,
                      text_col: str = "processed_text") -> DataFrame:
-    """The k most frequent word groups with their counts.
+    """The k most frequent word groups with estimated counts, from one pass over the texts.
 
-    Counts come from one partially aggregated pass (map-side combining keeps
-    each task's state to its distinct words), so they are exact, which is
-    within any error bound the approximate report allows.
+    Two frequent-item sketches of fixed size count the groups and their spellings;
+    tasks keep one of each, and Spark merges them.  A count is wrong by less than a
+    thousandth of all words.  A group without any frequent spelling is reported in
+    its folded form.
     """
-    grouped, _ = word_groups(text_counts(texts, text_col), stopwords)
-    return (grouped.orderBy(F.desc("n"), F.asc("term")).limit(k)
-            .select("term", F.col("n").cast("long").alias("n")))
+    spelling = F.explode(words(F.col(text_col))).alias("spelling")
+    found = texts.select(spelling).withColumn("word", F.lower("spelling")).where(~F.col("word").rlike(ALL_DIGITS))
+    kept = found.join(stop_set(stopwords), F.col("word") == F.col("_stop"), "left_anti")
+    # A plural and its singular share this form, and no other words do.
+    folded = kept.select("spelling", F.regexp_replace("word", "(?<=[^s])s$", "").alias("word"))
+    sketch = lambda of, count: F.expr(f"approx_top_k({of}, {count}, {SKETCH_ITEMS})")
+    top = checkpointed(folded.agg(sketch("word", k).alias("groups"), sketch("spelling", SKETCH_SPELLINGS).alias("spellings")))
+    form = F.regexp_replace(F.lower("s.item"), "(?<=[^s])s$", "")
+    spelled = (top.select(F.explode("spellings").alias("s")).groupBy(form.alias("word"))
+               .agg(F.min_by("s.item", F.struct(-F.col("s.count"), F.col("s.item"))).alias("spelling")))
+    groups = top.select(F.explode("groups").alias("g")).select(F.col("g.item").alias("word"), F.col("g.count").alias("n"))
+    return groups.join(spelled, "word", "left").select(F.coalesce("spelling", "word").alias("term"), "n")

@@ -50,21 +50,17 @@ def _is_held_out(post_id: str = "post_id"):
 
 def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on posts with post_id % 5 != 0, save the model, predict the held-out posts."""
-    words = lists(spark, data_dir)
     posts = R.labelled_posts(ratings(spark, data_dir), feed(spark, data_dir))
-    model = C.train(posts.where(~_is_held_out()), words)
-    path = C.save(model, new_run_dir(spark, "sentiment-model"))
-    held_out = posts.where(_is_held_out())
-    return C.predict(C.load(path), held_out, words).select("post_id", "predicted")
+    path = C.save(C.train(posts.where(~_is_held_out())), new_run_dir(spark, "sentiment-model"))
+    return C.predict(C.load(path), posts.where(_is_held_out())).select("post_id", "predicted")
 
 
 def classify_feed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on every agreed-label post, save the model and label each feed post."""
-    words = lists(spark, data_dir)
     posts = R.labelled_posts(ratings(spark, data_dir), feed(spark, data_dir))
-    path = C.save(C.train(posts, words), new_run_dir(spark, "sentiment-model"))
+    path = C.save(C.train(posts), new_run_dir(spark, "sentiment-model"))
     texts = earliest_texts(feed(spark, data_dir), non_null_text=True)
-    return C.predict(C.load(path), texts, words).select("id", "predicted")
+    return C.predict(C.load(path), texts).select("id", "predicted")
 
 
 # Reference SQL (DuckDB dialect) for the rating jobs; the tests compare against it.

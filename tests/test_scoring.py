@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postmood.functions.labels import format_percent, label_sentiment
-from postmood.operators.scoring import score_texts
+from postmood.operators.scoring import emoji_replacer, score_texts
 from postmood.sources.tables import WordLists
 
 LEXICON = {"good": 2.0, "great": 3.0, "love": 3.0, "hope": 2.0, "peace": 2.5, "win": 2.5,
@@ -83,3 +83,16 @@ def test_percent_ties_to_even(spark):
     df = spark.createDataFrame([(1 / 8,), (3 / 8,), (0.5,), (None,)], "s double")
     assert [r.p for r in df.select(format_percent("s").alias("p")).collect()] == [
         "12%", "38%", "50%", None]
+
+
+def test_emoji_lists_of_any_size(spark):
+    """The symbols are made up for the test; some begin with, or are part of, another one."""
+    symbols = {chr(0x1F000 + i) + chr(0x1F000 + j): f"pair {i} {j}" for i in range(150) for j in range(134)}
+    symbols |= {chr(0x1F000): "single", "1️⃣": "keycap one", "]": "closing"}
+    replace = emoji_replacer(spark.createDataFrame(list(symbols.items()), "symbol string, description string"))
+    first, second, third = chr(0x1F000), chr(0x1F001), chr(0x1F000 + 140)
+    cases = {f"a{first}{second}b": "a pair 0 1 b", f"{first}{first}{first}": " pair 0 0  single ", f"{second}": second,
+             f"1 {first}{third}\n": f"1  single {third}\n", "1️⃣]": " keycap one  closing ", "plain": "plain", "": ""}
+    rows = spark.createDataFrame([(text,) for text in [*cases, None]], "text string")
+    got = {row.text: row.out for row in rows.select("text", replace(F.col("text")).alias("out")).collect()}
+    assert got == cases | {None: None}
