@@ -3,14 +3,15 @@
 Documents are rows and n-grams columns of an incidence matrix; the product of
 the matrix with its transpose holds all overlaps.  Only parts of it are
 computed: equal rows are merged; rows that can reach the threshold must share
-one of their rarest n-grams, and enough of them for their sizes; the groups that
-remain are multiplied in blocks.  Blocks hand on only enough links to keep their
-documents connected, so results stay in proportion to the input.
+about half of a list of their rarest n-grams; the groups that remain are
+multiplied in blocks.  Blocks hand on only enough links to keep their documents
+connected, so results stay in proportion to the input.
 """
 
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,12 +28,14 @@ from postmood.llm.components import connected_components
 ORDER_SAMPLE = 20_000
 #: Common n-grams that tasks know, at most (8 bytes each).
 COMMON = 1_500_000
-#: Documents sharing a rare n-gram up to which all their pairs are counted; beyond, neighbours by size are linked.
-PAIRED = 24
+#: Documents sharing an n-gram up to which all their pairs are counted; an n-gram of more documents is a crowded one.
+PAIRED = 12
 #: N-grams on one side of a block.
 BLOCK_NGRAMS = 400_000
 #: Documents on one side of a block; a task holds a few matrices of twice as many rows and columns.
 BLOCK_DOCS = 2_000
+#: Parts that the sets of one size in a group are ordered in.
+PARTS = 256
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -94,9 +97,13 @@ class Threshold:
         """Least overlap of linked sets of these sizes."""
         return -(-self.percent * (a + b) // (100 + self.percent))
 
-    def prefix(self, size: int) -> int:
-        """So many of a set's first n-grams include one of every linked set's."""
-        return size - -(-self.percent * size // 100) + 1
+    def listed(self, size: int) -> int:
+        """N-grams in a set's list: twice as many as a linked set can lack, and two more."""
+        return min(size, 2 * (size - -(-self.percent * size // 100) + 1))
+
+    def lacking(self, size: str) -> str:
+        """SQL for how many n-grams of a set of this size a linked one can lack."""
+        return f"({size} - ({self.percent} * {size} + 99) div 100)"
 
 
 def _rarest(hashes: np.ndarray, common: np.ndarray, count: int) -> np.ndarray:
@@ -160,33 +167,51 @@ def _links(sets: list[np.ndarray], ids: list[int], side: np.ndarray, limit: Thre
 
 
 def _candidate_edges(sets: DataFrame, limit: Threshold) -> DataFrame:
-    """Edges between sets such that every linked pair is connected through them."""
-    by_ngram = Window.partitionBy("ngram")
-    in_order = by_ngram.orderBy("n", "id")
-    found = (sets.select("id", "n", F.size("rarest").alias("p"), F.explode("rarest").alias("ngram"))
-             .withColumn("holders", F.count(F.lit(1)).over(by_ngram)).where("holders > 1")
-             .withColumn("before", F.lag(F.struct("id", "n")).over(in_order))
-             .withColumn("wide", F.col("holders") > PAIRED)
-             .withColumn("n_wide", F.sum(F.col("wide").cast("int")).over(Window.partitionBy("id"))).checkpoint())
-    fits = lambda small, large: F.col(small) * 100 >= F.col(large) * limit.percent
-    chained = found.where("wide and before is not null").where(fits("before.n", "n")).select(
-        F.col("before.id").alias("u"), F.col("id").alias("v"))
-    a, b = found.where("not wide").alias("a"), found.where("not wide").alias("b")
-    counted = (a.join(b, F.expr("a.ngram = b.ngram and (a.n < b.n or a.n = b.n and a.id < b.id)")).where(fits("a.n", "b.n"))
+    """Edges between sets such that every linked pair is connected through them.
+
+    Lists follow one order of all n-grams.  Of two linked sets, take the one whose
+    list ends first: what the other one has of that list is in both lists, and it
+    lacks few.  So the lists share many n-grams.  If all of those are crowded, both
+    lists must be full of crowded n-grams; such sets meet at each of them.  Sets
+    that share a passage with many others, but nothing else, have too few.
+    """
+    rows = sets.select("id", "n", F.explode("rarest").alias("ngram"))
+    holders = rows.groupBy("ngram").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    held = (rows.join(holders, "ngram").withColumn("crowded", F.col("holders") > PAIRED)
+            .withColumn("crowds", F.sum(F.col("crowded").cast("int")).over(Window.partitionBy("id"))))
+    # What a linked set must share of this one's list, and the least that any linked set's list can ask for.
+    smaller = f"(({limit.percent} * n + 99) div 100)"
+    must = lambda size: F.expr(f"least({size}, 2 * {limit.lacking(size)} + 2) - {limit.lacking(size)}")
+    held = held.select("id", "n", "ngram", "crowded", (must("n") - F.col("crowds")).alias("wanted"),
+                       (F.col("crowds") >= must(smaller)).alias("meets")).checkpoint()
+
+    # Sizes of linked sets differ by one step at most, so the sets meet at one of two steps.
+    step = F.floor(F.log("n") / (max(math.log(100 / limit.percent), 1e-9) * 1.000001))
+    meeting = held.where("crowded and meets").select("id", "ngram", F.explode(F.array(step, step + 1)).alias("step"))
+    chained = (meeting.join(meeting.groupBy("ngram", "step").agg(F.min("id").alias("u")), ["ngram", "step"])
+               .where("id != u").select("u", F.col("id").alias("v")).distinct())
+
+    a, b = held.where("not crowded").alias("a"), held.where("not crowded").alias("b")
+    counted = (a.join(b, F.expr("a.ngram = b.ngram and (a.n < b.n or a.n = b.n and a.id < b.id)"))
+               .where(F.expr(f"a.n * 100 >= b.n * {limit.percent}"))
                .groupBy(F.col("a.id").alias("u"), F.col("b.id").alias("v"))
-               .agg(F.count(F.lit(1)).alias("shared"), *(F.max(f"{s}.{c}").alias(f"{c}_{s}") for s in "ab" for c in ("n", "p", "n_wide"))))
-    # N-grams that a set has and the other lacks are few in linked pairs, also among the rarest.
-    least = F.ceil((F.col("n_a") + F.col("n_b")) * limit.percent / (100 + limit.percent) - 1e-9)
-    at_most = F.col("shared") + F.least("n_wide_a", "n_wide_b")
-    paired = counted.where((F.col("p_a") - at_most <= F.col("n_a") - least) | (F.col("p_b") - at_most <= F.col("n_b") - least))
-    return chained.unionByName(paired.select("u", "v"))
+               .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("a.wanted", "b.wanted")).alias("wanted")))
+    return chained.unionByName(counted.where("shared >= wanted").select("u", "v"))
 
 
 def _blocks(groups: DataFrame, limit: Threshold) -> DataFrame:
     """Deal each group's sets, in order of size, to pairs of blocks whose sizes can match."""
-    in_order = Window.partitionBy("component").orderBy("n", "id").rowsBetween(Window.unboundedPreceding, -1)
-    weight = F.col("n") / BLOCK_NGRAMS + F.lit(1 / BLOCK_DOCS)  # a block is full by n-grams and documents together
-    placed = groups.withColumn("block", F.floor(F.coalesce(F.sum(weight).over(in_order), F.lit(0.0))))
+    # A block is full by n-grams and documents together.  Each set's place in its group is found from the sizes of
+    # the parts before its own, so no task orders a whole group.
+    weight = F.col("n") / BLOCK_NGRAMS + F.lit(1 / BLOCK_DOCS)
+    cell = ["component", "n", "part"]
+    groups = groups.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS)))
+    parts = groups.groupBy(cell).agg((F.count(F.lit(1)) * weight).alias("fills"))
+    before = Window.partitionBy("component").orderBy("n", "part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(*cell, F.coalesce(F.sum("fills").over(before), F.lit(0.0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy(cell).orderBy("id")) - 1
+    placed = groups.withColumn("place", place).join(parts, cell).select(
+        "id", "n", "component", F.floor(F.col("start") + F.col("place") * weight + 1e-9).alias("block"))
     spans = placed.groupBy("component", "block").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     a, b = spans.alias("a"), spans.alias("b")
     pairs = (a.join(b, F.expr("a.component = b.component and a.block <= b.block"))
@@ -217,7 +242,7 @@ def near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90, key: str = "
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(start, end - start), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                    pa.array([_rarest(s, common.value, limit.prefix(len(s))).view(np.int64) if len(s) else None
+                    pa.array([_rarest(s, common.value, limit.listed(len(s))).view(np.int64) if len(s) else None
                               for s in sets], pa.list_(pa.int64()))], names=["id", "n", "digest", "rarest"])
 
     described = docs.mapInArrow(describe, "id long, n long, digest binary, rarest array<long>").checkpoint()
