@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postmood.llm import lexicon_automaton
-from postmood.llm.common import append_columns, chunks, count_words, texts_of
+from postmood.llm.common import append_columns, chunks, count_words, most_frequent, texts_of
+from postmood.operators.materialize import checkpointed
 
 #: The split pattern of byte-level BPE: contractions, letters, digits, other signs, white space.
 WORDS = regex.compile(
@@ -227,11 +228,10 @@ def frequent_words(docs: DataFrame, limit: int, text: str = "text") -> list[str]
     them, with the blank before them, are then split further here.
     """
     counts: Counter = Counter()
-    top = count_words(docs, str.split, text).orderBy(F.desc("n"), "word").limit(limit)
-    for row in top.collect():
+    for row in most_frequent(checkpointed(count_words(docs, str.split, text)), limit).collect():
         for word in split_words(" " + row.word):
             counts[word] += row.n
-    return [word for word, _ in counts.most_common(limit)]
+    return sorted(counts, key=lambda word: (-counts[word], word))[:limit]
 
 
 def ship_lexicon(spark: SparkSession, words: list[str], tokenizer: Tokenizer) -> str:

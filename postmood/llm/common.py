@@ -89,3 +89,26 @@ def count_words(df: DataFrame, split: Callable[[str], list], text: str = "text")
 
     return (df.select(text).mapInArrow(run, "word string, n long")
             .groupBy("word").agg(F.sum("n").alias("n")))
+
+
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """The most frequent words of ``count_words``, at most ``limit``, for use on the driver.
+
+    A histogram of the counts gives the cut-off first, so tasks hand on no word
+    that is not wanted.  Words beyond the limit are left out with all that are about
+    as frequent, within a twentieth.
+    """
+    level = F.floor(F.log2("n") * 16)
+    room, lowest = limit, None
+    for row in sorted(counts.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("words")).collect(), reverse=True):
+        room -= row.words
+        if room < 0:
+            break
+        lowest = row.level
+    return counts.where(level >= lowest) if lowest is not None else counts.limit(0)
+
+
+def chosen_by_hash(df: DataFrame, size: int, *columns: str) -> DataFrame:
+    """About ``size`` rows, the same ones on every run, or all if there are fewer; distinct in some columns."""
+    share = size / max(1, df.count())
+    return df if share >= 1 else df.where(F.pmod(F.xxhash64(*columns), F.lit(1 << 40)) < int(share * (1 << 40)))

@@ -30,8 +30,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from postmood.llm.common import chunks, texts_of
 
 K1, B = 1.2, 0.75
-#: Test items in one index; larger benchmarks take one pass over the texts for each such part.
-PART = 20_000
+#: Characters of test items in one index, about; larger benchmarks take one pass over the texts for each such part.
+PART_CHARS = 8_000_000
 BLOCK = 16
 PASSAGE = 128
 #: Words in a piece of an item, at most; as passages start every 64 words, one of them holds all of it.
@@ -71,19 +71,6 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - (lengths.cumsum() - lengths), lengths)
 
 
-class Postings:
-    """For each word, the places (pieces or blocks) where it scores, and how much."""
-
-    def __init__(self, words: int, word: np.ndarray, place: np.ndarray, impact: np.ndarray) -> None:
-        order = np.argsort(word, kind="stable")
-        self.ends = np.searchsorted(word[order], np.arange(words + 1))
-        self.place, self.impact = place[order], impact[order]
-
-    def add_up(self, words: np.ndarray, places: int) -> np.ndarray:
-        at = _ranges(self.ends[words], self.ends[words + 1])
-        return np.bincount(self.place[at], self.impact[at], places)
-
-
 class BenchmarkIndex:
     """BM25 postings of test items' pieces, with each word's maximum in each block of them."""
 
@@ -107,13 +94,15 @@ class BenchmarkIndex:
                 impact.append(idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * len(words) / mean)))
         word, piece, impact = np.array(word, np.int64), np.array(piece, np.int64), np.array(impact, np.float64)
         n = len(self.vocabulary)
-        self.pieces = Postings(n, word, piece, impact)
-        blocks, inverse = np.unique(word << 32 | piece // BLOCK, return_inverse=True)
-        best = np.zeros(len(blocks))
-        np.maximum.at(best, inverse, impact)
-        self.blocks = Postings(n, blocks >> 32, blocks & 0xFFFFFFFF, best)
+        # Postings lie by word and block, so those of one word in one block are read alone.
+        order = np.argsort(word << 32 | piece, kind="stable")
+        word, self.piece, self.impact = word[order], piece[order], impact[order]
+        self.held, starts = np.unique(word << 32 | self.piece // BLOCK, return_index=True)
+        self.starts = np.append(starts, len(word))
+        self.best = np.maximum.reduceat(self.impact, starts) if len(word) else self.impact
+        self.ends = np.searchsorted(self.held, np.arange(n + 1) << 32)
         self.most = np.zeros(n + 1)  # the last place stands for words of no item
-        np.maximum.at(self.most, word, impact)
+        np.maximum.at(self.most, word, self.impact)
         own = np.bincount(piece, impact, len(pieces))
         self.thresholds = np.where(own > 0, share * own, np.inf)
         self.least = np.minimum.reduceat(self.thresholds, np.arange(0, len(pieces), BLOCK)) if pieces else np.full(1, np.inf)
@@ -133,25 +122,39 @@ class BenchmarkIndex:
             words = words[words < len(self.vocabulary)]
             if self.most[words].sum() < self.least.min():
                 continue
-            promising = self.blocks.add_up(words, len(self.least)) >= self.least
-            if promising.any():
-                scores = self.pieces.add_up(words, len(self.owner))
-                reached = (scores >= self.thresholds) & promising.repeat(BLOCK)[:len(scores)]
-                for piece in np.flatnonzero(reached).tolist():
-                    item = int(self.owner[piece])
-                    found[item] = max(found.get(item, 0.0), float(scores[piece]))
+            at = _ranges(self.ends[words], self.ends[words + 1])
+            bounds = np.bincount(self.held[at] & 0xFFFFFFFF, self.best[at], len(self.least))
+            promising = np.flatnonzero(bounds >= self.least)
+            if len(promising):
+                pieces, scores = self.scores(words, promising)
+                for piece, score in zip(pieces.tolist(), scores.tolist()):
+                    if score >= self.thresholds[piece]:
+                        item = int(self.owner[piece])
+                        found[item] = max(found.get(item, 0.0), score)
         return found
 
+    def scores(self, words: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pieces of some blocks that hold any of the words, with their scores."""
+        wanted = (words[:, None] << 32 | blocks).ravel()
+        at = np.searchsorted(self.held, wanted)
+        at = at[self.held[np.minimum(at, len(self.held) - 1)] == wanted]
+        postings = _ranges(self.starts[at], self.starts[at + 1])
+        pieces, inverse = np.unique(self.piece[postings], return_inverse=True)
+        return pieces, np.bincount(inverse, self.impact[postings], len(pieces))
+
     def overlaps(self, item: int, text_runs: set[tuple], codes: np.ndarray) -> tuple[float, float]:
         """Shares of the question's and of the answer's runs that a text contains.
 
         If a text holds a short one with a single word changed, the share of equal words counts.
+        Three or four words must stand together; one or two words must be the whole text.
         """
         shares = []
         for part, words in self.parts[item]:
             share = len(part & text_runs) / max(1, len(part))
             if share < 1 and RUN <= len(words) <= SHORT and most_equal(words, codes) == len(words) - 1:
                 share = max(share, 1 - 1 / len(words))
+            elif 3 <= len(words) < RUN:
+                share = float(most_equal(words, codes) == len(words))
             shares.append(share)
         return tuple(shares)
 
@@ -171,7 +174,7 @@ class BenchmarkIndex:
 def _indexes(benchmark: DataFrame, share: float, item_key: str, item_text: str) -> Iterator[Broadcast]:
     """Indexes over the benchmark's items, each of a bounded part of them."""
     items = benchmark.select(F.col(item_key).alias("id"), F.col(item_text).alias("text")).where("trim(text) != ''")
-    parts = -(-items.count() // PART)
+    parts = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS)
     for part in range(parts):
         mine = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == part).collect()
         if mine:
@@ -186,7 +189,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.6, over
     An item is retrieved for a passage that reaches ``share`` of the own score of
     the item or, if it is long, of one of its pieces, and reported if the text holds at least ``overlap`` of the five-word
     runs of its question (first two thirds) and of its answer (the rest); in short
-    ones a single word may differ.  Signs and case don't count.  Null and empty
+    ones a single word may differ.  Items of three or four words must occur as they
+    are, and shorter ones must be the whole text.  Signs and case don't count.  Null and empty
     texts and items match nothing; repeated rows are each reported.
     Overlapping passages of 128 words cover the whole text.
     """

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postmood.llm.common import chunks, count_words, texts_of
+from postmood.llm.common import chunks, count_words, most_frequent, texts_of
 
 HIDDEN = 24
 CLASSES, CLASS_WORDS = 32, 48
@@ -240,10 +240,10 @@ class Vocabulary:
 
 def _count_vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
     """Gather the frequent words and the totals; the end of a text counts as a word."""
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS - 1).toArrow()
+    top = most_frequent(counts, KNOWN_WORDS - 1).toArrow()
     words = [(END, texts)] if texts else []
     words += [(w.encode(), n) for w, n in zip(top["word"].to_pylist(), top["n"].to_pylist())]
-    words.sort(key=lambda item: -item[1])
+    words.sort(key=lambda item: (-item[1], item[0]))
 
     def classed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -313,10 +313,11 @@ def score_documents(docs: DataFrame, train: DataFrame, key: str = "doc_id", text
     spark = docs.sparkSession
     train = train.select(F.col(text).alias("text"))
     counts = count_words(train, lambda t: t.encode().lower().split()).checkpoint()
-    vocabulary = _count_vocabulary(counts, train.count())
+    texts = train.count()
+    vocabulary = _count_vocabulary(counts, texts)
     shared = spark.sparkContext.broadcast(vocabulary)
     network = RecurrentNetwork()
-    sample = train.withColumn("order", F.xxhash64("text")).orderBy("order").limit(SEED_TEXTS).select("text").collect()
+    sample = train.sample(min(1.0, SEED_TEXTS / max(1, texts)), seed=5).collect()
     starts, codes, _, _ = vocabulary.encode([row.text or "" for row in sample])
     seed = np.split(codes, starts[1:]) if sample else []
     windows = 1 + sum(map(len, seed)) // (WINDOW * LANES)

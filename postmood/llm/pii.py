@@ -22,6 +22,9 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postmood.llm.common import chosen_by_hash
+from postmood.operators.materialize import checkpointed
+
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # kind, start, end
 
@@ -68,7 +71,8 @@ WORD_AFTER = re.compile(r"[ \n\t]{1,3}[^ \n\t]+")
 #: Tokens in one segment, at most.
 LONGEST = 14
 FEATURES = 1 << 14
-REACH = 64
+#: Characters that a zone reaches beyond a digit or at sign, where no white space ends it.
+REACH = 256
 #: Log-odds over leaving a segment out that an added span needs.
 MARGIN = 3.0
 
@@ -222,16 +226,15 @@ def _rewritten(zone: str, spans: list[Span]) -> Iterator[tuple[str, list[Span]]]
 
 
 def learn_field(docs: DataFrame, text: str = "text", sample: int = 1_500) -> SegmentField:
-    """Train the field on at most ``sample`` zones, chosen by hash, marked by the patterns."""
+    """Train the field on about ``sample`` zones, chosen by hash, marked by the patterns."""
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"zone": [value[a:b][:200] for value in batch["text"] if value for a, b in zones(value)]},
                                dtype="object")
 
-    rows = (docs.select(F.col(text).alias("text")).mapInPandas(gather, "zone string").distinct()
-            .orderBy(F.xxhash64("zone"), "zone").limit(sample).collect())
+    found = checkpointed(docs.select(F.col(text).alias("text")).mapInPandas(gather, "zone string").distinct())
     examples = []
-    for row in rows:
+    for row in sorted(chosen_by_hash(found, sample, "zone").collect()):
         spans = pattern_spans(row.zone)
         examples.append((row.zone, spans))
         examples.extend(_rewritten(row.zone, spans))

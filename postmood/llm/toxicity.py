@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -26,34 +27,37 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postmood.llm.common import texts_of
+from postmood.llm.common import chosen_by_hash, texts_of
 
-#: Letters of Cyrillic, Greek and full-width script that look like Latin ones.
+#: Letters of Cyrillic and Greek script that look like Latin ones.
 LOOKALIKES = {"а": "a", "в": "b", "с": "c", "е": "e", "һ": "h", "і": "i", "ј": "j", "к": "k", "м": "m",
               "о": "o", "р": "p", "ѕ": "s", "т": "t", "у": "y", "х": "x",
               "α": "a", "ε": "e", "ι": "i", "κ": "k", "ν": "v", "ο": "o", "ρ": "p", "τ": "t", "υ": "u"}
-LOOKALIKES |= {chr(0xFF41 + i): chr(0x61 + i) for i in range(26)}
 #: Digits and signs written for letters; they count only next to a letter.
 SUBSTITUTES = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"})
 FOLDED = str.maketrans(LOOKALIKES)
-FOREIGN = re.compile(f"[{''.join(LOOKALIKES)}]")
+#: Combining marks, and signs without width that hide in words.
+UNSEEN = re.compile("[\u0300-\u036f\u00ad\u200b-\u200f\u2060-\u2064\ufe00-\ufe0f\ufeff]+")
 MIXED = re.compile(r"[^\W\d_][013457@$]|[013457@$][^\W\d_]")
 MIXED_WORD = re.compile(r"(?=[013457@$]*[^\W\d_])[^\W_]*(?:[@$]+[^\W_]+)*")
 WORDS = re.compile(r"[^\W\d_]+")
 
-#: Labelled texts that the lexicon is learned from, at most.
+#: Labelled texts that the lexicon is learned from, about.
 SAMPLE = 12_000
 STEM_LENGTHS = range(4, 10)
 #: Words too short for a stem stand in the lexicon whole, with a space at their end.
 WHOLE_LENGTHS = range(2, 4)
-LEXICON_SIZE = 2_000
 
 
 def fold(text: str) -> str:
-    """Lower case, with look-alike letters and letter-like digits replaced."""
+    """Lower case, with look-alike letters and letter-like digits replaced.
+
+    Accents and signs without width go; letters of mathematical, full-width and
+    similar alphabets become plain ones.
+    """
+    if not text.isascii():
+        text = UNSEEN.sub("", unicodedata.normalize("NFKD", text)).lower().translate(FOLDED)
     text = text.lower()
-    if FOREIGN.search(text):
-        text = text.translate(FOLDED)
     if MIXED.search(text):
         text = MIXED_WORD.sub(lambda m: m[0].translate(SUBSTITUTES), text)
     return text
@@ -141,8 +145,7 @@ def _weigh(stems: DataFrame, families: dict[int, int]) -> dict[str, float]:
     t, c = F.col("t") + 0.5, F.col("c") + 0.5
     weight = (F.log(t / (toxic + 1)) - F.log(c / (other + 1)) - F.sqrt(1 / t + 1 / c))
     rows = (stems.groupBy("stem").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
-            .where(F.col("t") >= least).withColumn("weight", weight).where("weight > 1")
-            .orderBy(F.desc(F.col("weight") * F.col("t")), "stem").limit(LEXICON_SIZE).collect())
+            .where(F.col("t") >= least).withColumn("weight", weight).where("weight > 1").collect())
     weights = {row.stem: row.weight for row in rows}
     return {stem: w for stem, w in weights.items()  # a longer stem stays if it says clearly more
             if not any(weights.get(stem[:n], -9.0) > w - 0.7 for n in range(4, len(stem)))}
@@ -168,18 +171,17 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE,
                    key: str = "doc_id", text: str = "text") -> ToxicityModel:
-    """Learn a model from at most ``sample`` labelled texts, chosen by a hash of their ids.
+    """Learn a model from about ``sample`` labelled texts, chosen by a hash of their ids.
 
     ``labels`` has the key and ``toxic`` (0 or 1); rows without a label are left
     out.  Without toxic examples the lexicon is empty and all scores are low.
     """
     spark = docs.sparkSession
-    chosen = (labels.where("toxic is not null").select(F.col(key).alias("_key"), F.col("toxic").cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("_key")).limit(sample))
-    rows = [(row._key, row.toxic) for row in chosen.collect()]
+    known = labels.where("toxic is not null").select(F.col(key).alias("_key"), F.col("toxic").cast("int").alias("toxic")).distinct()
+    rows = [(row._key, row.toxic) for row in chosen_by_hash(known, sample, "_key").collect()]
     if not any(toxic for _, toxic in rows):
         return ToxicityModel({})
-    bounded = F.broadcast(spark.createDataFrame(rows, "_key long, toxic int"))
+    bounded = F.broadcast(spark.createDataFrame(rows, f"_key {labels.schema[key].dataType.simpleString()}, toxic int"))
     labelled = (docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
                 .join(bounded, "_key").select("_text", "toxic").repartition(spark.sparkContext.defaultParallelism)
                 .checkpoint())

@@ -19,6 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postmood.llm.common import chosen_by_hash
+from postmood.operators.materialize import checkpointed
+
 ADDRESS = re.compile(r"://([^/?#]*)([^?#]*)", re.DOTALL)
 UPPER = {ord("A") + i: ord("a") + i for i in range(26)}
 #: Judged URLs of each kind that the models learn from, at most.
@@ -110,8 +113,8 @@ def learn_urls(accepted: list[str], rejected: list[str]) -> UrlModel:
     """Train on most URLs; set the threshold where the rest are told apart best."""
     part = lambda urls, held: [u for u in urls if (zlib.crc32(u.encode()) % 10 == 0) == held]
     model = UrlModel(CharacterModel(part(accepted, False)), CharacterModel(part(rejected, False)))
-    good = sorted(model.margin(u) for u in part(accepted, True)[:2000])
-    bad = sorted(model.margin(u) for u in part(rejected, True)[:2000])
+    good = sorted(model.margin(u) for u in part(accepted, True))
+    bad = sorted(model.margin(u) for u in part(rejected, True))
     if good and bad:
         edges = sorted([*good, *bad])
         choices = [0.0, *((a + b) / 2 for a, b in zip(edges, edges[1:]))]
@@ -126,7 +129,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], sample: int = SAMPLE,
 
     Returns one row per input row.  Null URLs and URLs without ``://`` have an
     empty host and path and no rule; the model judges them like any other text.
-    At most ``sample`` distinct URLs of each verdict, chosen by hash, train it.
+    About ``sample`` distinct URLs of each verdict, chosen by hash, train it.
     """
     known = by_host(rules)
 
@@ -141,8 +144,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], sample: int = SAMPLE,
     kind = pages.schema[key].dataType.simpleString()
     plain = pages.select(F.col(key).alias("key"), F.col(url).alias("url"))
     matched = plain.mapInPandas(match, f"key {kind}, url string, host string, path string, rule string, verdict string")
-    examples = {verdict: [row.url for row in matched.where(F.col("verdict") == verdict).select("url").distinct()
-                          .orderBy(F.xxhash64("url"), "url").limit(sample).collect()]
+    ruled = checkpointed(matched.where("verdict is not null").select("verdict", "url").distinct())
+    examples = {verdict: sorted(row.url for row in chosen_by_hash(ruled.where(F.col("verdict") == verdict), sample, "url").collect())
                 for verdict in ("allow", "block")}
     model = pages.sparkSession.sparkContext.broadcast(learn_urls(examples["allow"], examples["block"]))
 

@@ -12,7 +12,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from postmood.llm import language_model, pii, toxicity, url_filter, warc
+from postmood.llm import decontamination, language_model, pii, toxicity, url_filter, warc
+from postmood.llm.common import most_frequent
 from postmood.llm.queries import URL_RULES
 
 PLAIN = "the river runs past old stone houses and every window shows another garden in the sun".split()
@@ -158,3 +159,45 @@ def test_addresses_with_spaces_are_found_in_whole_texts(spark):
         assert [text[a:b] for _, a, b in pii.find_spans(text, field)[1]] == [address]
     for text in ("let us meet @ noon", "a lone @", "@", "follow @someone there"):
         assert pii.find_spans(text, field)[1] == []
+
+
+def test_benchmark_search_matches_brute_force(spark, monkeypatch):
+    """Items and texts are made up; items have 1 to 200 words, so some are short and some are cut into pieces."""
+    monkeypatch.setattr(decontamination, "PART_CHARS", 4_000)  # several indexes
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choices("aeioumnrst", k=draw.randrange(3, 8)))
+    items = {i: " ".join(word() for _ in range(n)) for i, n in enumerate([1, 2, 3, 4, 4, 5, 9, 18, 40, 59, 200, 200])}
+    filler = lambda n: " ".join(word() for _ in range(n))
+    docs = {i: f"{filler(i * 9)} {items[i].upper()}! {filler(150)}" for i in items} | {20: filler(900), 21: "", 22: None, 23: items[0]}
+    found = decontamination.contaminated(spark.createDataFrame(list(docs.items()), "doc_id long, text string"),
+                                         spark.createDataFrame([*items.items(), (90, None), (91, " ")], "item_id long, text string"))
+    assert {(row.doc_id, row.item_id) for row in found.collect()} == {(i, i) for i in items if i > 1} | {(23, 0)}
+
+    index = decontamination.BenchmarkIndex(list(items.items()), 0.3)
+    for text in filter(None, docs.values()):
+        codes = index.codes(decontamination.words_of(text))
+        best: dict[int, float] = {}
+        for start in range(0, max(1, len(codes) - 64), 64):
+            held = set(codes[start:start + 128].tolist())
+            sums = Counter()
+            for key, a, b in zip(index.held.tolist(), index.starts, index.starts[1:]):
+                if key >> 32 in held:
+                    for piece, impact in zip(index.piece[a:b].tolist(), index.impact[a:b].tolist()):
+                        sums[piece] += impact
+            for piece, score in sums.items():
+                if score >= index.thresholds[piece]:
+                    best[index.owner[piece]] = max(best.get(index.owner[piece], 0), score)
+        assert index.candidates(codes) == pytest.approx(best)
+
+
+def test_folding_sees_through_disguises():
+    """Disguised spellings of one invented insult."""
+    for text in ("blörpfàce", "bl​orp­face", "\U0001d41bl\U0001d428rpface", "ｂｌｏｒｐｆａｃｅ", "BL0RPF4CE", "blоrpfаce"):
+        assert toxicity.fold(text) == "blorpface"
+
+
+def test_most_frequent_words_stop_at_a_cut_off(spark):
+    counts = spark.createDataFrame([(f"w{i}", n) for i, n in enumerate([900, 500, 500, 30, 2, 2, 2, 1, 1, 1, 1])], "word string, n long")
+    held = lambda limit: {row.word for row in most_frequent(counts, limit).collect()}
+    assert held(100) == {f"w{i}" for i in range(11)} and held(8) == {f"w{i}" for i in range(7)}
+    assert held(2) == {"w0"} and held(0) == set() and most_frequent(counts.limit(0), 5).count() == 0
