@@ -1,6 +1,6 @@
 """Remove byte strings that an earlier document already holds, by prefix-free parsing.
 
-A rolling hash of eight bytes places triggers in every text.  Each trigger owns
+A rolling hash of six bytes places triggers in every text.  Each trigger owns
 the strings in whose window it is the smallest, and the phrase around it holds
 them all; equal strings therefore always lie in phrases with the same trigger.
 Phrases are dealt to buckets by trigger.  A bucket keeps its distinct phrases as a
@@ -24,21 +24,24 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from postmood.llm.common import chunks, texts_of
 
-TRIGGER = 8
+#: Bytes in a trigger, eight at most.
+TRIGGER = 6
 #: Bytes of phrases in a bucket, about; bounds what a task holds at a time.
-BUCKET_BYTES = 8_000_000
+BUCKET_BYTES = 24_000_000
 _PLACE = np.uint64((1 << 24) - 1)
 #: Bytes of a text that are parsed at a time, at most; two such pieces have fewer places than ``_PLACE`` holds.
 PIECE_BYTES = 1 << 22
 
 
+def _steps(size: int) -> list[int]:
+    """Where to read eight bytes at a time, so as to read all of a string of this size."""
+    return [*range(0, size - 8, 8), size - 8]
+
+
 def _eights(data: np.ndarray) -> np.ndarray:
     """Each position's next eight bytes as a number that sorts like the bytes."""
-    padded = np.concatenate([data, np.zeros(TRIGGER - 1, np.uint8)])
-    value = np.zeros(len(data), np.uint64)
-    for i in range(TRIGGER):
-        value = (value << np.uint64(8)) | padded[i:i + len(data)]
-    return value
+    padded = np.concatenate([data, np.zeros(7, np.uint8)])
+    return np.ndarray(len(data), ">u8", padded, strides=(1,)).astype(np.uint64)
 
 
 def _rolled(eights: np.ndarray) -> np.ndarray:
@@ -84,23 +87,25 @@ def phrases(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """Triggers of all strings of ``length`` bytes in some texts.
 
     Returns the joined texts and, for each phrase, its trigger's hash, its text's
-    number, its place in that text and how many strings begin in it.
+    number, its place in that text, how many strings begin in it, and how many bytes
+    before its trigger it begins.
     """
     data = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.array([len(t) for t in texts], np.int64)
     ends = sizes.cumsum()
     if not len(data):
-        return data, *(np.zeros(0, np.int64) for _ in range(4))
-    hashes = _rolled(_eights(data))
+        return data, *(np.zeros(0, np.int64) for _ in range(5))
+    hashes = _rolled(_eights(data) >> np.uint64(64 - 8 * TRIGGER))
     places = np.arange(len(data), dtype=np.uint64)
-    smallest = _window_minimum((hashes & ~_PLACE) | places, length - TRIGGER + 1) & _PLACE
+    smallest = (_window_minimum((hashes & ~_PLACE) | places, length - TRIGGER + 1) & _PLACE).astype(np.int64)
     text = np.repeat(np.arange(len(texts)), sizes)
     valid = np.arange(len(data)) + length <= ends[text]
     fresh = np.concatenate([[True], (smallest[1:] != smallest[:-1]) | (text[1:] != text[:-1])])
     starts = np.flatnonzero(fresh & valid)
     # strings beyond a text's last whole one begin no phrase, and end the one before
     stops = np.flatnonzero(np.concatenate([fresh[1:] | ~valid[1:], [True]]) & valid) + 1
-    return data, hashes[smallest[starts]], text[starts], starts - (ends - sizes)[text[starts]], stops - starts
+    return (data, hashes[smallest[starts]], text[starts], starts - (ends - sizes)[text[starts]], stops - starts,
+            smallest[starts] - starts)
 
 
 def first_documents(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, docs: np.ndarray,
@@ -116,7 +121,7 @@ def first_documents(data: np.ndarray, starts: np.ndarray, counts: np.ndarray, do
     eights = _eights(data)
     alive = np.arange(len(suffix))
     group = np.zeros(len(suffix), np.int64)
-    for step in [*range(0, length - TRIGGER, TRIGGER), length - TRIGGER]:
+    for step in _steps(length):
         key = eights[suffix[alive] + step]
         order = np.argsort(key) if not step else np.lexsort((key, group))
         alive, key, group = alive[order], key[order], group[order]
@@ -162,45 +167,83 @@ def _bucketed(docs: DataFrame, length: int, buckets: int) -> DataFrame:
 
 
 def _pack_phrases(texts: list[bytes], ids: np.ndarray, offsets: np.ndarray, length: int, buckets: int) -> pa.RecordBatch:
-    data, trigger, text, place, count = phrases(texts, length)
-    order = np.argsort(trigger)  # equal phrases side by side pack best
-    bucket = (trigger[order] >> np.uint64(24)) % np.uint64(buckets)
-    order = order[np.argsort(bucket, kind="stable")]
-    bucket = np.sort(bucket)
+    data, trigger, text, place, count, before = phrases(texts, length)
+    bucket = (trigger >> np.uint64(24)) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")  # in order of the texts, documents and places pack best
+    bucket = bucket[order]
     begin = np.array([len(t) for t in texts], np.int64).cumsum() - [len(t) for t in texts]
     heads = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])) if len(bucket) else []
     packed = []
     for a, b in zip(heads, [*heads[1:], len(bucket)]):
         mine = order[a:b]
         bytes_ = gather(data, begin[text[mine]] + place[mine], count[mine] + length - 1)
-        packed.append(_packed(ids[text[mine]].astype(np.int64), (offsets[text[mine]] + place[mine]).astype(np.int64),
-                              count[mine].astype(np.uint8), bytes_))
+        packed.append(_packed(np.diff(ids[text[mine]].astype(np.int64), prepend=0), (offsets[text[mine]] + place[mine]).astype(np.int64),
+                              count[mine].astype(np.uint8), before[mine].astype(np.uint8), bytes_))
     return pa.RecordBatch.from_arrays([pa.array(bucket[heads].astype(np.int64) if len(bucket) else [], pa.int64()),
                                        pa.array(packed, pa.binary())], names=["bucket", "packed"])
 
 
+def _alike(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, before: np.ndarray, length: int) -> np.ndarray:
+    """Whether another phrase has the same trigger and the same bytes on one side of it.
+
+    Each string reaches at least half of the way that it can on one side, so phrases
+    with equal strings agree on that half.
+    """
+    reach = (length - TRIGGER) // 2
+    eights = np.ndarray(max(0, len(data) - 7), "<u8", data, strides=(1,))
+    found = np.zeros(len(starts), bool)
+    for fits, begin in ((before >= reach, before - reach), (sizes - before >= reach + TRIGGER, before)):
+        held, key = np.flatnonzero(fits), np.zeros(int(fits.sum()), np.uint64)
+        for step in _steps(reach + TRIGGER):
+            key = _rolled(key ^ eights[(starts + begin)[held] + step]) + key
+        _, inverse, times = np.unique(key, return_inverse=True, return_counts=True)
+        found[held[times[inverse] > 1]] = True
+    return found
+
+
 def _repeated(blobs: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Document, place and marked strings (a bit each) of a bucket's phrases that hold repeats."""
-    parts = [_unpacked(blob, "i8", "i8", "u1", "u1") for blob in blobs]
-    doc, place, count, data = (np.concatenate(column) for column in zip(*parts))
-    count = count.astype(np.int64)
-    sizes = count + length - 1
-    starts = sizes.cumsum() - sizes
-    text = data.tobytes()
+    """Document, place and marked strings (a bit each) of a bucket's phrases that hold repeats.
+
+    Bytes are kept once for each distinct phrase, so copies of a passage cost only
+    their numbers.
+    """
     entries: dict[bytes, int] = {}
-    entry = np.fromiter((entries.setdefault(text[a:a + n], len(entries))
-                         for a, n in zip(starts.tolist(), sizes.tolist())), np.int64, len(starts))
-    first = np.full(len(entries), np.iinfo(np.int64).max)
-    np.minimum.at(first, entry, doc)
-    _, shown = np.unique(entry, return_index=True)
-    earliest = first_documents(data, starts[shown], count[shown], first, length)
-    ends = count[shown].cumsum()
-    mine = np.repeat(ends[entry] - count, count)
-    inner = np.arange(count.sum()) - np.repeat(count.cumsum() - count, count)
-    marked = earliest[mine + inner] < np.repeat(doc, count)
-    bits = np.bitwise_or.reduceat(marked.astype(np.uint64) << inner.astype(np.uint64), count.cumsum() - count)
-    found = bits != 0
-    return doc[found], place[found], bits[found]
+    found, seen = [], []
+    for blob in blobs:
+        doc, place, count, before, data = _unpacked(blob, "i8", "i8", "u1", "u1", "u1")
+        doc, text, sizes = doc.cumsum(), data.tobytes(), count + np.int64(length - 1)
+        ends = sizes.cumsum()
+        entry = np.fromiter((entries.setdefault(text[end - size:end], len(entries))
+                             for end, size in zip(ends.tolist(), sizes.tolist())), np.int64, len(ends))
+        order = np.lexsort((doc, entry))
+        heads = order[np.flatnonzero(np.diff(entry[order], prepend=-1))]
+        seen.append((entry[heads], doc[heads], before[heads]))
+        found.append((doc, place, entry.astype(np.int32)))
+    first, before = np.full(len(entries), np.iinfo(np.int64).max), np.zeros(len(entries), np.int64)
+    for entry, doc, offset in seen:
+        first[entry], before[entry] = np.minimum(first[entry], doc), offset
+    sizes = np.fromiter(map(len, entries), np.int64, len(entries))
+    data, counts, starts = np.frombuffer(b"".join(entries), np.uint8), sizes - length + 1, sizes.cumsum() - sizes
+    del entries
+    # Only phrases that are alike around their triggers can share strings with each other.
+    earliest, alike = np.repeat(first, counts), _alike(data, starts, sizes, before, length)
+    if alike.any():
+        earliest[np.repeat(alike, counts)] = first_documents(data, starts[alike], counts[alike], first[alike], length)
+    begins = counts.cumsum() - counts
+    # Phrases without any string from an earlier document are done.
+    lowest = np.minimum.reduceat(earliest, begins) if len(begins) else first
+    marks = []
+    for doc, place, entry in found:
+        held = np.flatnonzero(lowest[entry] < doc)
+        if not len(held):
+            continue
+        doc, place, count = doc[held], place[held], counts[entry[held]]
+        inner = np.arange(count.sum()) - np.repeat(count.cumsum() - count, count)
+        marked = earliest[np.repeat(begins[entry[held]], count) + inner] < np.repeat(doc, count)
+        marks.append((doc, place, np.bitwise_or.reduceat(marked.astype(np.uint64) << inner.astype(np.uint64), count.cumsum() - count)))
+    if not marks:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    return tuple(np.concatenate(column) for column in zip(*marks))
 
 
 def remove_repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
