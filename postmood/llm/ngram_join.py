@@ -3,7 +3,7 @@
 Documents are rows and n-grams columns of an incidence matrix; the product of
 the matrix with its transpose holds all overlaps.  Only parts of it are
 computed: equal rows are merged; rows that can reach the threshold must share
-about half of a list of their rarest n-grams; the groups that remain are
+about a third of a list of their rarest n-grams; the groups that remain are
 multiplied in blocks.  Blocks hand on only enough links to keep their documents
 connected, so results stay in proportion to the input.
 """
@@ -98,8 +98,9 @@ class Threshold:
         return -(-self.percent * (a + b) // (100 + self.percent))
 
     def listed(self, size: int) -> int:
-        """N-grams in a set's list: twice as many as a linked set can lack, and two more."""
-        return min(size, 2 * (size - -(-self.percent * size // 100) + 1))
+        """N-grams in a set's list: half as many again as a linked set can lack, and two more."""
+        lacking = size - -(-self.percent * size // 100)
+        return min(size, lacking + lacking // 2 + 2)
 
     def lacking(self, size: str) -> str:
         """SQL for how many n-grams of a set of this size a linked one can lack."""
@@ -181,7 +182,7 @@ def _candidate_edges(sets: DataFrame, limit: Threshold) -> DataFrame:
             .withColumn("crowds", F.sum(F.col("crowded").cast("int")).over(Window.partitionBy("id"))))
     # What a linked set must share of this one's list, and the least that any linked set's list can ask for.
     smaller = f"(({limit.percent} * n + 99) div 100)"
-    must = lambda size: F.expr(f"least({size}, 2 * {limit.lacking(size)} + 2) - {limit.lacking(size)}")
+    must = lambda size: F.expr(f"least({size} - {limit.lacking(size)}, {limit.lacking(size)} div 2 + 2)")
     held = held.select("id", "n", "ngram", "crowded", (must("n") - F.col("crowds")).alias("wanted"),
                        (F.col("crowds") >= must(smaller)).alias("meets")).checkpoint()
 
