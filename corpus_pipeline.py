@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from postmood.llm import bpe, decontamination, ngram_join, pii, toxicity
 from postmood.llm.common import read_landed
 from postmood.llm.queries import TOXIC_FROM, tokenizer_path
+from postmood.operators.lookup import bounded_broadcast
 from postmood.session import new_run_dir
 
 
@@ -26,8 +27,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group linked by five-word runs (0.8 or more)."""
     groups = ngram_join.near_duplicates(docs, n=5, percent=80)
-    extra = groups.where("component_id != doc_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti")
+    extra = groups.where("component_id != doc_id").select("doc_id").checkpoint()
+    return docs.join(bounded_broadcast(extra), "doc_id", "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from postmood.llm.common import chunks, texts_of
 from postmood.llm.components import connected_components
+from postmood.operators.lookup import bounded_broadcast
 
 #: Documents whose n-grams are counted to find common ones, at most; only the order of n-grams depends on them.
 ORDER_SAMPLE = 20_000
@@ -252,7 +253,9 @@ def near_duplicates(docs: DataFrame, n: int = 3, percent: int = 90, key: str = "
     sets = whole.join(first, "digest").where("id = first_id").select("id", "n", "rarest")
     groups = connected_components(_candidate_edges(sets, limit)).withColumnRenamed("node", "id")
     sized = groups.join(described.select("id", "n"), "id")
-    dealt = _blocks(sized, limit).join(docs, "id")
+    # Few sets are left as a rule: then only their texts travel, else Spark joins by id.
+    dealt = docs.join(bounded_broadcast(_blocks(sized, limit).checkpoint()), "id").select(
+        "id", "component", "first", "second", "side", "text")
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in range(6))))
