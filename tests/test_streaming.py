@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -12,7 +13,7 @@ from postmood.operators import reports as R
 from postmood.operators.enrich import enrich_messages
 from postmood.operators.posts import published_fields
 from postmood.operators.rules import select_posts
-from postmood.plans.streams import read_published
+from postmood.plans.streams import ingest_feed_stream, read_published
 from postmood.schemas import ENRICHED_COLUMNS, FEED, MESSAGE
 from postmood.sources.store import read_batches, read_store, write_batch
 from postmood.sources.streams import read_feed_stream, read_topic_stream
@@ -173,3 +174,12 @@ def test_replayed_batch_sees_the_state_before_it(spark, tmp_path):
         assert unseen_messages(batch, 0, folder).count() == 2
         remember(batch, 0, folder)
     assert unseen_messages(batch, 1, folder).count() == 0
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_streams_read_tables_landed_as_folders(spark, tmp_path, files):
+    """The posts are made up for the test; a table may be a folder of files."""
+    rows = [(i, None, f"news {i} #Ukraine #UkraineWar", "a", "en", dt.datetime(2025, 1, 1)) for i in range(6)]
+    spark.createDataFrame(rows, FEED).repartition(files).write.parquet(str(tmp_path / "feed_posts.parquet"))
+    spark.createDataFrame([(0,)], "id long").write.parquet(str(tmp_path / "other.parquet"))
+    assert sorted(row.id for row in ingest_feed_stream(spark, str(tmp_path)).collect()) == list(range(6))
