@@ -112,3 +112,7 @@ def test_most_extreme_posts(e):
     assert got[("2022-09-14", "top", 1)] == "2"
     assert got[("2022-09-14", "bottom", 1)] == "5"
     assert got[("2022-09-14", "top", 2)] == "1"
+
+
+def test_day_over_day_reads_the_posts_once(e):
+    assert R.day_over_day_share_change(e)._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
