@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postmood.functions.dates import format_created_at, utc_day
-from postmood.functions.labels import NEGATIVE, NEUTRAL, POSITIVE, label_sentiment
+from postmood.functions.labels import LABELS, NEGATIVE, NEUTRAL, POSITIVE, label_sentiment
 from postmood.functions.text import clean_text, split_whitespace
 from postmood.operators.lookup import bounded_broadcast
 from postmood.operators.enrich import enriched_counts, text_enrichment, text_key
 from postmood.operators.rules import DEFAULT_KEYWORDS, is_retweet, matches_rule, select_posts
-from postmood.operators.scoring import score_texts
+from postmood.operators.scoring import score_by_key
 from postmood.sources.tables import WordLists
 
 TOP_AUTHORS = 20
@@ -68,17 +68,23 @@ def label_rows(rows: DataFrame, lists: WordLists) -> DataFrame:
 
 
 def cleaning_label_shift(feed: DataFrame, lists: WordLists) -> DataFrame:
-    """Rows by (label of the raw text, label of the cleaned text)."""
-    counts = feed.where(F.col("text").isNotNull()).groupBy("text").agg(
-        F.count(F.lit(1)).alias("n"))
-    counts = counts.withColumn("processed_text", clean_text(F.col("text")))
-    raw = score_texts(counts, lists, "text", "_raw")
-    clean = score_texts(counts, lists, "processed_text", "_clean")
-    joined = counts.join(raw, "text", "left").join(clean, "processed_text", "left")
-    raw_label = label_sentiment(F.coalesce(F.col("_raw"), F.lit(0.0)).cast("float"))
-    clean_label = label_sentiment(F.coalesce(F.col("_clean"), F.lit(0.0)).cast("float"))
-    return (joined.groupBy(raw_label.alias("raw_label"), clean_label.alias("clean_label"))
-            .agg(F.sum("n").alias("n")))
+    """Rows by (label of the raw text, label of the cleaned text).
+
+    The counts travel with the texts through both scorings, so the feed is read once
+    and no scores are joined back.
+    """
+    def label(score: str) -> Column:
+        return label_sentiment(F.coalesce(F.col(score), F.lit(0.0)).cast("float"))
+
+    counts = feed.where(F.col("text").isNotNull()).groupBy("text").agg(F.count(F.lit(1)).alias("n"))
+    raw = score_by_key(counts, lists, "text", F.col("text"), "_raw", carry=("n",))
+    by_label = (raw.select(clean_text(F.col("text")).alias("processed_text"), label("_raw").alias("raw_label"), "n")
+                .groupBy("processed_text")
+                .agg(*[F.sum(F.when(F.col("raw_label") == name, F.col("n"))).alias(name) for name in LABELS]))
+    clean = score_by_key(by_label, lists, "processed_text", F.col("processed_text"), "_clean", carry=LABELS)
+    pairs = F.array(*[F.struct(F.lit(name).alias("raw_label"), F.col(name).alias("n")) for name in LABELS])
+    return (clean.select(label("_clean").alias("clean_label"), F.inline(pairs)).where(F.col("n").isNotNull())
+            .groupBy("raw_label", "clean_label").agg(F.sum("n").alias("n")))
 
 
 def lexicon_coverage(feed: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postmood.functions.labels import format_percent, label_sentiment
+from postmood.operators.feed_reports import cleaning_label_shift
 from postmood.operators.scoring import emoji_replacer, score_texts
 from postmood.sources.tables import WordLists
 
@@ -96,3 +97,16 @@ def test_emoji_lists_of_any_size(spark):
     rows = spark.createDataFrame([(text,) for text in [*cases, None]], "text string")
     got = {row.text: row.out for row in rows.select("text", replace(F.col("text")).alias("out")).collect()}
     assert got == cases | {None: None}
+
+
+def test_cleaning_shift_reads_the_feed_once(spark, tmp_path):
+    """Texts and word lists are made up for the test."""
+    texts = ["good day", "good day", "@good_one day", "bad http://good day", "bad", "", None]
+    spark.createDataFrame([(text,) for text in texts], "text string").write.parquet(str(tmp_path / "feed"))
+    words = WordLists(lexicon=spark.createDataFrame([("good", 2.0), ("bad", -2.0), ("good_one", 2.0)], "token string, valence double"),
+                      word_roles=spark.createDataFrame([], "token string, role string, weight double"),
+                      emoji_names=spark.createDataFrame([], "symbol string, description string"))
+    shift = cleaning_label_shift(spark.read.parquet(str(tmp_path / "feed")), words)
+    assert shift._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
+    assert {(row.raw_label, row.clean_label): row.n for row in shift.collect()} == {
+        ("Positive", "Positive"): 2, ("Negative", "Negative"): 2, ("Neutral", "Neutral"): 1, ("Positive", "Neutral"): 1}
