@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postmood.operators.lookup import MAX_BROADCAST_ROWS
 from postmood.operators.materialize import checkpointed
 from postmood.operators.ratings import ORDERED_LABELS, kept_ratings
 
 ROUNDS = 20
+#: Raters whose chances are broadcast, at most; every round sends them anew.
+BROADCAST_RATERS = 10_000
 DECIMALS = 6
 _INDEX = range(len(ORDERED_LABELS))
 
@@ -35,7 +36,8 @@ def _first_probabilities(kept: DataFrame) -> DataFrame:
 
 def _chances(kept: DataFrame, posts: DataFrame) -> DataFrame:
     """Per rater: ``chance[given][true]``, and its part of each label's frequency over all posts."""
-    rated = kept.join(posts, "post_id")
+    # A broadcast would pass the posts through the driver in every round.
+    rated = kept.join(posts.hint("merge"), "post_id")
     sums = rated.groupBy("annotator_id").agg(
         *[F.sum(F.when(F.col("given") == b, F.col(f"p{a}")).otherwise(0.0)).alias(f"s{a}{b}") for a in _INDEX for b in _INDEX],
         *_each(lambda a: F.sum(F.col(f"p{a}") / F.col("raters"))))
@@ -49,7 +51,7 @@ def _probabilities(kept: DataFrame, chances: DataFrame) -> DataFrame:
     """Per post, each label's probability given its raters' chances."""
     *frequency, raters = chances.agg(*_each(lambda a: F.sum(f"p{a}")), F.count(F.lit(1))).first()
     chances = chances.select("annotator_id", "chance")
-    weighed = kept.join(F.broadcast(chances) if raters <= MAX_BROADCAST_ROWS else chances, "annotator_id")
+    weighed = kept.join(F.broadcast(chances) if raters <= BROADCAST_RATERS else chances.hint("merge"), "annotator_id")
     logs = weighed.groupBy("post_id").agg(
         F.count(F.lit(1)).alias("raters"),
         *_each(lambda a: F.sum(F.log(F.get(F.get("chance", F.col("given")), F.lit(a))))))

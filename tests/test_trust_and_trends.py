@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from postmood.operators import trends
+from postmood.operators import rater_trust, trends
 from postmood.operators.rater_trust import reliability_weighted_labels
 from postmood.operators.ratings import kept_ratings, normalise_label
 from postmood.plans import streams
@@ -144,3 +144,9 @@ def test_accuracy_counts_ratings_that_come_before_their_posts(spark, odd_dir, tm
     expected = expected_accuracy(spark, odd_dir)
     assert run() == expected and sum(row[1] for row in first.values()) < sum(row[1] for row in expected.values())
     assert {row.rated_on: tuple(row)[1:] for row in streams.live_scorer_accuracy(spark, odd_dir).collect()} == expected
+
+
+def test_rounds_of_trust_broadcast_no_posts(spark):
+    kept = spark.createDataFrame([(1, "a", 0), (1, "b", 1), (2, "a", 2)], "post_id long, annotator_id string, given int")
+    plan = rater_trust._chances(kept, rater_trust._first_probabilities(kept))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan
