@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from postmood.llm import bpe, decontamination, ngram_join, repeats, spotsigs
@@ -53,6 +54,16 @@ def test_repeats_match_brute_force(docs):
         assert sum(span.end - span.start for span in row.removed) == gone.sum()
 
 
+def test_parts_of_repeats_grow_in_number_with_the_texts(spark, docs, monkeypatch):
+    whole = {row.doc_id: row.kept for row in repeats.remove_repeats(docs).collect()}
+    monkeypatch.setattr(repeats, "PART_BYTES", sum(len(t.encode()) for t in by_id(docs).values()) // 40)
+    monkeypatch.setattr(repeats, "MARKS", 10)
+    cut = repeats.remove_repeats(docs.withColumn("doc_id", F.col("doc_id") * 40))  # evenly spaced keys
+    sizes = [len(part) for part in cut.select("doc_id", "kept").rdd.glom().collect()]
+    assert len(sizes) >= 40 and max(sizes) < sum(sizes) / 4
+    assert {row.doc_id // 40: row.kept for row in cut.collect()} == whole
+
+
 def test_repeats_are_found_anywhere_in_a_very_long_text(spark):
     made = np.random.default_rng(5).integers(97, 123, 17_500_000, np.uint8).tobytes().decode()
     copied = [made[at:at + 80] for at in (5, (1 << 22) - 40, (1 << 24) - 40, 17_400_000)]
