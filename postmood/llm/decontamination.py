@@ -4,8 +4,10 @@ Long test items are cut into pieces that a passage can hold whole.  A BM25
 inverted index of the pieces is split into blocks, and each word keeps its highest
 contribution within each block.  Every passage of every training text is a query:
 the sum of its words' block maxima bounds the score of all pieces of a block, and
-only blocks whose bound reaches the threshold are scored (block-max WAND).  Items
-of which a piece scores high enough are then verified on the text itself:
+only blocks whose bound reaches the threshold are scored (block-max WAND).  The
+bounds need only the words that add most to a piece: the others together stay below
+its threshold, so their full sum is taken as given and their long lists stay unread.
+Items of which a piece scores high enough are then verified on the text itself:
 five-word runs of the question and of the answer must both occur, or in short ones
 all words but one.
 """
@@ -36,6 +38,11 @@ BLOCK = 16
 PASSAGE = 128
 #: Words in a piece of an item, at most; as passages start every 64 words, one of them holds all of it.
 PIECE = PASSAGE // 2
+#: Share of a piece's threshold that its minor words may add up to; its telling words must bring the rest.
+MINOR = 2 / 3
+#: Bounds of passages and blocks that are worked out at a time.
+BOUNDS = 1 << 17
+LOW = 0xFFFFFFFF
 RUN = 5
 #: Words in a question or answer up to which one changed word would break more than a fifth of the runs.
 SHORT = 28
@@ -71,8 +78,30 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.arange(lengths.sum()) + np.repeat(starts - (lengths.cumsum() - lengths), lengths)
 
 
-class BenchmarkIndex:
-    """BM25 postings of test items' pieces, with each word's maximum in each block of them."""
+def _passages(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Overlapping passages of texts that lie one after another: text, start and end."""
+    counts = np.maximum(1, -(-lengths // PIECE) - 1)
+    ends = lengths.cumsum()
+    text = np.repeat(np.arange(len(lengths)), counts)
+    starts = (ends - lengths)[text] + PIECE * _ranges(np.zeros_like(counts), counts)
+    return text, starts, np.minimum(starts + PASSAGE, ends[text])
+
+
+class Postings:
+    """Contributions of words to pieces, by word and block, with each word's maximum in each block."""
+
+    def __init__(self, word: np.ndarray, piece: np.ndarray, impact: np.ndarray, n_words: int) -> None:
+        # Those of one word in one block lie together, so they are read alone.
+        order = np.argsort(word << 32 | piece, kind="stable")
+        self.piece, self.impact = piece[order], impact[order]
+        self.held, starts = np.unique(word[order] << 32 | self.piece // BLOCK, return_index=True)
+        self.starts = np.append(starts, len(order))
+        self.best = np.maximum.reduceat(self.impact, starts) if len(order) else self.impact
+        self.ends = np.searchsorted(self.held, np.arange(n_words + 2) << 32)  # the last word stands for those of no item
+
+
+class BenchmarkIndex(Postings):
+    """BM25 postings of test items' pieces, and apart from them those of each piece's telling words."""
 
     def __init__(self, items: list[tuple], share: float) -> None:
         texts = [words_of(text or "") for _, text in items]
@@ -93,44 +122,59 @@ class BenchmarkIndex:
                 piece.append(i)
                 impact.append(idf * tf * (K1 + 1) / (tf + K1 * (1 - B + B * len(words) / mean)))
         word, piece, impact = np.array(word, np.int64), np.array(piece, np.int64), np.array(impact, np.float64)
-        n = len(self.vocabulary)
-        # Postings lie by word and block, so those of one word in one block are read alone.
-        order = np.argsort(word << 32 | piece, kind="stable")
-        word, self.piece, self.impact = word[order], piece[order], impact[order]
-        self.held, starts = np.unique(word << 32 | self.piece // BLOCK, return_index=True)
-        self.starts = np.append(starts, len(word))
-        self.best = np.maximum.reduceat(self.impact, starts) if len(word) else self.impact
-        self.ends = np.searchsorted(self.held, np.arange(n + 1) << 32)
-        self.most = np.zeros(n + 1)  # the last place stands for words of no item
-        np.maximum.at(self.most, word, self.impact)
+        super().__init__(word, piece, impact, len(df))
         own = np.bincount(piece, impact, len(pieces))
         self.thresholds = np.where(own > 0, share * own, np.inf)
-        self.least = np.minimum.reduceat(self.thresholds, np.arange(0, len(pieces), BLOCK)) if pieces else np.full(1, np.inf)
+        order = np.lexsort((impact, piece))
+        sums = impact[order].cumsum() - (own.cumsum() - own)[piece[order]]
+        minor = np.zeros(len(piece), bool)
+        minor[order] = sums <= MINOR * self.thresholds[piece[order]]
+        self.telling = Postings(word[~minor], piece[~minor], impact[~minor], len(df))
+        # What telling words must bring; a little less, as sums are rounded.
+        self.needed = self.thresholds * (1 - 1e-9) - np.bincount(piece[minor], impact[minor], len(pieces))
+        self.least = np.minimum.reduceat(self.needed, np.arange(0, len(pieces), BLOCK)) if pieces else np.full(1, np.inf)
 
     def codes(self, words: list[bytes]) -> np.ndarray:
         """Each word's number; words of no item share the one after the last."""
         return np.fromiter(map(self.vocabulary.get, words, repeat(len(self.vocabulary))), np.int64, len(words))
 
+    def promising(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Passages, in order, and pieces that may reach their thresholds in them."""
+        lists, blocks = self.telling, len(self.least)
+        places = np.flatnonzero((np.diff(lists.ends) > 0)[codes])
+        found = [np.zeros(0, np.int64)]
+        step = max(1, BOUNDS // blocks)
+        for first in range(0, len(starts), step):
+            left, right = np.searchsorted(places, (starts[first:first + step], ends[first:first + step]))
+            passage = np.repeat(np.arange(len(left)), right - left)
+            held = np.unique(passage << 32 | codes[places[_ranges(left, right)]])  # a word counts once in a passage
+            passage, word = held >> 32, held & LOW
+            at = _ranges(lists.ends[word], lists.ends[word + 1])
+            passage = np.repeat(passage, lists.ends[word + 1] - lists.ends[word])
+            cell = passage * blocks + (lists.held[at] & LOW)
+            bounds = np.bincount(cell, lists.best[at], len(left) * blocks).reshape(-1, blocks)
+            high = (bounds >= self.least).ravel()[cell]
+            passage, at = passage[high], at[high]
+            postings = _ranges(lists.starts[at], lists.starts[at + 1])
+            passage = np.repeat(passage, lists.starts[at + 1] - lists.starts[at])
+            pairs, inverse = np.unique(passage << 32 | lists.piece[postings], return_inverse=True)
+            sums = np.bincount(inverse, lists.impact[postings], len(pairs))
+            found.append(pairs[sums >= self.needed[pairs & LOW]] + (first << 32))
+        pairs = np.concatenate(found)
+        return pairs >> 32, pairs & LOW
+
     def candidates(self, codes: np.ndarray) -> dict[int, float]:
         """Items of which a piece reaches its threshold in a passage of a text, with their best score."""
         found: dict[int, float] = {}
-        sums = np.concatenate([[0.0], self.most[codes].cumsum()])
-        starts = np.arange(0, max(1, len(codes) - PASSAGE // 2), PASSAGE // 2)
-        bounds = sums[np.minimum(starts + PASSAGE, len(codes))] - sums[starts]
-        for start in starts[bounds >= self.least.min()].tolist():
-            words = np.unique(codes[start:start + PASSAGE])  # a word counts once in a passage
-            words = words[words < len(self.vocabulary)]
-            if self.most[words].sum() < self.least.min():
-                continue
-            at = _ranges(self.ends[words], self.ends[words + 1])
-            bounds = np.bincount(self.held[at] & 0xFFFFFFFF, self.best[at], len(self.least))
-            promising = np.flatnonzero(bounds >= self.least)
-            if len(promising):
-                pieces, scores = self.scores(words, promising)
-                for piece, score in zip(pieces.tolist(), scores.tolist()):
-                    if score >= self.thresholds[piece]:
-                        item = int(self.owner[piece])
-                        found[item] = max(found.get(item, 0.0), score)
+        _, starts, ends = _passages(np.array([len(codes)]))
+        passages, pieces = self.promising(codes, starts, ends)
+        passages, first = np.unique(passages, return_index=True)
+        for passage, mine in zip(passages.tolist(), np.split(pieces, first[1:])):
+            words = np.unique(codes[starts[passage]:ends[passage]])
+            for piece, score in zip(*map(np.ndarray.tolist, self.scores(words, np.unique(mine // BLOCK)))):
+                if score >= self.thresholds[piece]:
+                    item = int(self.owner[piece])
+                    found[item] = max(found.get(item, 0.0), score)
         return found
 
     def scores(self, words: np.ndarray, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -161,13 +205,15 @@ class BenchmarkIndex:
     def search(self, texts: list[str]) -> list[tuple[int, int, float, float, float]]:
         """Row, item, best score and both overlaps of each text's candidates."""
         found = []
-        for row, text in enumerate(texts):
-            words = words_of(text)
-            codes = self.codes(words)
-            best = self.candidates(codes)
-            if best:
-                text_runs = runs(words)
-                found += [(row, item, score, *self.overlaps(item, text_runs, codes)) for item, score in best.items()]
+        for start, end in chunks(texts):
+            coded = [self.codes(words_of(text)) for text in texts[start:end]]
+            owner, *passages = _passages(np.array([len(codes) for codes in coded]))
+            for row in np.unique(owner[self.promising(np.concatenate(coded), *passages)[0]]).tolist():
+                best = self.candidates(coded[row])
+                if best:
+                    text_runs = runs(words_of(texts[start + row]))
+                    found += [(start + row, item, score, *self.overlaps(item, text_runs, coded[row]))
+                              for item, score in best.items()]
         return found
 
 
@@ -203,14 +249,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, share: float = 0.6, over
     for index in _indexes(benchmark, share, item_key, item_text):
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                texts, keys = texts_of(batch.column(1)), batch.column(0)
-                for start, end in chunks(texts):
-                    rows = [r for r in index.value.search(texts[start:end]) if min(r[3:]) >= overlap]
-                    columns = list(zip(*rows)) or [()] * 5
-                    yield pa.RecordBatch.from_arrays([
-                        keys.take(pa.array([start + r for r in columns[0]], pa.int64())),
-                        pa.array([index.value.ids[i] for i in columns[1]], item_type),
-                        *(pa.array(c, pa.float64()) for c in columns[2:])], names=schema.names)
+                rows = [r for r in index.value.search(texts_of(batch.column(1))) if min(r[3:]) >= overlap]
+                columns = list(zip(*rows)) or [()] * 5
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).take(pa.array(columns[0], pa.int64())),
+                    pa.array([index.value.ids[i] for i in columns[1]], item_type),
+                    *(pa.array(c, pa.float64()) for c in columns[2:])], names=schema.names)
 
         found = found.unionByName(docs.select(key, text).mapInArrow(search, schema))
     return found

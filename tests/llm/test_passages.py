@@ -155,6 +155,20 @@ def test_long_benchmark_items_are_found():
         assert not leaks("a few words before " * 9 + " ".join(words[:n // 2]) + " and after" * 40, item)
 
 
+def test_only_passages_that_may_hold_a_benchmark_item_are_scored(monkeypatch):
+    """Items and texts are made up of the same words, so every passage holds words of many items."""
+    draw = random.Random(8)
+    words = ["".join(draw.choices("aeioumnrst", k=6)) for _ in range(3000)]
+    items = [(i, " ".join(draw.choices(words, k=30))) for i in range(200)]
+    texts = [" ".join(draw.choices(words, k=2000)) for _ in range(5)]
+    texts[3] += f" {items[7][1]} and after"
+    scored, scores = [], decontamination.BenchmarkIndex.scores
+    monkeypatch.setattr(decontamination.BenchmarkIndex, "scores", lambda *args: scored.append(1) or scores(*args))
+    found = decontamination.BenchmarkIndex(items, 0.6).search(texts)
+    assert [row[:2] for row in found if min(row[3:]) >= 0.8] == [(3, 7)]
+    assert len(scored) < 15  # of some 150 passages
+
+
 def test_fingerprints_follow_edits(docs):
     texts = by_id(docs)
     order = sorted(texts, reverse=True)
