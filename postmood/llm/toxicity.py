@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postmood.llm.common import chosen_by_hash, texts_of
+from postmood.llm.common import chosen_by_hash
 
 #: Letters of Cyrillic and Greek script that look like Latin ones.
 LOOKALIKES = {"а": "a", "в": "b", "с": "c", "е": "e", "һ": "h", "і": "i", "ј": "j", "к": "k", "м": "m",
@@ -47,6 +47,8 @@ SAMPLE = 12_000
 STEM_LENGTHS = range(4, 10)
 #: Words too short for a stem stand in the lexicon whole, with a space at their end.
 WHOLE_LENGTHS = range(2, 4)
+#: Stems of texts that a task gathers before it hands them on.
+STEM_ROWS = 50_000
 
 
 def fold(text: str) -> str:
@@ -118,24 +120,31 @@ class ToxicityModel:
 
 
 def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct stems of each labelled text.
+    """Stems of each labelled text; rows may repeat.
 
     ``family`` is a min-hash of the text's word pairs: copies of one text share it and
-    so count once, however many there are.
+    so count once, however many there are.  Rows are handed on every few texts, so a
+    task's memory does not grow with the number of its texts.
     """
+    def emit(seen: set[tuple[str, int, int]]) -> pa.RecordBatch:
+        columns = list(zip(*seen)) or [(), (), ()]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int32()),
+             pa.array(columns[2], pa.int64())], names=["stem", "toxic", "family"])
+
+    seen: set[tuple[str, int, int]] = set()
     for batch in batches:
-        seen: set[tuple[str, int, int]] = set()
-        for text, toxic in zip(texts_of(batch.column(0)), batch.column(1).to_pylist()):
-            words = WORDS.findall(fold(text))
+        for text, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
+            words = WORDS.findall(fold(text.as_py() or ""))
             if words:
                 family = min(zlib.crc32(f"{a} {b}".encode()) for a, b in zip(words, [*words[1:], ""]))
                 seen.update((word[:n], toxic, family) for word in set(words)
                             for n in STEM_LENGTHS if len(word) >= n)
                 seen.update((f"{word} ", toxic, family) for word in set(words) if len(word) in WHOLE_LENGTHS)
-        columns = list(zip(*seen)) or [(), (), ()]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int32()),
-             pa.array(columns[2], pa.int64())], names=["stem", "toxic", "family"])
+            if len(seen) > STEM_ROWS:
+                yield emit(seen)
+                seen.clear()
+    yield emit(seen)
 
 
 def _weigh(stems: DataFrame, families: dict[int, int]) -> dict[str, float]:

@@ -7,8 +7,10 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +75,21 @@ def test_short_toxic_words_are_learned(texts):
     assert model.hits("zug, zugs and azug") == [(0, "zug ")]
 
 
+def test_many_labelled_texts_take_no_more_memory_than_a_few():
+    draw, peaks = random.Random(3), []
+    made = [" ".join("".join(draw.choices("aeioumnrst", k=9)) for _ in range(200)) for _ in range(500)]
+    for some in (made[:100], made):
+        batch = pa.RecordBatch.from_arrays([pa.array(some), pa.array([0] * len(some), pa.int32())], names=["text", "toxic"])
+        tracemalloc.start()
+        for _ in toxicity._stem_counts(iter([batch])):
+            pass
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]
+    stems = {stem for part in toxicity._stem_counts(iter([batch])) for stem in part.column(0).to_pylist()}
+    assert stems == {word[:n] for text in made for word in text.split() for n in range(4, 10)}
+
+
 def test_exception_phrases_cover_their_hits():
     model = toxicity.ToxicityModel({"trash": 3.0}, {("white", "trash")})
     assert [stem for _, stem in model.hits("trash talk, unwhite trash, white trash, rubtrash")] == ["trash", "trash"]
