emoji_sentiment_usage: score counted texts directly, without joining the counts back

Symptom: reports by text alone sent every text through the shuffle twice more than needed, once to remove copies that counting had already removed and once to join scores to counts.
Evidence: emoji_sentiment_usage over 339,960 messages wrote 139 MB of shuffle and sorted both sides of a join on the full text; in a profile, half of the CPU time went into testing characters against the list of emoji one by one.
Fix: without groups there is one count per text, so it now goes through the scoring with its text. The search for emoji uses a character class that tells letters from symbols by their span.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 868 -> 522 s, shuffle 1.42 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 49 -> 22 s, peak JVM execution memory of a task 580 -> 429 MB; at 6 GB of input CPU 3960 -> 1989 s, shuffle 8.48 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.05 GB, longest task 54 -> 50 s, peak JVM execution memory of a task 655 -> 840 MB; with hot keys, at 1 GB of input CPU 923 -> 494 s, shuffle 1.42 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 55 -> 22 s, peak JVM execution memory of a task 580 -> 429 MB.

@@ -100,6 +100,19 @@ def split_whitespace(c: Column | str) -> Column:
     return F.filter(F.split(_col(c), f"[{WHITESPACE}]+"), lambda t: t != F.lit(""))
 
 
+def one_of(characters: Iterable[str]) -> str:
+    """Character class of some characters.
+
+    A search tries the members of a class one after another.  So each half of a
+    long class comes with its span, and a character outside is told by that alone.
+    """
+    characters = sorted(set(characters))
+    if len(characters) < 5:
+        return f"[{''.join(map(re.escape, characters))}]"
+    span, middle = f"{re.escape(characters[0])}-{re.escape(characters[-1])}", len(characters) // 2
+    return f"[{span}&&[{one_of(characters[:middle])}{one_of(characters[middle:])}]]"
+
+
 def longest_of(words: Iterable[str]) -> str:
     """Pattern that matches the longest of some words that fits.
 

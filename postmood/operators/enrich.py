@@ -63,20 +63,23 @@ def text_key(text: Column) -> Column:
     return F.coalesce(text, F.lit(MISSING_TEXT))
 
 
-def text_enrichment(df: DataFrame, lists: WordLists, text_col: str = "text") -> DataFrame:
+def text_enrichment(df: DataFrame, lists: WordLists, text_col: str = "text",
+                    counted: str | None = None) -> DataFrame:
     """Per distinct text key: (_key, processed_text, polarity, sentiment).
 
     Cleaning and scoring run once per distinct text, after the shuffle that
     de-duplicates the texts, so they are spread over all tasks.  The key is
     ``text_key(text)``; joining rows back on it needs no null-safe keys, so
-    the scored side keeps the partitioning of its de-duplication.
+    the scored side keeps the partitioning of its de-duplication.  ``counted``
+    names a column, put after the key, for the number of rows with the text.
     """
-    texts = (df.select(text_key(F.col(text_col)).alias("_key")).distinct()
-             .withColumn("processed_text", clean_text(F.col("_key"))))
-    scored = score_by_key(texts, lists, "_key", F.col("processed_text"), "_score",
-                          carry=("processed_text",))
+    keys = df.select(text_key(F.col(text_col)).alias("_key"))
+    texts = keys.groupBy("_key").agg(F.count(F.lit(1)).alias(counted)) if counted else keys.distinct()
+    carry = (*texts.columns[1:], "processed_text")
+    scored = score_by_key(texts.withColumn("processed_text", clean_text(F.col("_key"))), lists,
+                          "_key", F.col("processed_text"), "_score", carry=carry)
     polarity = F.coalesce(F.col("_score"), F.lit(0.0)).cast("float")
-    return scored.select("_key", "processed_text", polarity.alias("polarity"),
+    return scored.select("_key", *carry, polarity.alias("polarity"),
                          label_sentiment(polarity).alias("sentiment"))
 
 
@@ -88,8 +91,11 @@ def enriched_counts(df: DataFrame, lists: WordLists, by: dict[str, Column],
     input row: rows are first counted per group and text (map-side partial
     counts), the distinct texts are scored, and the scores are joined to the
     counts rather than to every row.  The counts are written once, since both
-    uses would otherwise read and decode the whole input.
+    uses would otherwise read and decode the whole input.  Without groups there
+    is one count per text, which goes through the scoring with it.
     """
+    if not by:
+        return text_enrichment(df, lists, text_col, counted="n").drop("_key")
     keyed = df.select(*[c.alias(name) for name, c in by.items()],
                       text_key(F.col(text_col)).alias("_key"))
     counts = checkpointed(keyed.groupBy(*by.keys(), "_key").agg(F.count(F.lit(1)).alias("n")))

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postmood.functions.labels import POSITIVE
-from postmood.functions.text import split_whitespace
+from postmood.functions.text import one_of, split_whitespace
 from postmood.operators.lookup import bounded_broadcast
 from postmood.operators.reports import WEIGHT
 from postmood.operators.scoring import token_contributions
@@ -40,9 +38,9 @@ def emoji_sentiment_usage(e: DataFrame, emoji_names: DataFrame) -> DataFrame:
     known = emoji_names.select("symbol").where("length(symbol) > 0").distinct()
     shape = known.agg(F.sort_array(F.collect_set(F.length("symbol"))).alias("sizes"),
                       F.sort_array(F.collect_set(F.substring("symbol", 1, 1))).alias("starts")).first()
-    text, starts = F.col("processed_text"), "".join(map(re.escape, shape.starts))
+    text, start = F.col("processed_text"), one_of(shape.starts)
     found = F.array_distinct(F.concat(F.array().cast("array<string>"), *[
-        F.regexp_extract_all(text, F.lit(rf"(?s)(?=([{starts}].{{{size - 1}}}))"), F.lit(1)) for size in shape.sizes]))
+        F.regexp_extract_all(text, F.lit(rf"(?s)(?=({start}.{{{size - 1}}}))"), F.lit(1)) for size in shape.sizes]))
     weight = F.col(WEIGHT) if WEIGHT in e.columns else F.lit(1)
     uses = e.where(text.isNotNull()).select(F.explode(found).alias("symbol"), "polarity",
                                             "sentiment", weight.alias("_w"))

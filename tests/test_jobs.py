@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from postmood.operators import ratings as R
 from postmood.operators import reports
+from postmood.operators.enrich import enriched_counts
 from postmood.plans import jobs, ratings, streams
 from postmood.plans.inputs import feed, lists, stored_posts
 from postmood.schemas import ENRICHED_COLUMNS
+from postmood.sources.tables import WordLists
 
 
 def _sorted(df):
@@ -142,3 +144,17 @@ def test_explained_contributions_add_up_to_scores(spark, sf_small):
         bangs = min(r.processed_text.count("!"), 4) * 0.292
         s = s + bangs if s > 0 else s - bangs
         assert r.polarity == pytest.approx(round(s / math.sqrt(s * s + 15), 4), abs=1e-4)
+
+
+def test_counts_by_text_alone_are_scored_without_a_join(spark):
+    """Texts and word lists are made up for the test."""
+    rows = spark.createDataFrame([("good day",), ("good day",), ("None",), (None,), ("",)], "text string")
+    words = WordLists(lexicon=spark.createDataFrame([("good", 2.0)], "token string, valence double"),
+                      word_roles=spark.createDataFrame([], "token string, role string, weight double"),
+                      emoji_names=spark.createDataFrame([], "symbol string, description string"))
+    counts = enriched_counts(rows, words, {})
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(_key") == 1 and "SortMergeJoin" not in plan
+    assert counts.columns == ["n", "processed_text", "polarity", "sentiment"]
+    assert {(r.n, r.processed_text, r.sentiment) for r in counts.collect()} == {
+        (2, "good day", "Positive"), (2, "None", "Neutral"), (1, "", "Neutral")}

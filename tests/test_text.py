@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from postmood.functions import text as X
 
@@ -65,3 +66,14 @@ def test_cleaner_plan_has_no_python(spark):
     df = spark.createDataFrame([("x",)], "t string").select(X.clean_text("t"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_class_of_characters_matches_just_these(spark):
+    """The characters are made up for the test; some have a meaning in patterns."""
+    members = "]^-&[\\a7 \n" + "".join(chr(0x1F600 + 3 * i) for i in range(20)) + "\u2764\u4e2d"
+    others = "b8\t}\u0434\u4e2e" + "".join(chr(0x1F601 + 3 * i) for i in range(20))
+    for some in (members, members[:3], members[-1]):
+        df = spark.createDataFrame([(members + others,)], "text string")
+        found, rest = df.select(*[F.array_join(F.regexp_extract_all("text", F.lit(pattern), F.lit(0)), "")
+                                  for pattern in (X.one_of(some), f"[^{X.one_of(some)}]")]).first()
+        assert (found, rest) == (some, "".join(c for c in members + others if c not in some))
