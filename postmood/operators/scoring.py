emoji_sentiment_usage: find emoji without testing each letter against the whole list

Symptom: scoring a text cost more the longer the list of emoji was, even for texts without any.
Evidence: a profile of emoji_sentiment_usage showed most of its regex time in the character class of the emoji, which Java tests one member after another for each letter of each text.
Fix: the emoji replacement uses the class that tells characters outside its spans at once. The texts that it gives are the same. All jobs that score texts use it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 868 -> 522 s, shuffle 1.42 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 49 -> 22 s, peak JVM execution memory of a task 580 -> 429 MB; at 6 GB of input CPU 3960 -> 1989 s, shuffle 8.48 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 2.05 -> 2.05 GB, longest task 54 -> 50 s, peak JVM execution memory of a task 655 -> 840 MB; with hot keys, at 1 GB of input CPU 923 -> 494 s, shuffle 1.42 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 55 -> 22 s, peak JVM execution memory of a task 580 -> 429 MB.

@@ -28,14 +28,13 @@ hits (plus one row per text) travel past the first join.
 from __future__ import annotations
 
 import json
-import re
 import weakref
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postmood.functions.text import longest_of, split_whitespace
+from postmood.functions.text import longest_of, one_of, split_whitespace
 from postmood.operators.lookup import MAX_BROADCAST_ROWS, bounded_broadcast, collect_bounded
 from postmood.operators.materialize import checkpointed
 from postmood.sources.tables import WordLists
@@ -99,8 +98,8 @@ def emoji_replacer(emoji_names: DataFrame):
     named = defaultdict(dict)
     for row in rows:
         named[row.symbol[0]][row.symbol] = f" {row.description or ''} "
-    starts = "".join(map(re.escape, sorted(named)))
-    pieces = F.lit(rf"[^{starts}]+|{longest_of(row.symbol for row in rows)}|[{starts}]")
+    start = one_of(named)
+    pieces = F.lit(rf"[^{start}]+|{longest_of(row.symbol for row in rows)}|{start}")
     names = F.from_json(F.lit(json.dumps(named)), "map<string,map<string,string>>")
 
     def spoken(piece: Column) -> Column:
@@ -108,7 +107,7 @@ def emoji_replacer(emoji_names: DataFrame):
 
     def apply(c: Column) -> Column:
         found = F.transform(F.regexp_extract_all(c, pieces, F.lit(0)), spoken)
-        return F.when(c.rlike(f"[{starts}]"), F.array_join(found, "")).otherwise(c)
+        return F.when(c.rlike(start), F.array_join(found, "")).otherwise(c)
 
     return apply
 
