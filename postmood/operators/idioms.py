@@ -55,9 +55,11 @@ def adjusted_scores(texts: DataFrame, lists: WordLists, idioms: DataFrame) -> Da
 
     text = F.col("text")
     bangs = F.least(F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))), F.lit(S.MAX_EXCLAMATIONS))
-    toks = joined_phrases(S.tokens(replace_emoji(text)), [row.w for row in phrases])
-    base = texts.select("text", bangs.alias("bangs"), question_emphasis(text).alias("asks"), toks.alias("toks"))
-    caps = F.size(F.filter("toks", S.is_all_caps))
+    base = texts.select("text", bangs.alias("bangs"), question_emphasis(text).alias("asks"),
+                        replace_emoji(text).alias("spoken"))
+    toks = joined_phrases(S.tokens(F.col("spoken")), [row.w for row in phrases])
+    base = base.withColumn("toks", toks)
+    caps = S.count_all_caps_tokens(F.col("spoken"), F.col("toks"))
     base = base.select("*", F.transform("toks", F.lower).alias("low"), ((caps > 0) & (caps < F.size("toks"))).alias("mixed"))
     pos, keep = F.col("pos"), ["text", "bangs", "asks", "mixed", "but", "pos"]
     # Each token with the one after it (w_1 back) and the three before it.

cleaning_label_shift: look at single tokens only in texts that need it

Symptom: scoring spent much of its CPU time on tokens that it left as they were, most of all in cleaned texts, which have hardly any punctuation.
Evidence: in a profile of cleaning_label_shift, trimming punctuation took 17 % of the samples and splitting texts 21 %, half of that only to count words in capitals.
Fix: tokens are trimmed only if their text has any punctuation, and words in capitals are counted only if some capital has no small letter next. Results are the same. All jobs that score texts use it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1803 -> 1003 s, shuffle 1.22 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 78 -> 49 s, peak JVM execution memory of a task 739 -> 739 MB; at 6 GB of input CPU 10387 -> 5452 s, shuffle 7.29 -> 7.29 GB, spill 0.00 -> 0.00 GB, read 2.43 -> 2.43 GB, longest task 96 -> 62 s, peak JVM execution memory of a task 806 -> 806 MB; with hot keys, at 1 GB of input CPU 1886 -> 1059 s, shuffle 1.22 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 81 -> 53 s, peak JVM execution memory of a task 739 -> 739 MB.

@@ -67,19 +67,23 @@ def is_all_caps(token: Column) -> Column:
     return token.rlike(r"\p{Lu}") & ~token.rlike(r"[\p{Ll}\p{Lt}]")
 
 
-def count_all_caps_tokens(text: Column) -> Column:
-    """Number of all-capitals whitespace tokens of a text.
+def count_all_caps_tokens(text: Column, words: Column | None = None) -> Column:
+    """Number of all-capitals whitespace tokens of a text, or of the ``words`` made of them.
 
     Each token is searched for a capital and for a small letter, so the cost is
     in proportion to its length.  Edge punctuation is uncased and needs no
-    stripping.
+    stripping.  A text whose capitals all have a small letter next holds no such
+    token, and is not searched further.
     """
-    return F.size(F.filter(split_whitespace(text), is_all_caps))
+    words = split_whitespace(text) if words is None else words
+    maybe = text.rlike(r"\p{Lu}(?![\p{Ll}\p{Lt}])")
+    return F.when(~maybe, 0).otherwise(F.size(F.filter(words, is_all_caps)))
 
 
 def tokens(text: Column) -> Column:
-    """Whitespace tokens with edge punctuation stripped."""
-    return F.transform(split_whitespace(text), strip_token_punctuation)
+    """Whitespace tokens with edge punctuation stripped, where the text has any punctuation."""
+    words = split_whitespace(text)
+    return F.when(text.rlike(r"\p{Punct}"), F.transform(words, strip_token_punctuation)).otherwise(words)
 
 
 def emoji_replacer(emoji_names: DataFrame):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from postmood.functions.labels import format_percent, label_sentiment
 from postmood.operators.feed_reports import cleaning_label_shift
-from postmood.operators.scoring import emoji_replacer, score_texts
+from postmood.operators.scoring import count_all_caps_tokens, emoji_replacer, score_texts, tokens
 from postmood.sources.tables import WordLists
 
 LEXICON = {"good": 2.0, "great": 3.0, "love": 3.0, "hope": 2.0, "peace": 2.5, "win": 2.5,
@@ -110,3 +110,16 @@ def test_cleaning_shift_reads_the_feed_once(spark, tmp_path):
     assert shift._jdf.queryExecution().optimizedPlan().toString().count("parquet") == 1
     assert {(row.raw_label, row.clean_label): row.n for row in shift.collect()} == {
         ("Positive", "Positive"): 2, ("Negative", "Negative"): 2, ("Neutral", "Neutral"): 1, ("Positive", "Neutral"): 1}
+
+
+def test_tokens_are_searched_only_where_needed(spark):
+    """Texts are made up for the test: capitals at ends, without small forms, in title case, beside punctuation."""
+    cases = {"GOOD day": (["GOOD", "day"], 1), "Good Day": (["Good", "Day"], 0), "so GOOD": (["so", "GOOD"], 1),
+             "(A) b-C, #D": (["(A)", "b-C", "#D"], 2), "McX A1 1A x": (["McX", "A1", "1A", "x"], 2),
+             "\U0001d400 \u01c5A \u0416\u0416 \u0416\u0436": (["\U0001d400", "\u01c5A", "\u0416\u0416", "\u0416\u0436"], 2),
+             "'quoted' _under_ ...": (["quoted", "under", "..."], 0), "": ([], 0), "  ": ([], 0)}
+    rows = spark.createDataFrame([(text,) for text in [*cases, None]], "text string")
+    out = rows.select("text", tokens(F.col("text")).alias("toks"), count_all_caps_tokens(F.col("text")).alias("caps"))
+    assert {row.text: (row.toks, row.caps) for row in out.collect() if row.text is not None} == cases
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert "CASE WHEN RLIKE(text" in plan and "CASE WHEN NOT RLIKE(text" in plan
