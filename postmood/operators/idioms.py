idiom_adjusted_scores: score each text both ways in one go, without a join

Symptom: every distinct text was read from the shuffle twice, scored on each side and joined to itself.
Evidence: idiom_adjusted_scores over 764,620 texts wrote 65 MB of shuffle but read 131 MB, and sorted both sides by the full text.
Fix: the score by single words goes through the second scoring with its text.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2106 -> 1296 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 104 -> 97 s, peak JVM execution memory of a task 957 -> 1108 MB; at 6 GB of input CPU 10940 -> 6156 s, shuffle 3.92 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 2.48 GB, longest task 74 -> 104 s, peak JVM execution memory of a task 840 -> 1176 MB; with hot keys, at 1 GB of input CPU 1976 -> 1197 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 90 -> 92 s, peak JVM execution memory of a task 957 -> 1108 MB.

@@ -43,8 +43,8 @@ def question_emphasis(text: Column) -> Column:
     return F.when(asked > 3, MANY_QUESTIONS).when(asked > 1, asked * QUESTION_INCREMENT).otherwise(0.0)
 
 
-def adjusted_scores(texts: DataFrame, lists: WordLists, idioms: DataFrame) -> DataFrame:
-    """``text`` and ``adjusted`` for each row of ``texts``, which holds each text once and no null."""
+def adjusted_scores(texts: DataFrame, lists: WordLists, idioms: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``text``, the ``carry`` columns and ``adjusted`` for each row of ``texts``, which holds each text once and no null."""
     valued = idioms.select(F.lower("phrase").alias("w"), F.col("valence").alias("idiom")).dropDuplicates(["w"])
     words = S.vocabulary(lists).join(valued, "w", "full").select(
         "w", F.coalesce("idiom", "valence").alias("lex"), "role", "weight")
@@ -55,13 +55,13 @@ def adjusted_scores(texts: DataFrame, lists: WordLists, idioms: DataFrame) -> Da
 
     text = F.col("text")
     bangs = F.least(F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit(""))), F.lit(S.MAX_EXCLAMATIONS))
-    base = texts.select("text", bangs.alias("bangs"), question_emphasis(text).alias("asks"),
+    base = texts.select("text", *carry, bangs.alias("bangs"), question_emphasis(text).alias("asks"),
                         replace_emoji(text).alias("spoken"))
-    toks = joined_phrases(S.tokens(F.col("spoken")), [row.w for row in phrases])
-    base = base.withColumn("toks", toks)
+    base = base.withColumn("toks", S.tokens(F.col("spoken")))
+    base = base.withColumn("toks", joined_phrases(F.col("toks"), [row.w for row in phrases]))
     caps = S.count_all_caps_tokens(F.col("spoken"), F.col("toks"))
     base = base.select("*", F.transform("toks", F.lower).alias("low"), ((caps > 0) & (caps < F.size("toks"))).alias("mixed"))
-    pos, keep = F.col("pos"), ["text", "bangs", "asks", "mixed", "but", "pos"]
+    pos, keep = F.col("pos"), ["text", *carry, "bangs", "asks", "mixed", "but", "pos"]
     # Each token with the one after it (w_1 back) and the three before it.
     near = {"n": -1, "0": 0, "1": 1, "2": 2, "3": 3}
     rows = (base.select("*", F.array_position("low", S.CONTRAST_WORD).alias("but"), F.posexplode_outer("low").alias("pos", "token"))
@@ -73,8 +73,8 @@ def adjusted_scores(texts: DataFrame, lists: WordLists, idioms: DataFrame) -> Da
                                       F.col("weight").alias(f"weight{k}")), f"w{k}", "left")
         if k == "0":  # hits, and a row for each text without any
             rows = rows.where("lex0 is not null or pos is null or pos = 0")
-    sums = _with_contribution(rows).groupBy("text", "bangs", "asks").agg(F.sum("v").alias("s"))
-    return sums.select("text", S.compound(F.col("s"), F.col("bangs"), F.col("asks")).alias("adjusted"))
+    sums = _with_contribution(rows).groupBy("text", *carry, "bangs", "asks").agg(F.sum("v").alias("s"))
+    return sums.select("text", *carry, S.compound(F.col("s"), F.col("bangs"), F.col("asks")).alias("adjusted"))
 
 
 def _with_contribution(rows: DataFrame) -> DataFrame:
@@ -104,8 +104,11 @@ def _with_contribution(rows: DataFrame) -> DataFrame:
 
 
 def compare_scores(texts: DataFrame, lists: WordLists, idioms: DataFrame) -> DataFrame:
-    """Each distinct text's score by single words and with all rules, and whether its label differs."""
-    texts = texts.select("text").where("text is not null").distinct()
-    both = S.score_texts(texts, lists).join(adjusted_scores(texts, lists, idioms), "text")
+    """Each distinct text's score by single words and with all rules, and whether its label differs.
+
+    The first score goes through the second scoring with its text, so the texts are
+    read once and no scores are joined.
+    """
+    both = adjusted_scores(S.score_texts(texts, lists), lists, idioms, carry=("polarity",))
     return both.select("text", "polarity", "adjusted",
                        (label_sentiment("polarity") != label_sentiment("adjusted")).alias("label_changed"))

@@ -76,6 +76,15 @@ def test_hand_worked_sums(spark, made_lists):
     assert {r.text for r in rows if r.label_changed} == {"they Cut the MUSTARD!", "bad cut the mustard", "no good", "the least good"}
 
 
+def test_texts_are_read_once_and_not_joined(spark, made_lists, tmp_path):
+    """Texts are made up for the test; one comes twice, one is null."""
+    spark.createDataFrame([("kind of good",), ("kind of good",), ("",), (None,)], "text string").write.parquet(str(tmp_path / "texts"))
+    both = compare_scores(spark.read.parquet(str(tmp_path / "texts")), *made_lists)
+    plan = both._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parquet") == 1 and "Join Inner" not in plan
+    assert sorted(row.text for row in both.collect()) == ["", "kind of good"]
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_scores_match_plain_python(spark, data_root, folder):
     data_dir = f"{data_root}/{folder}"
