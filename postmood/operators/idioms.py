idiom_adjusted_scores: rebuild tokens only in texts that hold a phrase

Symptom: the tokens of every text were joined, cut apart again and copied, though few texts hold an idiom or a two-word modifier.
Evidence: a profile of idiom_adjusted_scores showed the search for phrases and the copying of tokens among the largest parts of the CPU time.
Fix: a text is first searched for any phrase; without one its tokens stay as they are. Results are the same. The notes list the figures of this and the latest changes to scoring.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2106 -> 1296 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 104 -> 97 s, peak JVM execution memory of a task 957 -> 1108 MB; at 6 GB of input CPU 10940 -> 6156 s, shuffle 3.92 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 2.48 GB, longest task 74 -> 104 s, peak JVM execution memory of a task 840 -> 1176 MB; with hot keys, at 1 GB of input CPU 1976 -> 1197 s, shuffle 0.66 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 90 -> 92 s, peak JVM execution memory of a task 957 -> 1108 MB.

@@ -29,12 +29,17 @@ QUESTION_INCREMENT, MANY_QUESTIONS = 0.18, 0.96
 
 
 def joined_phrases(toks: Column, phrases: list[str]) -> Column:
-    """Tokens with each run that spells a phrase, in any case, joined by spaces."""
+    """Tokens with each run that spells a phrase, in any case, joined by spaces.
+
+    Few texts hold a phrase; the tokens of the others stay as they are.
+    """
     if not phrases:
         return toks
     spelled = longest_of("\n".join(phrase.split()) for phrase in phrases)
-    found = F.regexp_extract_all(F.array_join(toks, "\n"), F.lit(rf"(?iu){spelled}(?=\n|\z)|[^\n]+"), F.lit(0))
-    return F.transform(found, lambda token: F.translate(token, "\n", " "))
+    lines = F.array_join(toks, "\n")
+    found = F.regexp_extract_all(lines, F.lit(rf"(?iu){spelled}(?=\n|\z)|[^\n]+"), F.lit(0))
+    return F.when(lines.rlike(rf"(?iu)(?:\A|\n){spelled}(?=\n|\z)"),
+                  F.transform(found, lambda token: F.translate(token, "\n", " "))).otherwise(toks)
 
 
 def question_emphasis(text: Column) -> Column:

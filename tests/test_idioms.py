@@ -6,8 +6,9 @@ import math
 import string
 
 import pytest
+from pyspark.sql import functions as F
 
-from postmood.operators.idioms import compare_scores
+from postmood.operators.idioms import compare_scores, joined_phrases
 from postmood.plans.feed import idiom_adjusted_scores
 from postmood.sources.tables import WordLists, read_table, word_lists
 
@@ -76,6 +77,16 @@ def test_hand_worked_sums(spark, made_lists):
     assert {r.text for r in rows if r.label_changed} == {"they Cut the MUSTARD!", "bad cut the mustard", "no good", "the least good"}
 
 
+def test_phrases_are_joined_only_where_one_occurs(spark):
+    """Tokens are made up for the test."""
+    cases = [(["Kind", "OF", "good"], ["Kind OF", "good"]), (["mankind", "of"], ["mankind", "of"]),
+             (["kind", "often"], ["kind", "often"]), (["a", "kind", "of"], ["a", "kind of"]), ([], []), (None, None)]
+    out = spark.createDataFrame(cases, "toks array<string>, expected array<string>").select(
+        "expected", joined_phrases(F.col("toks"), ["kind of"]).alias("got"))
+    assert all(row.got == row.expected for row in out.collect())
+    assert "CASE WHEN RLIKE" in out._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_texts_are_read_once_and_not_joined(spark, made_lists, tmp_path):
     """Texts are made up for the test; one comes twice, one is null."""
     spark.createDataFrame([("kind of good",), ("kind of good",), ("",), (None,)], "text string").write.parquet(str(tmp_path / "texts"))
